@@ -18,7 +18,7 @@ from carbontally.operators import ingest as I
 from carbontally.schemas import EMISSION
 from carbontally.sinks import files
 from carbontally.sources import topic as topic_io
-from carbontally.sources.tables import read_table
+from carbontally.sources.tables import read_for_parsing, read_table
 
 
 @dataclass
@@ -56,7 +56,7 @@ def write_ingest_batch(spark: SparkSession, requests: DataFrame, target: IngestT
 def run_ingest(spark: SparkSession, tables_dir: str, target: IngestTarget | None = None) -> IngestTarget:
     """Batch ingest of every submission (as one batch, id 0)."""
     target = target or IngestTarget(run_dir(spark, "submission_ingest"))
-    submissions = read_table(spark, tables_dir, "submissions")
+    submissions = read_for_parsing(spark, tables_dir, "submissions")
     emission = read_table(spark, tables_dir, "emission")
     offset = I.id_offset_for(emission, submissions)
     requests = I.ingest_requests(submissions, read_table(spark, tables_dir, "organization"))
@@ -86,7 +86,7 @@ def raw_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def judged_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.ingest_requests(read_table(spark, tables_dir, "submissions"),
+    return I.ingest_requests(read_for_parsing(spark, tables_dir, "submissions"),
                              read_table(spark, tables_dir, "organization"))
 
 
@@ -99,8 +99,8 @@ def submission_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def validate_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.validate_submissions(read_table(spark, tables_dir, "submissions"))
+    return I.validate_submissions(read_for_parsing(spark, tables_dir, "submissions"))
 
 
 def submission_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.submission_scan(read_table(spark, tables_dir, "submissions"))
+    return I.submission_scan(read_for_parsing(spark, tables_dir, "submissions"))

@@ -56,15 +56,12 @@ def read_partitioned_totals(spark: SparkSession, path: str) -> DataFrame:
         "organization_id", "month", "total_emissions")
 
 
-def totals_for_org_since(spark: SparkSession, tables_dir: str, org_id: int = 1,
+def totals_for_org_since(spark: SparkSession, totals_path: str, org_id: int = 1,
                          first_month: str = "2024-01") -> DataFrame:
-    """One organization's totals from a month on, read from its partition only.
-
-    The totals are laid out by organization first (as the totals stream
-    stores them); the filter then prunes to one folder.
-    """
-    table = totals_partitioned_write(spark, tables_dir)
-    return totals.totals_for_org_since(table, org_id, first_month)
+    """One organization's totals from a month on, from a totals table stored
+    with one folder per organization: the organization filter prunes to its
+    folder and the month bound is pushed into the Parquet scan."""
+    return totals.totals_for_org_since(read_partitioned_totals(spark, totals_path), org_id, first_month)
 
 
 def additive_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +69,7 @@ def additive_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = totals.additive_merge(read_table(spark, tables_dir, "emission_totals"),
                                    read_table(spark, tables_dir, "emission"))
     target = f"{run_dir(spark, 'additive_merge')}/totals"
-    files.write_partitioned_totals(merged, target)
+    merged.write.mode("errorifexists").parquet(target)
     return read_partitioned_totals(spark, target)
 
 

@@ -61,6 +61,20 @@ def write_partitioned_totals(df: DataFrame, path: str) -> None:
      .partitionBy("organization_id").parquet(path))
 
 
+def write_clustered_totals(df: DataFrame, path: str) -> None:
+    """Totals range-partitioned by organization and sorted within files.
+
+    Each file holds a disjoint range of organizations, so Parquet min/max
+    statistics skip every file but the one holding a given organization. The
+    file count follows the data volume (adaptive execution coalesces small
+    ranges), not the number of organizations, which keeps a store with
+    millions of organizations to a bounded number of files.
+    """
+    (df.repartitionByRange("organization_id", "month")
+     .sortWithinPartitions("organization_id", "month")
+     .write.mode("errorifexists").parquet(path))
+
+
 def list_batches(spark: SparkSession, base: str) -> list[int]:
     """Batch ids present under ``base`` (a metadata listing, no data read)."""
     jvm = spark.sparkContext._jvm

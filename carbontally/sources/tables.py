@@ -21,6 +21,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch read over the cluster before CPU-heavy per-row work.
+
+    A scan yields one task per file split; a table stored in a few large row
+    groups can give fewer tasks than there are cores, leaving parsing on one
+    core. Only then are rows redistributed round-robin; a large table already
+    arrives in many splits and is left untouched, so no shuffle is added at
+    scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_for_parsing(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table whose rows are about to be parsed one by one (JSON bodies and
+    messages), spread over the cluster first when the scan is too narrow."""
+    return spread(read_table(spark, tables_dir, name))
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over a stored table: the files of its dataset arrive in order.

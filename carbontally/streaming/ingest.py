@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carbontally.operators import ingest as I
 from carbontally.plans.ingest import IngestTarget, write_ingest_batch
 from carbontally.sinks import files
+from carbontally.sources.tables import spread
 from carbontally.streaming import runner
 
 # The state store suited to this unbounded key set; set it as the session's
@@ -36,7 +37,7 @@ def run_ingest_stream(spark: SparkSession, submissions: DataFrame, organization:
     fresh = submissions.dropDuplicates(["request_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        requests = I.ingest_requests(batch, organization)
+        requests = I.ingest_requests(spread(batch), organization)
         write_ingest_batch(batch.sparkSession, requests, target, batch_id, id_offset)
 
     runner.run(fresh.writeStream.foreachBatch(process), checkpoint, processing_time)

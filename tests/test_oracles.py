@@ -23,7 +23,6 @@ CASES = [
     (report_jobs.totals_by_month, reports.TOTALS_BY_MONTH_SQL),
     (report_jobs.totals_report, reports.TOTALS_REPORT_SQL),
     (report_jobs.totals_partitioned_write, reports.TOTALS_REPORT_SQL),
-    (report_jobs.totals_for_org_since, reports.TOTALS_FOR_ORG_SINCE_SQL),
     (report_jobs.constraint_check, integrity.CONSTRAINT_CHECK_SQL),
     (report_jobs.orphan_totals, integrity.ORPHAN_TOTALS_SQL),
     (report_jobs.organization_emissions, organizations.ORGANIZATION_EMISSIONS_SQL),
@@ -48,3 +47,19 @@ def test_job_matches_sql(spark, data_root, scale, job, sql):
     got = [tuple(r) for r in job(spark, tables).collect()]
     _, want = duckdb_rows(tables, sql)
     assert compare(got, want) == []
+
+
+def test_org_lookup_reads_one_partition(spark, tables):
+    path = f"{tables_tmp(spark)}/totals"
+    report_jobs.totals_partitioned_write(spark, tables, target=path)
+    df = report_jobs.totals_for_org_since(spark, path, 1, "2024-01")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(organization_id" in plan and "= 1)" in plan
+    assert "PushedFilters: [IsNotNull(month), GreaterThanOrEqual(month,2024-01)]" in plan
+    _, want = duckdb_rows(tables, reports.TOTALS_FOR_ORG_SINCE_SQL)
+    assert compare([tuple(r) for r in df.collect()], want) == []
+
+
+def tables_tmp(spark):
+    from carbontally.config import run_dir
+    return run_dir(spark, "test_lookup")
