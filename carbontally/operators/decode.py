@@ -125,3 +125,11 @@ TOPIC_RATE_PER_MINUTE_SQL = """
 SELECT date_trunc('minute', published_at) AS minute, count(*) AS messages
 FROM topic_messages GROUP BY 1
 """
+
+
+def topic_reject_reasons(messages: DataFrame) -> DataFrame:
+    """Rejected messages per month of publication and reason, for triage."""
+    decoded = decode_messages(messages, keep=("published_at",))
+    return (decoded.groupBy(month_of(F.col("published_at")).alias("month"), F.col("reason"))
+            .agg(F.count(F.lit(1)).alias("messages"))
+            .filter(F.col("reason").isNotNull()))

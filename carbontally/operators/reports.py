@@ -75,3 +75,31 @@ TOTALS_FOR_ORG_SINCE_SQL = """
 SELECT organization_id, month, total_emissions FROM emission_totals
 WHERE organization_id = 1 AND month >= '2024-01'
 """
+
+
+def duplicate_raw_events(emission: DataFrame) -> DataFrame:
+    """Raw events that repeat an earlier event's organization, time and value
+    under a new id, as a client retry against a non-idempotent endpoint
+    leaves them: one row per repeat, with the id of the first occurrence.
+
+    Grouping by the full (organization, time, value) key spreads even a hot
+    organization over many groups; each group is small, so the per-group
+    minimum id is a plain aggregate, then a join on the same key.
+    """
+    key = ["organization_id", "timestamp", "value"]
+    first = (emission.groupBy(*key)
+             .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+             .filter(F.col("n") > 1).drop("n"))
+    return (emission.join(first, key, "inner")
+            .filter(F.col("id") != F.col("first_id"))
+            .select("id", "first_id", "organization_id", "timestamp", "value"))
+
+
+DUPLICATE_RAW_EVENTS_SQL = """
+SELECT e.id, f.first_id, e.organization_id, e."timestamp", e.value
+FROM emission e JOIN (
+  SELECT organization_id, "timestamp", value, min(id) AS first_id FROM emission
+  GROUP BY 1, 2, 3 HAVING count(*) > 1) f
+  ON e.organization_id = f.organization_id AND e."timestamp" = f."timestamp" AND e.value = f.value
+WHERE e.id <> f.first_id
+"""

@@ -112,3 +112,7 @@ def organizations_without_events(spark: SparkSession, tables_dir: str) -> DataFr
 def organization_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return organizations.organization_activity(read_table(spark, tables_dir, "organization"),
                                                read_table(spark, tables_dir, "emission"))
+
+
+def duplicate_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.duplicate_raw_events(read_table(spark, tables_dir, "emission"))

@@ -91,3 +91,11 @@ def test_decode_stored_topic(spark, data_root, scale):
            for r in decode.decode_messages(topic).collect()}
     for r in topic.select("topic_partition", "msg_offset", "value").collect():
         assert got[(r.topic_partition, r.msg_offset)] == ref.decode(r.value), r.value
+
+
+def test_reject_reasons_count_every_reject(spark, tables):
+    from carbontally.plans import topic as topic_jobs
+    reasons = topic_jobs.topic_reject_reasons(spark, tables)
+    total = reasons.agg({"messages": "sum"}).first()[0]
+    topic = read_table(spark, tables, "topic_messages")
+    assert total == sum(1 for r in topic.select("value").collect() if ref.decode(r.value) is None)

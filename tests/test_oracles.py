@@ -15,6 +15,7 @@ CASES = [
     (report_jobs.additive_merge, totals.ADDITIVE_MERGE_SQL),
     (report_jobs.raw_totals_reconciliation, totals.RAW_TOTALS_RECONCILIATION_SQL),
     (report_jobs.latest_events, reports.LATEST_EVENTS_SQL),
+    (report_jobs.duplicate_raw_events, reports.DUPLICATE_RAW_EVENTS_SQL),
     (report_jobs.events_per_minute, reports.EVENTS_PER_MINUTE_SQL),
     (stream_jobs.stream_events_per_minute, reports.EVENTS_PER_MINUTE_SQL),
     (report_jobs.latest_minutes, reports.LATEST_MINUTES_SQL),
