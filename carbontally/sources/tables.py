@@ -42,8 +42,13 @@ def read_for_parsing(spark: SparkSession, tables_dir: str, name: str) -> DataFra
     return spread(read_table(spark, tables_dir, name))
 
 
+# Default bound on files per micro-batch, so that a large backlog is read in
+# many bounded batches rather than one batch holding all of it.
+MAX_FILES_PER_TRIGGER = 512
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """A stream over a stored table: the files of its dataset arrive in order.
 
     A table stored as a single file is picked out of the shared folder with a

@@ -144,3 +144,27 @@ def test_ingest_to_totals(spark, tables):
 def test_events_per_minute_stream_counts_backdated_rows(spark, tables):
     got = streams.stream_events_per_minute(spark, tables)
     assert got.agg(F.sum("count")).first()[0] == read_table(spark, tables, "emission").count()
+
+
+def test_compaction_inside_the_stream(spark, small):
+    """Snapshots taken every other batch, with a crash after a compaction and
+    before the commit, still give the batch totals."""
+    out = run_dir(spark, "test_compact_in_stream")
+    streams.spool_topic(spark, small, f"{out}/topic", 500)
+    crashed = []
+
+    def crash_once(batch_id):
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("made-up crash after compaction")
+
+    for hook in (crash_once, None):
+        source = topic_io.stream_spooled(spark, f"{out}/topic", max_files_per_trigger=1)
+        try:
+            store = stream_totals.run_totals(spark, source, f"{out}/totals", f"{out}/ck",
+                                             after_write=hook, compact_every=2)
+        except Exception:
+            if hook is None:
+                raise
+    assert crashed and store.pending_batches() < 3
+    assert compare(rows(store.current()), rows(batch_topic_totals(spark, small, stored=False))) == []
