@@ -69,15 +69,23 @@ def load_messages(events: DataFrame, sent_at) -> DataFrame:
 
 
 def distinct_sends(delivery_log: DataFrame) -> DataFrame:
-    """One row per (run, seq): repeated log rows are whole copies."""
-    return delivery_log.dropDuplicates(["run_id", "seq"])
+    """One row per (run, seq) with its success flag and send time.
+
+    Repeated log rows are whole copies, so the send's facts are the same in
+    every copy; reducing them with fixed-width aggregates (max of a flag,
+    max of a time) keeps the de-duplication a hash aggregate with map-side
+    combine instead of a sort.
+    """
+    return (delivery_log.groupBy("run_id", "seq")
+            .agg(F.max(F.col("error").isNull().cast("int")).alias("ok"),
+                 F.max("sent_at").alias("sent_at")))
 
 
 def delivery_summary(load_runs: DataFrame, delivery_log: DataFrame) -> DataFrame:
     """Per run: requested, successful and failed sends, start, end and throughput."""
     per_run = (distinct_sends(delivery_log).groupBy("run_id")
-               .agg(F.count_if(F.col("error").isNull()).alias("successful"),
-                    F.count_if(F.col("error").isNotNull()).alias("failed"),
+               .agg(F.sum("ok").alias("successful"),
+                    F.sum(1 - F.col("ok")).alias("failed"),
                     F.max("sent_at").alias("end_time")))
     runs = run_parameters(load_runs).select("run_id", F.col("n").alias("total"),
                                             F.col("requested_at").alias("start_time"))
@@ -92,8 +100,8 @@ def delivery_summary(load_runs: DataFrame, delivery_log: DataFrame) -> DataFrame
 
 def delivery_errors(delivery_log: DataFrame) -> DataFrame:
     """Failure messages per run with the number of distinct failed sends."""
-    return (distinct_sends(delivery_log).filter(F.col("error").isNotNull())
-            .groupBy("run_id", "error").agg(F.count(F.lit(1)).alias("count")))
+    failed = delivery_log.filter(F.col("error").isNotNull()).select("run_id", "error", "seq").distinct()
+    return failed.groupBy("run_id", "error").agg(F.count(F.lit(1)).alias("count"))
 
 
 def delivery_progress(load_runs: DataFrame, delivery_log: DataFrame) -> DataFrame:
@@ -105,7 +113,7 @@ def delivery_progress(load_runs: DataFrame, delivery_log: DataFrame) -> DataFram
     waves = (distinct_sends(delivery_log)
              .groupBy("run_id", F.floor(F.col("seq") / WAVE).cast("bigint").alias("wave"))
              .agg(F.count(F.lit(1)).alias("n"),
-                  F.count_if(F.col("error").isNull()).alias("ok"),
+                  F.sum("ok").alias("ok"),
                   F.max("sent_at").alias("last_sent")))
     w = Window.partitionBy("run_id").orderBy("wave").rowsBetween(Window.unboundedPreceding, 0)
     cum = waves.select(
