@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carbontally.operators.joins import join_dimension
+
 
 def action_is(action: str) -> Column:
     """Request action matches ``action`` after trimming white space, any case."""
@@ -96,9 +98,13 @@ def rekey(df: DataFrame, decisions: DataFrame, column: str) -> DataFrame:
 
 
 def organization_emissions(emission: DataFrame, organization: DataFrame) -> DataFrame:
-    """Each raw event with its organization's name (inner join)."""
+    """Each raw event with its organization's name (inner join).
+
+    Organizations holding a large share of events join through a bounded
+    broadcast of their own rows (see :func:`join_dimension`).
+    """
     orgs = organization.select(F.col("id").alias("organization_id"), "name")
-    return emission.join(orgs, "organization_id", "inner").select(
+    return join_dimension(emission, orgs, "organization_id", "inner").select(
         "id", "organization_id", "name", "timestamp", "value")
 
 

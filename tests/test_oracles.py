@@ -64,3 +64,16 @@ def test_org_lookup_reads_one_partition(spark, tables):
 def tables_tmp(spark):
     from carbontally.config import run_dir
     return run_dir(spark, "test_lookup")
+
+
+def test_hot_keys_join_equals_plain_join(spark):
+    from carbontally.operators.joins import hot_keys, join_dimension
+    # Made-up events: key 1 holds 60% of the rows, key None a few, key 9 has no dimension row.
+    fact = spark.createDataFrame([(i, 1 if i % 5 < 3 else (None if i % 50 == 3 else i % 11)) for i in range(2000)],
+                                 "id bigint, k bigint")
+    dim = spark.createDataFrame([(k, f"name {k}") for k in range(9)], "k bigint, name string")
+    assert hot_keys(fact, "k", 0.05)[0] == 1
+    for how in ("inner", "left", "left_anti", "left_semi"):
+        got = sorted(map(tuple, join_dimension(fact, dim, "k", how, 0.05).collect()), key=repr)
+        want = sorted(map(tuple, fact.join(dim, "k", how).collect()), key=repr)
+        assert got == want, how
