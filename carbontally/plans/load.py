@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbontally.config import run_dir
+from carbontally.functions.timefmt import utc_now
 from carbontally.operators import load as L
 from carbontally.sources import topic as topic_io
 from carbontally.sources.tables import read_table
@@ -42,7 +43,7 @@ def load_test_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = run_dir(spark, "load_test_publish")
     events = L.synthetic_events(read_table(spark, tables_dir, "load_runs"))
-    sent = L.load_messages(events, F.current_timestamp().cast("timestamp_ntz"))
+    sent = L.load_messages(events, utc_now())
     (sent.repartition("run_id", F.floor(F.col("seq") / L.WAVE))
      .sortWithinPartitions("run_id", "seq")
      .write.option("maxRecordsPerFile", str(L.WAVE)).parquet(f"{out}/sent"))

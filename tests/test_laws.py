@@ -154,3 +154,22 @@ def test_duplicates_counted(spark, tables):
     for r in emission.collect():
         want[(r.organization_id, r.timestamp.strftime("%Y-%m"))] += Decimal(repr(r.value))
     assert got == {k: float(v) for k, v in want.items()}
+
+
+def test_time_labels_ignore_session_zone(spark):
+    from carbontally.functions.timefmt import iso_utc_millis, millis, minute_of, month_of
+    rows = [(dt.datetime(2024, 3, 10, 2, 30, 15, 123456),), (dt.datetime(2024, 11, 3, 1, 30, 59, 999999),),
+            (dt.datetime(2024, 1, 31, 23, 59, 59, 999000),)]
+    df = spark.createDataFrame(rows, "ts timestamp_ntz")
+    cols = [month_of(F.col("ts")), minute_of(F.col("ts")), millis(F.col("ts")), iso_utc_millis(F.col("ts"))]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append([tuple(r) for r in df.select(*cols).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
+    assert results[0][0] == ("2024-03", dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 10, 2, 30, 15, 123000),
+                             "2024-03-10T02:30:15.123Z")
