@@ -33,11 +33,18 @@ def saved_offset(spark: SparkSession, target: IngestTarget, compute) -> int:
 
 def run_ingest_stream(spark: SparkSession, submissions: DataFrame, organization: DataFrame,
                       target: IngestTarget, checkpoint: str, id_offset: int,
-                      processing_time: str | None = None) -> None:
+                      processing_time: str | None = None, after_write=None) -> None:
+    """Ingest a stream of submissions into ``target``.
+
+    ``after_write(batch_id)`` runs once a batch's outputs are written, before
+    Spark commits the batch.
+    """
     fresh = submissions.dropDuplicates(["request_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         requests = I.ingest_requests(spread(batch), organization)
         write_ingest_batch(batch.sparkSession, requests, target, batch_id, id_offset)
+        if after_write:
+            after_write(batch_id)
 
     runner.run(fresh.writeStream.foreachBatch(process), checkpoint, processing_time)

@@ -168,3 +168,46 @@ def test_compaction_inside_the_stream(spark, small):
                 raise
     assert crashed and store.pending_batches() < 3
     assert compare(rows(store.current()), rows(batch_topic_totals(spark, small, stored=False))) == []
+
+
+def test_processing_clock_months_are_the_batch_time(spark, small):
+    import datetime as dt
+    out = run_dir(spark, "test_processing_clock")
+    before = dt.datetime.now(dt.UTC).strftime("%Y-%m")
+    store = stream_totals.run_totals(spark, streams._topic(spark, small), f"{out}/totals", f"{out}/ck",
+                                     clock="processing")
+    after = dt.datetime.now(dt.UTC).strftime("%Y-%m")
+    months = {r.month for r in store.current().select("month").distinct().collect()}
+    assert months <= {before, after}
+    total = store.current().agg(F.sum("total_emissions")).first()[0]
+    want = batch_topic_totals(spark, small, stored=False).agg(F.sum("total_emissions")).first()[0]
+    assert abs(total - want) < 1e-6 * max(1.0, abs(want))
+
+
+def test_ingest_stream_survives_crash_before_commit(spark, tables):
+    """Submissions arrive in many files; the stream dies after writing its
+    second batch and again after its fourth, and is restarted each time."""
+    from carbontally.schemas import SUBMISSIONS
+    from carbontally.streaming import ingest as ingest_stream
+
+    out = run_dir(spark, "test_ingest_crash")
+    read_table(spark, tables, "submissions").write.option("maxRecordsPerFile", "700").parquet(f"{out}/subs")
+    target = ingest_jobs.IngestTarget(f"{out}/target")
+    orgs = read_table(spark, tables, "organization")
+    offset = I.id_offset_for(read_table(spark, tables, "emission"), read_table(spark, tables, "submissions"))
+    for stop in (1, 3, None):
+        def hook(batch_id, stop=stop):
+            if batch_id == stop:
+                raise RuntimeError("made-up crash after the write")
+        source = spark.readStream.schema(SUBMISSIONS).option("maxFilesPerTrigger", "2").parquet(f"{out}/subs")
+        try:
+            ingest_stream.run_ingest_stream(spark, source, orgs, target, f"{out}/ck", offset, after_write=hook)
+        except Exception:
+            if stop is None:
+                raise
+    got = ingest_jobs.read_requests(spark, target)
+    assert compare(rows(got), rows(ingest_jobs.submission_ingest(spark, tables))) == []
+    ok = got.filter("status = 200").count()
+    raw = spark.read.parquet(target.raw)
+    assert raw.count() == ok and raw.select("id").distinct().count() == ok
+    assert spark.read.parquet(target.topic).count() == ok
