@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carbontally.config import run_dir
 from carbontally.operators import ingest as I
@@ -43,12 +44,22 @@ class IngestTarget:
         return f"{self.path}/rejects"
 
 
+REQUESTS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("body", T.StringType()),
+    T.StructField("organization_id", T.LongType()),
+    T.StructField("value", T.LongType()),
+    T.StructField("status", T.IntegerType()),
+])
+
+
 def write_ingest_batch(spark: SparkSession, requests: DataFrame, target: IngestTarget,
                        batch_id: int, id_offset: int) -> None:
-    """Write one batch of judged requests to all outputs, replacing that batch."""
-    files.write_batch(requests, target.requests, batch_id)
-    judged = spark.read.parquet(files.batch_path(target.requests, batch_id))
-    topic_io.append_records(I.topic_records(judged), target.topic, f"batch_id={batch_id}")
+    """Write one batch of judged requests to all outputs, each at most once."""
+    path = files.write_batch(requests.select(*REQUESTS.names), target.requests, batch_id)
+    judged = spark.read.schema(REQUESTS).parquet(path)
+    topic_io.append_records(I.topic_records(judged), target.topic, batch_id)
     files.write_batch(I.raw_rows(judged, id_offset), target.raw, batch_id)
     files.write_batch(I.reject_rows(judged), target.rejects, batch_id)
 
@@ -64,8 +75,13 @@ def run_ingest(spark: SparkSession, tables_dir: str, target: IngestTarget | None
     return target
 
 
+def judged(spark: SparkSession, target: IngestTarget) -> DataFrame:
+    """Every judged request written to ``target`` (one committed attempt per batch)."""
+    return files.read_batches(spark, target.requests, REQUESTS)
+
+
 def read_requests(spark: SparkSession, target: IngestTarget) -> DataFrame:
-    return spark.read.parquet(target.requests).select(
+    return judged(spark, target).select(
         "request_id", F.col("status").cast("int").alias("status"), "organization_id", "value")
 
 
@@ -75,13 +91,13 @@ def submission_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = run_ingest(spark, tables_dir)
-    return I.publish_lines(spark.read.parquet(target.requests))
+    return I.publish_lines(judged(spark, target))
 
 
 def raw_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw table after the append: stored rows plus one per accepted request."""
     target = run_ingest(spark, tables_dir)
-    appended = spark.read.schema(EMISSION).parquet(target.raw).select(*EMISSION.names)
+    appended = files.read_batches(spark, target.raw, EMISSION).select(*EMISSION.names)
     return read_table(spark, tables_dir, "emission").unionByName(appended)
 
 

@@ -49,7 +49,7 @@ def load_test_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
      .write.option("maxRecordsPerFile", str(L.WAVE)).parquet(f"{out}/sent"))
     published = spark.read.parquet(f"{out}/sent")
     topic_io.append_records(published.select(F.col("message").alias("value"), F.col("sent_at").alias("published_at")),
-                            f"{out}/topic", "batch_id=0", max_records_per_file=L.WAVE)
+                            f"{out}/topic", 0, max_records_per_file=L.WAVE)
     (published.select("run_id", "seq", "sent_at", F.lit(None).cast("string").alias("error"))
      .write.parquet(f"{out}/delivery_log"))
     return published.select("run_id", "seq", "organization_id", "value", "message")

@@ -1,15 +1,19 @@
-"""File sinks with idempotent, restart-safe writes.
+"""File sinks with write-once, restart-safe batch outputs.
 
 Every incremental output is a folder of ``batch_id=N`` sub-folders. A batch
-is always written with ``overwrite`` to its own sub-folder, so writing the
-same batch again (a retry, a replayed micro-batch after a crash, a re-run)
-replaces it instead of adding to it.
+is written at most once: each attempt goes to a new
+``batch_id=N/attempt=<id>`` folder, and once an attempt has committed
+(Spark writes ``_SUCCESS`` last) later attempts of that batch, such as a
+micro-batch replayed after a crash, skip the write. Readers take exactly
+one committed attempt per batch and ignore attempts that never committed,
+so nothing is ever deleted or counted twice.
 """
 
 from __future__ import annotations
 
 import logging
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,24 +23,72 @@ log = logging.getLogger(__name__)
 MAX_RETRIES = 5
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def batch_path(base: str, batch_id: int) -> str:
     return f"{base}/batch_id={int(batch_id)}"
 
 
+def committed_attempts(spark: SparkSession, base: str) -> dict[int, str]:
+    """Batch id -> the path of its chosen committed attempt (a metadata
+    listing on the driver; no data is read)."""
+    jvm, p, fs = _fs(spark, base)
+    if not fs.exists(p):
+        return {}
+    out = {}
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if not (st.isDirectory() and name.startswith("batch_id=")):
+            continue
+        done = sorted(a.getPath().toString() for a in fs.listStatus(st.getPath())
+                      if a.isDirectory() and a.getPath().getName().startswith("attempt=")
+                      and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
+        if done:
+            out[int(name.split("=", 1)[1])] = done[0]
+    return out
+
+
 def write_batch(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet",
-                max_records_per_file: int | None = None) -> None:
-    """Replace the ``batch_id`` sub-folder of ``base`` with ``df``."""
-    w = df.write.mode("overwrite").format(fmt)
+                max_records_per_file: int | None = None) -> str:
+    """Write batch ``batch_id`` of ``base`` unless a committed attempt exists.
+
+    Returns the path of the batch's committed attempt.
+    """
+    spark = df.sparkSession
+    done = committed_attempts(spark, base).get(int(batch_id))
+    if done is not None:
+        return done
+    path = f"{batch_path(base, batch_id)}/attempt={uuid.uuid4().hex[:12]}"
+    w = df.write.mode("errorifexists").format(fmt)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", str(max_records_per_file))
-    w.save(batch_path(base, batch_id))
+    w.save(path)
+    return path
+
+
+def read_batches(spark: SparkSession, base: str, schema, fmt: str = "parquet",
+                 since: int | None = None) -> DataFrame | None:
+    """One committed attempt per batch of ``base`` (from batch ``since`` on),
+    with a ``batch_id`` column; None when there is none."""
+    from pyspark.sql import types as T
+    chosen = committed_attempts(spark, base)
+    paths = [path for b, path in sorted(chosen.items()) if since is None or b >= since]
+    if not paths:
+        return None
+    fields = [f for f in schema.fields if f.name not in ("batch_id", "attempt")]
+    full = T.StructType(fields + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+    return (spark.read.schema(full).format(fmt).option("basePath", base).load(paths).drop("attempt"))
 
 
 def with_retries(action: Callable[[int], None], retries: int = MAX_RETRIES, pause_s: float = 0.2) -> None:
     """Run ``action(attempt)``; on failure retry up to ``retries`` times.
 
-    Only idempotent actions are retried (every write here replaces its own
-    folder), so a retried write adds its batch once. After the last failed
+    Only idempotent actions are retried (batch writes are write-once), so a
+    retried write adds its batch once. After the last failed
     retry the error propagates and the streaming query stops; a restart
     resumes from the failed batch because its offsets were never committed.
     """
@@ -76,21 +128,10 @@ def write_clustered_totals(df: DataFrame, path: str) -> None:
 
 
 def list_batches(spark: SparkSession, base: str) -> list[int]:
-    """Batch ids present under ``base`` (a metadata listing, no data read)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(base)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch_id="):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    """Batch ids of ``base`` with a committed attempt."""
+    return sorted(committed_attempts(spark, base))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    _, p, fs = _fs(spark, path)
+    return fs.exists(p)

@@ -25,10 +25,12 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 def saved_offset(spark: SparkSession, target: IngestTarget, compute) -> int:
     """The raw-id offset fixed at the target's first run and reused after."""
+    from pyspark.sql import types as T
     path = f"{target.path}/id_offset"
-    if not files.exists(spark, path):
-        spark.createDataFrame([(int(compute()),)], "id_offset bigint").coalesce(1).write.parquet(path)
-    return int(spark.read.parquet(path).first()[0])
+    if not files.list_batches(spark, path):
+        files.write_batch(spark.createDataFrame([(int(compute()),)], "id_offset bigint").coalesce(1), path, 0)
+    schema = T.StructType([T.StructField("id_offset", T.LongType())])
+    return int(files.read_batches(spark, path, schema).first()["id_offset"])
 
 
 def run_ingest_stream(spark: SparkSession, submissions: DataFrame, organization: DataFrame,

@@ -28,5 +28,7 @@ def run_minute_counts(spark: SparkSession, emission: DataFrame, target: str, che
 
 
 def current_counts(spark: SparkSession, target: str) -> DataFrame:
-    updates = spark.read.schema("minute timestamp_ntz, count bigint, batch_id bigint").parquet(target)
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("minute", T.TimestampNTZType()), T.StructField("count", T.LongType())])
+    updates = files.read_batches(spark, target, schema)
     return updates.groupBy("minute").agg(F.max_by("count", "batch_id").alias("count"))

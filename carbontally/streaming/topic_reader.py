@@ -36,9 +36,8 @@ def reader_batch_writer(target: str, print_rows: int = 0):
                             F.coalesce(F.col("value"), F.lit("null")))
             files.write_batch(rows.select(line.alias("value")), f"{target}/log", batch_id, fmt="text")
             count = rows.count()
-            files.write_batch(rows.sparkSession.createDataFrame([(int(batch_id), count)],
-                                                                "batch_id bigint, messages bigint")
-                              .drop("batch_id"), f"{target}/counts", batch_id)
+            files.write_batch(rows.sparkSession.createDataFrame([(count,)], "messages bigint"),
+                              f"{target}/counts", batch_id)
             log.info("batch %d: %d messages", batch_id, count)
             if print_rows:
                 rows.show(print_rows, truncate=False)
@@ -53,5 +52,7 @@ def run_reader(spark: SparkSession, topic: DataFrame, target: str, checkpoint: s
 
 
 def read_messages(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema("topic_partition int, msg_offset bigint, value string, batch_id bigint").parquet(
-        f"{target}/messages").select(*COLUMNS)
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("topic_partition", T.IntegerType()),
+                           T.StructField("msg_offset", T.LongType()), T.StructField("value", T.StringType())])
+    return files.read_batches(spark, f"{target}/messages", schema).select(*COLUMNS)

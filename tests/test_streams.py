@@ -22,6 +22,13 @@ def rows(df):
     return [tuple(r) for r in df.collect()]
 
 
+def batches(spark, base):
+    """All rows of a batch-folder output, one committed attempt per batch."""
+    from carbontally.sinks import files
+    paths = list(files.committed_attempts(spark, base).values())
+    return spark.read.parquet(*paths)
+
+
 def batch_topic_totals(spark, tables, stored=True, allow_list=None):
     parts = D.batch_topic_totals(read_table(spark, tables, "topic_messages"), allow_list)
     frames = [T.delta_as_parts(parts)]
@@ -120,12 +127,12 @@ def test_stream_ingest_equals_batch_ingest(spark, tables):
     want = ingest_jobs.submission_ingest(spark, tables)
     assert compare(rows(got), rows(want)) == []
     ok = got.filter("status = 200").count()
-    assert spark.read.parquet(target.topic).count() == ok
-    assert spark.read.parquet(target.raw).count() == ok
-    assert spark.read.parquet(target.rejects).count() == got.filter("status <> 200").count()
+    assert batches(spark, target.topic).count() == ok
+    assert batches(spark, target.raw).count() == ok
+    assert batches(spark, target.rejects).count() == got.filter("status <> 200").count()
     # A second run on the same checkpoint finds nothing new and adds nothing.
     streams._ingest_stream(spark, tables, target)
-    assert spark.read.parquet(target.raw).count() == ok
+    assert batches(spark, target.raw).count() == ok
 
 
 def test_ingest_to_totals(spark, tables):
@@ -208,6 +215,28 @@ def test_ingest_stream_survives_crash_before_commit(spark, tables):
     got = ingest_jobs.read_requests(spark, target)
     assert compare(rows(got), rows(ingest_jobs.submission_ingest(spark, tables))) == []
     ok = got.filter("status = 200").count()
-    raw = spark.read.parquet(target.raw)
+    raw = batches(spark, target.raw)
     assert raw.count() == ok and raw.select("id").distinct().count() == ok
-    assert spark.read.parquet(target.topic).count() == ok
+    assert batches(spark, target.topic).count() == ok
+
+
+def test_uncommitted_attempt_is_ignored(spark, small):
+    """Files of an attempt that died before committing are never read, and
+    the batch is written again into a new attempt."""
+    from carbontally.sinks import files
+    out = run_dir(spark, "test_uncommitted")
+    parts = D.batch_topic_totals(read_table(spark, small, "topic_messages"))
+    # Made up for the test: an attempt whose files landed but whose commit
+    # marker never did (the test removes the marker of its own write).
+    parts.write.parquet(f"{out}/deltas/batch_id=0/attempt=dead")
+    marker = f"{out}/deltas/batch_id=0/attempt=dead/_SUCCESS"
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(marker)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, False)
+    assert files.committed_attempts(spark, f"{out}/deltas") == {}
+    store = TotalsStore(spark, out)
+    store.initialize(None)
+    store.write_delta(parts, 0)
+    store.write_delta(parts, 0)
+    assert len(files.committed_attempts(spark, f"{out}/deltas")) == 1
+    assert compare(rows(store.current()), rows(batch_topic_totals(spark, small, stored=False))) == []
