@@ -5,7 +5,7 @@ import pytest
 
 from carbontally.operators import decode, ingest
 from carbontally.sources.tables import read_table
-from tests import reference_decoders as ref
+from tests import plain_decoders as ref
 
 # Made-up bodies for the test: the odd forms a client may post.
 ODD_BODIES = [

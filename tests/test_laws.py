@@ -15,7 +15,7 @@ from carbontally.operators import totals as T
 from carbontally.plans import load as load_jobs
 from carbontally.plans import topic as topic_jobs
 from carbontally.sources.tables import read_table
-from tests import reference_decoders as ref
+from tests import plain_decoders as ref
 from tests.oracle import compare
 
 TOPIC_SCHEMA = "topic_partition int, msg_offset bigint, published_at timestamp_ntz, value string"

@@ -1,4 +1,4 @@
-"""Each job with reference SQL equals that SQL run by DuckDB on the same tables."""
+"""Each job that has an SQL statement of its result equals that SQL run by DuckDB on the same tables."""
 
 import pytest
 
