@@ -214,3 +214,24 @@ applied AS (
 SELECT e.id, coalesce(a.new_id, e.organization_id) AS organization_id
 FROM emission e LEFT JOIN applied a ON a.org_id = e.organization_id
 """
+
+
+EVENTS_PER_CHUNK = 100_000
+
+
+def organization_emission_chunks(organization: DataFrame, emission: DataFrame,
+                                 ids_per_chunk: int = EVENTS_PER_CHUNK) -> DataFrame:
+    """Each organization's raw events nested in bounded chunks.
+
+    Events are grouped by (organization, id range of ``ids_per_chunk``): ids
+    are unique, so no chunk holds more than that many events, however many
+    an organization has, and a hot organization is spread over many groups
+    and tasks. Chunks list events in id order; an organization without
+    events gets one row with chunk null and an empty list.
+    """
+    chunks = (emission.groupBy(F.col("organization_id").alias("id"),
+                               F.floor(F.col("id") / ids_per_chunk).cast("bigint").alias("chunk"))
+              .agg(F.array_sort(F.collect_list(F.struct("id", "timestamp", "value"))).alias("emissions")))
+    empty = F.array().cast("array<struct<id:bigint,timestamp:timestamp_ntz,value:double>>")
+    return (organization.select("id", "name").join(chunks, "id", "left")
+            .select("id", "name", "chunk", F.coalesce(F.col("emissions"), empty).alias("emissions")))

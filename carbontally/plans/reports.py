@@ -116,3 +116,8 @@ def organization_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.duplicate_raw_events(read_table(spark, tables_dir, "emission"))
+
+
+def organization_emission_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return organizations.organization_emission_chunks(read_table(spark, tables_dir, "organization"),
+                                                      read_table(spark, tables_dir, "emission"))

@@ -99,3 +99,9 @@ def test_reject_reasons_count_every_reject(spark, tables):
     total = reasons.agg({"messages": "sum"}).first()[0]
     topic = read_table(spark, tables, "topic_messages")
     assert total == sum(1 for r in topic.select("value").collect() if ref.decode(r.value) is None)
+
+
+def test_strict_decoding_stops_at_first_reject(spark, tables):
+    from carbontally.plans import topic as topic_jobs
+    with pytest.raises(Exception, match="rejected message"):
+        topic_jobs.decode_messages(spark, tables, strict=True)

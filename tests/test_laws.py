@@ -93,6 +93,7 @@ def test_backfill_brute_force(spark, tables):
 
 
 def test_month_boundary_golden_case(spark):
+    # Made-up messages for the test, published either side of a month end.
     msgs = [
         (0, 0, dt.datetime(2024, 1, 31, 23, 59, 58), '{"organizationId":1,"value":50}'),
         (0, 1, dt.datetime(2024, 1, 31, 23, 59, 58), '{"organizationId":1,"value":50}'),
@@ -173,3 +174,17 @@ def test_time_labels_ignore_session_zone(spark):
     assert results[0] == results[1] == results[2]
     assert results[0][0] == ("2024-03", dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 10, 2, 30, 15, 123000),
                              "2024-03-10T02:30:15.123Z")
+
+
+def test_emission_chunks_hold_every_event_once(spark, tables):
+    from carbontally.operators.organizations import organization_emission_chunks, organization_emission_lists
+    orgs, emission = read_table(spark, tables, "organization"), read_table(spark, tables, "emission")
+    chunks = organization_emission_chunks(orgs, emission, ids_per_chunk=500)
+    flat = chunks.select("id", F.explode("emissions").alias("e")).select("id", "e.id")
+    assert flat.count() == emission.count() == flat.distinct().count()
+    assert chunks.select(F.max(F.size("emissions"))).first()[0] <= 500
+    lists = {r.id: [e.id for e in r.emissions] for r in organization_emission_lists(orgs, emission).collect()}
+    joined = {}
+    for r in chunks.orderBy("id", "chunk").collect():
+        joined.setdefault(r.id, []).extend(e.id for e in r.emissions)
+    assert joined == lists
