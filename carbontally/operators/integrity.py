@@ -49,8 +49,10 @@ def _orphans(emission: DataFrame, organization: DataFrame) -> DataFrame:
     organization never becomes a skewed join partition.
     """
     per_org = emission.groupBy("organization_id").agg(F.count(F.lit(1)).alias("n"))
-    orphan = per_org.join(organization.select(F.col("id").alias("organization_id")),
-                          "organization_id", "left_anti")
+    # A left join plus a null test, not an anti-join: the optimizer would
+    # push an anti-join below the aggregate and join every raw row.
+    known = organization.select(F.col("id").alias("organization_id"), F.lit(True).alias("_known"))
+    orphan = per_org.join(known, "organization_id", "left").filter(F.col("_known").isNull())
     return orphan.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("count")).select(
         F.lit("emission").alias("table_name"), F.lit("organization_id").alias("column_name"),
         F.lit("orphan").alias("violation"), "count")

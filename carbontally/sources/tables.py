@@ -21,17 +21,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+# Inputs smaller than this are parsed where they are read: spreading them
+# would cost more than the parsing it shares out.
+SPREAD_MIN_BYTES = 1 << 20
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a batch read over the cluster before CPU-heavy per-row work.
 
     A scan yields one task per file split; a table stored in a few large row
     groups can give fewer tasks than there are cores, leaving parsing on one
-    core. Only then are rows redistributed round-robin; a large table already
-    arrives in many splits and is left untouched, so no shuffle is added at
-    scale.
+    core. Only then, and only for inputs of at least a megabyte (by the
+    plan's size estimate), are rows redistributed round-robin; a large table
+    already arrives in many splits and is left untouched, so no shuffle is
+    added at scale.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size < SPREAD_MIN_BYTES or df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
 

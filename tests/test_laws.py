@@ -188,3 +188,28 @@ def test_emission_chunks_hold_every_event_once(spark, tables):
     for r in chunks.orderBy("id", "chunk").collect():
         joined.setdefault(r.id, []).extend(e.id for e in r.emissions)
     assert joined == lists
+
+
+def test_dimension_upkeep_golden_case(spark):
+    from carbontally.operators import organizations as O
+    # Made-up tables for the test: one organization, one raw event, requests.
+    t0 = dt.datetime(2024, 1, 1)
+    orgs = spark.createDataFrame([(1, "Renamed", t0)], "id bigint, name string, created_at timestamp_ntz")
+    emission = spark.createDataFrame([(100, 1, t0, 5.0)],
+                                     "id bigint, organization_id bigint, timestamp timestamp_ntz, value double")
+    req_schema = ("request_id bigint, requested_at timestamp_ntz, action string, org_id bigint, "
+                  "new_id bigint, name string")
+    seeds = spark.createDataFrame([(1, t0, "seed", 1, None, "Acme Corp"), (2, t0, " SEED ", 2, None, "EcoTech Solutions"),
+                                   (3, t0, "seed", 3, None, "Green Energy Ltd")], req_schema)
+    seeded = O.seed_organizations(orgs, seeds)
+    assert sorted(map(tuple, seeded.select("id", "name").collect())) == [
+        (1, "Renamed"), (2, "EcoTech Solutions"), (3, "Green Energy Ltd")]
+    again = O.seed_organizations(seeded, seeds)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, seeded.collect()))
+    deletes = spark.createDataFrame([(4, t0, "delete", 1, None, None), (5, t0, "Delete", 3, None, None)], req_schema)
+    outcomes = dict(map(tuple, O.delete_outcomes(seeded, deletes, emission).collect()))
+    assert outcomes == {1: "blocked", 3: "deleted"}
+    rekeys = spark.createDataFrame([(6, t0, "rekey", 1, 10, None)], req_schema)
+    decisions = O.rekey_decisions(seeded, rekeys)
+    assert [tuple(r) for r in O.rekey(emission, decisions, "organization_id").select("id", "organization_id").collect()] == [(100, 10)]
+    assert sorted(r.id for r in O.rekey(seeded, decisions, "id").collect()) == [2, 3, 10]
