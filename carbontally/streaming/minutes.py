@@ -17,12 +17,17 @@ from carbontally.sinks import files
 from carbontally.streaming import runner
 
 
-def run_minute_counts(spark: SparkSession, emission: DataFrame, target: str, checkpoint: str) -> None:
+def run_minute_counts(spark: SparkSession, emission: DataFrame, target: str, checkpoint: str,
+                      after_write=None) -> None:
+    """Run the per-minute counts; ``after_write(batch_id)`` runs after a
+    batch's updates are written, before Spark commits the batch."""
     counts = (emission.select(minute_of(F.col("timestamp")).alias("minute"))
               .groupBy("minute").agg(F.count(F.lit(1)).alias("count")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         files.write_batch(batch, target, batch_id)
+        if after_write:
+            after_write(batch_id)
 
     runner.run(counts.writeStream.outputMode("update").foreachBatch(process), checkpoint)
 

@@ -240,3 +240,35 @@ def test_uncommitted_attempt_is_ignored(spark, small):
     store.write_delta(parts, 0)
     assert len(files.committed_attempts(spark, f"{out}/deltas")) == 1
     assert compare(rows(store.current()), rows(batch_topic_totals(spark, small, stored=False))) == []
+
+
+def test_batch_ingest_rerun_adds_nothing(spark, small):
+    target = ingest_jobs.IngestTarget(run_dir(spark, "test_ingest_rerun"))
+    ingest_jobs.run_ingest(spark, small, target)
+    first = [batches(spark, p).count() for p in (target.requests, target.topic, target.raw, target.rejects)]
+    ingest_jobs.run_ingest(spark, small, target)
+    again = [batches(spark, p).count() for p in (target.requests, target.topic, target.raw, target.rejects)]
+    assert first == again and first[2] == ingest_jobs.read_requests(spark, target).filter("status = 200").count()
+
+
+def test_minute_counts_survive_restart(spark, small):
+    """Raw events stream in several files; the query dies after writing its
+    first and third batches and is restarted on the same checkpoint."""
+    from carbontally.operators import reports
+    from carbontally.schemas import EMISSION
+    from carbontally.streaming import minutes
+
+    out = run_dir(spark, "test_minutes_restart")
+    read_table(spark, small, "emission").write.option("maxRecordsPerFile", "200").parquet(f"{out}/emission")
+    for stop in (0, 2, None):
+        def hook(batch_id, stop=stop):
+            if batch_id == stop:
+                raise RuntimeError("made-up crash after the write")
+        source = spark.readStream.schema(EMISSION).option("maxFilesPerTrigger", "2").parquet(f"{out}/emission")
+        try:
+            minutes.run_minute_counts(spark, source, f"{out}/counts", f"{out}/ck", after_write=hook)
+        except Exception:
+            if stop is None:
+                raise
+    got = rows(minutes.current_counts(spark, f"{out}/counts"))
+    assert compare(got, rows(reports.events_per_minute(read_table(spark, small, "emission")))) == []
