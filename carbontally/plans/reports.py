@@ -59,9 +59,20 @@ def read_partitioned_totals(spark: SparkSession, path: str) -> DataFrame:
 def totals_for_org_since(spark: SparkSession, totals_path: str, org_id: int = 1,
                          first_month: str = "2024-01") -> DataFrame:
     """One organization's totals from a month on, from a totals table stored
-    with one folder per organization: the organization filter prunes to its
-    folder and the month bound is pushed into the Parquet scan."""
-    return totals.totals_for_org_since(read_partitioned_totals(spark, totals_path), org_id, first_month)
+    with one folder per organization.
+
+    Only the organization's own folder is listed and read (the table root is
+    the base path, so ``organization_id`` still comes from the folder name);
+    the month bound is pushed into the Parquet scan. An organization without
+    a folder has no totals.
+    """
+    from carbontally.schemas import EMISSION_TOTALS
+    folder = f"{totals_path.rstrip('/')}/organization_id={int(org_id)}"
+    if not files.exists(spark, folder):
+        return spark.createDataFrame([], EMISSION_TOTALS)
+    table = (spark.read.schema(EMISSION_TOTALS).option("basePath", totals_path).parquet(folder)
+             .select("organization_id", "month", "total_emissions"))
+    return totals.totals_for_org_since(table, org_id, first_month)
 
 
 def additive_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -107,9 +107,13 @@ def write_partitioned_totals(df: DataFrame, path: str) -> None:
     """Totals with one folder per organization.
 
     Rows are first hash-distributed by organization, so each organization's
-    folder gets one file rather than one per task.
+    folder gets one file rather than one per task. The partition count is
+    given explicitly (the session's shuffle partitions): left to adaptive
+    execution, a small table would be coalesced into a single writer task
+    that creates every folder alone.
     """
-    (df.repartition("organization_id").write.mode("errorifexists")
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(n, "organization_id").write.mode("errorifexists")
      .partitionBy("organization_id").parquet(path))
 
 

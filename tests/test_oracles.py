@@ -55,8 +55,10 @@ def test_org_lookup_reads_one_partition(spark, tables):
     report_jobs.totals_partitioned_write(spark, tables, target=path)
     df = report_jobs.totals_for_org_since(spark, path, 1, "2024-01")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(organization_id" in plan and "= 1)" in plan
+    assert "organization_id=1]" in plan or "organization_id=1," in plan
+    assert "organization_id=2" not in plan
     assert "PushedFilters: [IsNotNull(month), GreaterThanOrEqual(month,2024-01)]" in plan
+    assert report_jobs.totals_for_org_since(spark, path, 4, "2024-01").count() == 0
     _, want = duckdb_rows(tables, reports.TOTALS_FOR_ORG_SINCE_SQL)
     assert compare([tuple(r) for r in df.collect()], want) == []
 
