@@ -32,15 +32,16 @@ def spread(df: DataFrame) -> DataFrame:
     A scan yields one task per file split; a table stored in a few large row
     groups can give fewer tasks than there are cores, leaving parsing on one
     core. Only then, and only for inputs of at least a megabyte (by the
-    plan's size estimate), are rows redistributed round-robin; a large table
-    already arrives in many splits and is left untouched, so no shuffle is
-    added at scale.
+    plan's size estimate), are rows redistributed; a large table already
+    arrives in many splits and is left untouched, so no shuffle is added at
+    scale. Rows are hashed on their own columns, which places a row the same
+    way on every retry without the sort a round-robin split needs for that.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if size < SPREAD_MIN_BYTES or df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, *df.columns)
 
 
 def read_for_parsing(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
