@@ -29,9 +29,12 @@ _NUMERIC_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
 def parse_body(body) -> Column:
-    """Strict JSON body as VARIANT; null for anything that is not an object."""
-    v = F.try_parse_json(body)
-    return F.when(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), v)
+    """Strict JSON body as VARIANT; null for anything that is not an object.
+
+    Valid JSON whose first non-blank character is ``{`` is an object, so the
+    test needs no look at the parsed value, and other bodies are not parsed.
+    """
+    return F.when(F.regexp_like(body, F.lit(r"^[ \t\r\n]*\{")), F.try_parse_json(body))
 
 
 def int_like_field(variant, name: str) -> Column:
