@@ -24,6 +24,32 @@ RECOMMENDED = {
 }
 
 
+MiB = 1 << 20
+
+
+def cluster_settings(input_bytes: int, executors: int, cores_per_executor: int) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of stored tables.
+
+    Shuffles that move whole rows (de-duplications, per-event joins) start
+    with one partition per 256 MiB of input, at least two per core, so each
+    reducer's share fits in executor memory; adaptive execution then merges
+    small partitions back toward 256 MiB and splits skewed ones above 1 GiB.
+    Scan splits are 256 MiB. Streaming state (the request-id
+    de-duplication) lives in RocksDB, off the JVM heap.
+    """
+    slots = executors * cores_per_executor
+    shuffle = max(2 * slots, -(-input_bytes // (256 * MiB)))
+    return {
+        **RECOMMENDED,
+        "spark.sql.shuffle.partitions": str(min(shuffle, 200_000)),
+        "spark.sql.files.maxPartitionBytes": str(256 * MiB),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * MiB),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1024 * MiB),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "carbontally") -> SparkSession:
     """A local session for development and tests."""
     b = (SparkSession.builder.master(f"local[{cores}]").appName(app)
