@@ -105,3 +105,22 @@ def test_strict_decoding_stops_at_first_reject(spark, tables):
     from carbontally.plans import topic as topic_jobs
     with pytest.raises(Exception, match="rejected message"):
         topic_jobs.decode_messages(spark, tables, strict=True)
+
+
+def test_topic_jobs_match_operators(spark, tables):
+    from carbontally.plans import topic as topic_jobs
+    topic = read_table(spark, tables, "topic_messages")
+    decoded = decode.decode_messages(topic)
+    pairs = [
+        (topic_jobs.decode_messages(spark, tables),
+         decoded.select("topic_partition", "msg_offset", "organization_id", "value", "accepted", "reason")),
+        (topic_jobs.partition_admission(spark, tables),
+         decode.partition_admission(decoded).select("topic_partition", "msg_offset", "organization_id", "value",
+                                                    "admitted")),
+        (topic_jobs.foreign_key_check(spark, tables),
+         decode.foreign_key_check(decoded, read_table(spark, tables, "organization"))
+         .select("topic_partition", "msg_offset", "organization_id", "known")),
+    ]
+    for got, want in pairs:
+        assert got.columns == want.columns
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
