@@ -1,12 +1,14 @@
 """File sinks with write-once, restart-safe batch outputs.
 
 Every incremental output is a folder of ``batch_id=N`` sub-folders. A batch
-is written at most once: each attempt goes to a new
-``batch_id=N/attempt=<id>`` folder, and once an attempt has committed
-(Spark writes ``_SUCCESS`` last) later attempts of that batch, such as a
-micro-batch replayed after a crash, skip the write. Readers take exactly
-one committed attempt per batch and ignore attempts that never committed,
-so nothing is ever deleted or counted twice.
+is written at most once: each attempt is written under the hidden
+``_attempts`` folder (names starting with ``_`` are skipped by every Spark
+reader and file stream) and, once Spark has committed it, published by one
+directory rename to ``batch_id=N/attempt=<id>``. Later attempts of a
+published batch, such as a micro-batch replayed after a crash, write
+nothing. Readers take one published attempt per batch, so a reader or a
+file stream never sees an attempt that died while committing, and nothing
+is ever deleted or counted twice.
 """
 
 from __future__ import annotations
@@ -62,12 +64,19 @@ def write_batch(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet",
     done = committed_attempts(spark, base).get(int(batch_id))
     if done is not None:
         return done
-    path = f"{batch_path(base, batch_id)}/attempt={uuid.uuid4().hex[:12]}"
+    attempt = f"attempt={uuid.uuid4().hex[:12]}"
+    staging = f"{base}/_attempts/batch_id={int(batch_id)}/{attempt}"
     w = df.write.mode("errorifexists").format(fmt)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", str(max_records_per_file))
-    w.save(path)
-    return path
+    w.save(staging)
+    final = f"{batch_path(base, batch_id)}/{attempt}"
+    jvm, src, fs = _fs(spark, staging)
+    dst = jvm.org.apache.hadoop.fs.Path(final)
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise IOError(f"could not publish {staging} as {final}")
+    return final
 
 
 def read_batches(spark: SparkSession, base: str, schema, fmt: str = "parquet",
