@@ -82,36 +82,70 @@ def decimal_text_to_double(text) -> Column:
     return F.when(F.regexp_like(text, F.lit(DECIMAL_TEXT)), text.try_cast("double"))
 
 
-def decode_columns(value) -> dict[str, Column]:
-    """Typed organization and value of a message plus the reason for a reject.
+_BUILT: dict = {}
 
-    Returns expressions for ``organization_id`` (int), ``value`` (double),
-    ``accepted`` and ``reason``; the caller names the parsed struct ``_m``.
+
+def _once(key: str, build):
+    """Build column expressions once per Spark context and reuse them.
+
+    Building an expression costs a round trip to the JVM per function call;
+    a stream decodes every micro-batch with the same expressions.
+    """
+    from pyspark import SparkContext
+    k = (key, id(SparkContext._active_spark_context))
+    if k not in _BUILT:
+        _BUILT[k] = build()
+    return _BUILT[k]
+
+
+def decode_stages(value: str = "value") -> list[dict[str, Column]]:
+    return _once(f"stages:{value}", lambda: _decode_stages(value))
+
+
+def decoded_fields() -> dict[str, Column]:
+    return _once("fields", _decoded_fields)
+
+
+def _decode_stages(value: str) -> list[dict[str, Column]]:
+    """Decoding as a sequence of projections, each naming what it adds.
+
+    Every stage refers to the columns of the one before by name, so no part
+    of the parse is repeated inside a larger expression: the plan stays
+    small and each intermediate is evaluated once per row. The last stage
+    gives ``organization_id`` (int), ``value`` (double), ``accepted`` and
+    ``reason`` (null on accepted rows).
     """
-    m = F.col("_m")
-    org_text = m.getField("organizationId")
-    val_text = m.getField("value")
-    org_num = decimal_text_to_double(org_text)
-    val_num = decimal_text_to_double(val_text)
-    org_long = org_num.try_cast("bigint")
-    org_ok = org_long.between(-2147483648, 2147483647)
-    val_ok = val_num.isNotNull() & ~F.isnan(val_num) & (F.abs(val_num) != float("inf"))
-    reason = (
-        F.when(value.isNull(), F.lit("null message"))
-        .when(m.isNull(), F.lit("not a JSON object"))
-        .when(org_text.isNull(), F.lit("missing organizationId"))
-        .when(val_text.isNull(), F.lit("missing value"))
-        .when(org_num.isNull(), F.lit("organizationId is not a number"))
-        .when(~F.coalesce(org_ok, F.lit(False)), F.lit("organizationId out of range"))
-        .when(val_num.isNull(), F.lit("value is not a number"))
-        .when(~val_ok, F.lit("value is not finite"))
-    )
-    accepted = reason.isNull()
+    c = F.col
+    return [
+        {"_m": parse_message(c(value))},
+        {"_org_text": c("_m.organizationId"), "_val_text": c("_m.value"),
+         "payload_timestamp": c("_m.timestamp"), "_is_object": c("_m").isNotNull()},
+        {"_org_num": decimal_text_to_double(c("_org_text")), "_val_num": decimal_text_to_double(c("_val_text"))},
+        {"_org_long": c("_org_num").try_cast("bigint"),
+         "_val_finite": c("_val_num").isNotNull() & ~F.isnan(c("_val_num"))
+         & (F.abs(c("_val_num")) != float("inf"))},
+        {"reason": F.when(c(value).isNull(), F.lit("null message"))
+            .when(~c("_is_object"), F.lit("not a JSON object"))
+            .when(c("_org_text").isNull(), F.lit("missing organizationId"))
+            .when(c("_val_text").isNull(), F.lit("missing value"))
+            .when(c("_org_num").isNull(), F.lit("organizationId is not a number"))
+            .when(~F.coalesce(c("_org_long").between(-2147483648, 2147483647), F.lit(False)),
+                  F.lit("organizationId out of range"))
+            .when(c("_val_num").isNull(), F.lit("value is not a number"))
+            .when(~c("_val_finite"), F.lit("value is not finite"))},
+        {"accepted": c("reason").isNull()},
+    ]
+
+
+def _decoded_fields() -> dict[str, Column]:
+    """The public decoded columns, from the last decoding stage."""
+    c = F.col
     return {
-        "organization_id": F.when(accepted, org_long.cast("int")),
-        "value": F.when(accepted, val_num),
-        "accepted": accepted,
-        "reason": reason,
+        "organization_id": F.when(c("accepted"), c("_org_long").cast("int")),
+        "value": F.when(c("accepted"), c("_val_num")),
+        "accepted": c("accepted"),
+        "reason": c("reason"),
+        "payload_timestamp": c("payload_timestamp"),
     }
 
 

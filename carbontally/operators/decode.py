@@ -24,17 +24,16 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic_partiti
     Columns in ``keep`` are carried through; the payload's own ``timestamp``
     text is kept as ``payload_timestamp`` for event-time backfills.
 
-    The decoded fields are computed in one projection (where common parts are
-    evaluated once per row) and then passed through a one-row generator.
-    Without that step the optimizer would push a later ``accepted`` filter
-    below the projection and expand it into many copies of the JSON parse.
+    The decoding runs as a few small projections, then the decoded fields
+    pass through a one-row generator. Without that step the optimizer would
+    push a later ``accepted`` filter below the projections and expand it
+    back into many copies of the JSON parse.
     """
-    parsed = messages.withColumn("_m", J.parse_message(F.col("value")))
-    cols = J.decode_columns(F.col("value"))
-    decoded = parsed.select(
-        *keep, *[c.alias(name) for name, c in cols.items()],
-        F.col("_m.timestamp").alias("payload_timestamp"))
-    fields = [c for c in decoded.columns if c not in keep]
+    df = messages.select(*keep, F.col("value"))
+    for stage in J.decode_stages("value"):
+        df = df.select("*", *[col.alias(name) for name, col in stage.items()])
+    fields = J.decoded_fields()
+    decoded = df.select(*keep, *[col.alias(name) for name, col in fields.items()])
     return decoded.select(*keep, F.inline(F.array(F.struct(*fields))))
 
 
