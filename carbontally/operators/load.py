@@ -104,23 +104,44 @@ def delivery_errors(delivery_log: DataFrame) -> DataFrame:
     return failed.groupBy("run_id", "error").agg(F.count(F.lit(1)).alias("count"))
 
 
-def delivery_progress(load_runs: DataFrame, delivery_log: DataFrame) -> DataFrame:
+# Waves per block of the two-level running sums in delivery_progress.
+WAVES_PER_BLOCK = 4096
+
+
+def delivery_progress(load_runs: DataFrame, delivery_log: DataFrame,
+                      waves_per_block: int = WAVES_PER_BLOCK) -> DataFrame:
     """Cumulative progress after every wave of 1,000 sends.
 
-    The log is first reduced to one row per (run, wave); the running sums
-    then run over waves, a table a thousand times smaller than the log.
+    The log is first reduced to one row per (run, wave). The running sums
+    are then computed in two levels, so that no single task holds a whole
+    run: within fixed blocks of waves (one window per (run, block)), and
+    over the block totals of each run (a table ``waves_per_block`` times
+    smaller), whose prefix is added back to every wave of the block.
     """
     waves = (distinct_sends(delivery_log)
              .groupBy("run_id", F.floor(F.col("seq") / WAVE).cast("bigint").alias("wave"))
              .agg(F.count(F.lit(1)).alias("n"),
                   F.sum("ok").alias("ok"),
-                  F.max("sent_at").alias("last_sent")))
-    w = Window.partitionBy("run_id").orderBy("wave").rowsBetween(Window.unboundedPreceding, 0)
-    cum = waves.select(
+                  F.max("sent_at").alias("last_sent"))
+             .withColumn("block", F.floor(F.col("wave") / waves_per_block).cast("bigint")))
+    inside = Window.partitionBy("run_id", "block").orderBy("wave").rowsBetween(Window.unboundedPreceding, 0)
+    running = waves.select(
+        "run_id", "block", "wave",
+        F.sum("n").over(inside).alias("n_in"),
+        F.sum("ok").over(inside).alias("ok_in"),
+        F.max("last_sent").over(inside).alias("last_in"))
+    before = Window.partitionBy("run_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (waves.groupBy("run_id", "block")
+              .agg(F.sum("n").alias("bn"), F.sum("ok").alias("bok"), F.max("last_sent").alias("blast"))
+              .select("run_id", "block",
+                      F.coalesce(F.sum("bn").over(before), F.lit(0)).alias("n_before"),
+                      F.coalesce(F.sum("bok").over(before), F.lit(0)).alias("ok_before"),
+                      F.max("blast").over(before).alias("last_before")))
+    cum = running.join(blocks, ["run_id", "block"]).select(
         "run_id", "wave",
-        F.sum("n").over(w).alias("processed"),
-        F.sum("ok").over(w).alias("successful"),
-        F.max("last_sent").over(w).alias("last_sent"))
+        (F.col("n_in") + F.col("n_before")).alias("processed"),
+        (F.col("ok_in") + F.col("ok_before")).alias("successful"),
+        F.greatest("last_in", "last_before").alias("last_sent"))
     runs = run_parameters(load_runs).select("run_id", F.col("n").alias("total"), "requested_at")
     joined = cum.join(runs, "run_id", "left")
     return joined.select(

@@ -213,3 +213,12 @@ def test_dimension_upkeep_golden_case(spark):
     decisions = O.rekey_decisions(seeded, rekeys)
     assert [tuple(r) for r in O.rekey(emission, decisions, "organization_id").select("id", "organization_id").collect()] == [(100, 10)]
     assert sorted(r.id for r in O.rekey(seeded, decisions, "id").collect()) == [2, 3, 10]
+
+
+def test_progress_blocks_do_not_change_results(spark, tables):
+    from tests.oracle import duckdb_rows
+    runs, log = read_table(spark, tables, "load_runs"), read_table(spark, tables, "delivery_log")
+    _, want = duckdb_rows(tables, L.DELIVERY_PROGRESS_SQL)
+    for block in (1, 2, 3, 4096):
+        got = [tuple(r) for r in L.delivery_progress(runs, log, waves_per_block=block).collect()]
+        assert compare(got, want) == [], block
