@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from carbontally.functions import json_fields as J
 from carbontally.functions import sums
 from carbontally.functions.timefmt import minute_of, month_of
+from carbontally.operators.joins import join_dimension
 
 DEFAULT_ALLOW_LIST = (1, 2, 3)
 
@@ -62,12 +63,18 @@ def partition_admission(decoded: DataFrame, allow_list=DEFAULT_ALLOW_LIST) -> Da
     return accepted.withColumn("admitted", F.coalesce(admitted, F.lit(False)))
 
 
-def foreign_key_check(decoded: DataFrame, organization: DataFrame) -> DataFrame:
-    """Accepted messages flagged ``known`` when their organization exists."""
-    orgs = organization.select(F.col("id").alias("_org"), F.lit(True).alias("_known"))
-    accepted = decoded.filter(F.col("accepted"))
-    joined = accepted.join(orgs, accepted["organization_id"].cast("bigint") == orgs["_org"], "left")
-    return joined.withColumn("known", F.coalesce(F.col("_known"), F.lit(False))).drop("_org", "_known")
+def foreign_key_check(decoded: DataFrame, organization: DataFrame, hot: list | None = None) -> DataFrame:
+    """Accepted messages flagged ``known`` when their organization exists.
+
+    ``hot`` lists organizations named by a large share of messages (see
+    :func:`carbontally.operators.joins.sampled_hot_keys`); their messages
+    join a broadcast of just those organizations.
+    """
+    orgs = organization.select(F.col("id").alias("_org_key"), F.lit(True).alias("_known"))
+    accepted = (decoded.filter(F.col("accepted"))
+                .withColumn("_org_key", F.col("organization_id").cast("bigint")))
+    joined = join_dimension(accepted, orgs, "_org_key", "left", hot=hot or [])
+    return joined.withColumn("known", F.coalesce(F.col("_known"), F.lit(False))).drop("_org_key", "_known")
 
 
 def topic_rate_per_minute(messages: DataFrame) -> DataFrame:

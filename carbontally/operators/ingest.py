@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from carbontally.functions import json_fields as J
 from carbontally.functions.timefmt import millis, month_of
+from carbontally.operators.joins import join_dimension, sampled_hot_keys
 
 OK, INVALID, UNKNOWN_ORG = 200, 400, 500
 
@@ -48,13 +49,15 @@ def validate_submissions(submissions: DataFrame) -> DataFrame:
             .dropDuplicates(["request_id"]))
 
 
-def with_status(reduced: DataFrame, organization: DataFrame) -> DataFrame:
+def with_status(reduced: DataFrame, organization: DataFrame, hot: list | None = None) -> DataFrame:
     """Attach ``status``: 400 invalid, 500 unknown organization, else 200.
 
-    On 400 and 500 rows both reduced fields are null.
+    On 400 and 500 rows both reduced fields are null. Requests of the
+    organizations in ``hot`` join a broadcast of just those organizations.
     """
-    orgs = organization.select(F.col("id").alias("_org"), F.lit(True).alias("_known"))
-    joined = reduced.join(orgs, reduced["organization_id"] == orgs["_org"], "left")
+    orgs = organization.select(F.col("id").alias("_org_key"), F.lit(True).alias("_known"))
+    keyed = reduced.withColumn("_org_key", F.col("organization_id"))
+    joined = join_dimension(keyed, orgs, "_org_key", "left", hot=hot or []).drop("_org_key")
     status = (F.when(~F.col("valid"), F.lit(INVALID))
               .when(F.col("_known").isNull(), F.lit(UNKNOWN_ORG))
               .otherwise(F.lit(OK)))
@@ -62,19 +65,24 @@ def with_status(reduced: DataFrame, organization: DataFrame) -> DataFrame:
     return (joined.withColumn("status", status)
             .withColumn("organization_id", F.when(ok, F.col("organization_id")))
             .withColumn("value", F.when(ok, F.col("value")))
-            .drop("_org", "_known", "valid"))
+            .drop("_known", "valid"))
 
 
-def ingest_requests(submissions: DataFrame, organization: DataFrame) -> DataFrame:
+def ingest_requests(submissions: DataFrame, organization: DataFrame, hot: list | None = None) -> DataFrame:
     """Per distinct request: received time, status, reduced fields and, for
     rejected requests only, the body (kept for the rejects output)."""
     reduced = reduce_fields(submissions, keep_body=True)
-    statused = with_status(reduced, organization)
+    statused = with_status(reduced, organization, hot)
     return (statused
             .withColumn("body", F.when(F.col("status") != OK, F.col("body")))
             .dropDuplicates(["request_id"]))
 
 
+def hot_organizations(submissions: DataFrame) -> list:
+    """Organizations named by a large share of valid requests, from a sample."""
+    return sampled_hot_keys(submissions, lambda s: reduce_fields(s).filter("valid"), "organization_id")
+
+
 def topic_line(org, value):
     """``{"organizationId":O,"value":V}`` with plain decimal integers."""
     return F.to_json(F.struct(org.cast("bigint").alias("organizationId"),

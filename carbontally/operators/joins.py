@@ -32,11 +32,23 @@ def hot_keys(df: DataFrame, key: str, fraction: float = HOT_FRACTION) -> list:
     return [r[0] for r in rows]
 
 
+def sampled_hot_keys(raw: DataFrame, derive, key: str, fraction: float = HOT_FRACTION,
+                     sample: float = 0.01, seed: int = 17) -> list:
+    """Hot keys estimated from a sample of the raw rows.
+
+    ``derive`` turns raw rows into rows carrying ``key`` (for instance by
+    parsing them); it runs on the sample only. A key the sample misses still
+    joins correctly through the ordinary path; only its skew relief is lost.
+    """
+    return hot_keys(derive(raw.sample(fraction=sample, seed=seed)), key, fraction)
+
+
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                   fraction: float = HOT_FRACTION) -> DataFrame:
+                   fraction: float = HOT_FRACTION, hot: list | None = None) -> DataFrame:
     """``fact.join(dim, key, how)`` for a dimension unique on ``key``, with hot
-    keys split off onto a bounded broadcast."""
-    hot = hot_keys(fact, key, fraction)
+    keys (found here, or given as ``hot``) split off onto a bounded broadcast."""
+    if hot is None:
+        hot = hot_keys(fact, key, fraction)
     if not hot:
         return fact.join(dim, key, how)
     is_hot = F.col(key).isin(hot)

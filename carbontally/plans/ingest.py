@@ -70,7 +70,8 @@ def run_ingest(spark: SparkSession, tables_dir: str, target: IngestTarget | None
     submissions = read_for_parsing(spark, tables_dir, "submissions")
     emission = read_table(spark, tables_dir, "emission")
     offset = I.id_offset_for(emission, submissions)
-    requests = I.ingest_requests(submissions, read_table(spark, tables_dir, "organization"))
+    requests = I.ingest_requests(submissions, read_table(spark, tables_dir, "organization"),
+                                 I.hot_organizations(submissions))
     write_ingest_batch(spark, requests, target, 0, offset)
     return target
 

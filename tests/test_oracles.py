@@ -79,3 +79,10 @@ def test_hot_keys_join_equals_plain_join(spark):
         got = sorted(map(tuple, join_dimension(fact, dim, "k", how, 0.05).collect()), key=repr)
         want = sorted(map(tuple, fact.join(dim, "k", how).collect()), key=repr)
         assert got == want, how
+
+
+def test_sampled_hot_keys_find_the_big_keys(spark):
+    from carbontally.operators.joins import sampled_hot_keys
+    # Made-up rows for the test: key 1 holds half of them.
+    raw = spark.range(200_000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 1 ELSE id END AS k")
+    assert sampled_hot_keys(raw, lambda df: df, "k", 0.01) == [1]
