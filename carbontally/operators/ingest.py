@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carbontally.functions import json_fields as J
 from carbontally.functions.timefmt import millis, month_of
-from carbontally.operators.joins import join_dimension, sampled_hot_keys
+from carbontally.operators.joins import broadcastable, join_dimension, sampled_hot_keys
 
 OK, INVALID, UNKNOWN_ORG = 200, 400, 500
 
@@ -78,8 +78,11 @@ def ingest_requests(submissions: DataFrame, organization: DataFrame, hot: list |
             .dropDuplicates(["request_id"]))
 
 
-def hot_organizations(submissions: DataFrame) -> list:
-    """Organizations named by a large share of valid requests, from a sample."""
+def hot_organizations(submissions: DataFrame, organization: DataFrame) -> list:
+    """Organizations named by a large share of valid requests, from a sample;
+    none when the organization table is small enough to broadcast."""
+    if broadcastable(organization):
+        return []
     return sampled_hot_keys(submissions, lambda s: reduce_fields(s).filter("valid"), "organization_id")
 
 

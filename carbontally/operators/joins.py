@@ -1,22 +1,25 @@
 """Joining a large fact table to a dimension when some keys are hot.
 
-One organization may hold a third of all raw events. In a shuffle join all
+One organization may hold a third of all raw events; in a shuffle join all
 of its rows meet in one task. Here the hot keys (each holding at least
 ``fraction`` of the rows, so at most ``1 / fraction`` of them) are found
-with one aggregate over the key column; their fact rows join a broadcast of
-just their dimension rows, whose size is bounded by the number of hot keys,
-and every other row takes the ordinary join that Spark plans. Each fact row
-goes to exactly one branch, so the union is the plain join.
+with one aggregate over the key column, or over a sample of the raw rows
+when the key comes out of parsing. Their dimension rows (one per key, so at
+most that many) are collected and turned into literal lookup maps; in the
+shuffle join the hot rows carry a null key and a random salt, so they are
+spread over all partitions and match nothing, while every other row joins
+as usual. The fact side is read once, and no partition holds a hot key.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_FRACTION = 0.01
+SALTS = 1024
 
 
 def hot_keys(df: DataFrame, key: str, fraction: float = HOT_FRACTION) -> list:
@@ -43,15 +46,52 @@ def sampled_hot_keys(raw: DataFrame, derive, key: str, fraction: float = HOT_FRA
     return hot_keys(derive(raw.sample(fraction=sample, seed=seed)), key, fraction)
 
 
+def broadcastable(dim: DataFrame) -> bool:
+    """Whether Spark will broadcast ``dim`` on its own: its estimated size
+    is within ``spark.sql.autoBroadcastJoinThreshold``. A broadcast join has
+    no shuffle, so hot keys cannot skew it."""
+    conf = dim.sparkSession._jsparkSession.sessionState().conf()
+    threshold = int(str(conf.autoBroadcastJoinThreshold()))
+    size = int(str(dim._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return 0 <= size <= threshold
+
+
+def _lookup(entries: dict, key: Column) -> Column:
+    if not entries:
+        return F.lit(None)
+    pairs = [x for k, v in entries.items() for x in (F.lit(k), F.lit(v))]
+    return F.element_at(F.create_map(*pairs), key)
+
+
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
                    fraction: float = HOT_FRACTION, hot: list | None = None) -> DataFrame:
-    """``fact.join(dim, key, how)`` for a dimension unique on ``key``, with hot
-    keys (found here, or given as ``hot``) split off onto a bounded broadcast."""
+    """``fact.join(dim, key, how)`` (``how`` inner or left) for a dimension
+    unique on ``key``, with hot keys (found here, or given as ``hot``)
+    answered from literal lookups instead of the shuffle. A dimension that
+    Spark broadcasts anyway gets the plain join."""
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how!r}")
     if hot is None:
-        hot = hot_keys(fact, key, fraction)
+        hot = [] if broadcastable(dim) else hot_keys(fact, key, fraction)
     if not hot:
         return fact.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_rows = fact.filter(is_hot).join(F.broadcast(dim.filter(is_hot)), key, how)
-    cold_rows = fact.filter(~is_hot | F.col(key).isNull()).join(dim.filter(~is_hot), key, how)
-    return hot_rows.unionByName(cold_rows)
+    attrs = [c for c in dim.columns if c != key]
+    hot_rows = {r[key]: r for r in dim.filter(F.col(key).isin(hot)).collect()}
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    salted = (fact.withColumn("_hot", is_hot)
+              .withColumn("_jk", F.when(F.col("_hot"), F.lit(None)).otherwise(F.col(key)))
+              .withColumn("_js", F.when(F.col("_hot"), F.pmod(F.xxhash64(*fact.columns), F.lit(SALTS)))
+                          .otherwise(F.lit(0)).cast("bigint")))
+    right = dim.select(F.col(key).alias("_jk"), F.lit(0).cast("bigint").alias("_js"),
+                       F.lit(True).alias("_hit"), *[F.col(c).alias(f"_d_{c}") for c in attrs])
+    joined = salted.join(right, ["_jk", "_js"], "left")
+    filled = [F.when(F.col("_hot"), _lookup({k: r[c] for k, r in hot_rows.items()}, F.col(key)))
+              .otherwise(F.col(f"_d_{c}")).alias(c) for c in attrs]
+    present = F.when(F.col("_hot"), F.col(key).isin(list(hot_rows)) if hot_rows else F.lit(False)) \
+        .otherwise(F.coalesce(F.col("_hit"), F.lit(False)))
+    # Same column order as ``fact.join(dim, key)``: key, fact columns, dimension columns.
+    out = joined.select(F.col(key), *[F.col(c) for c in fact.columns if c != key], *filled,
+                        present.alias("_present"))
+    if how == "inner":
+        out = out.filter(F.col("_present"))
+    return out.drop("_present")

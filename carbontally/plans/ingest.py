@@ -70,8 +70,9 @@ def run_ingest(spark: SparkSession, tables_dir: str, target: IngestTarget | None
     submissions = read_for_parsing(spark, tables_dir, "submissions")
     emission = read_table(spark, tables_dir, "emission")
     offset = I.id_offset_for(emission, submissions)
-    requests = I.ingest_requests(submissions, read_table(spark, tables_dir, "organization"),
-                                 I.hot_organizations(submissions))
+    organization = read_table(spark, tables_dir, "organization")
+    hot = I.hot_organizations(read_table(spark, tables_dir, "submissions"), organization)
+    requests = I.ingest_requests(submissions, organization, hot)
     write_ingest_batch(spark, requests, target, 0, offset)
     return target
 

@@ -80,3 +80,22 @@ def test_topic_print_equals_topic(spark, data_root):
     src = read_table(spark, tables, "topic_messages").select("topic_partition", "msg_offset", "value")
     assert got.count() == src.count()
     assert got.exceptAll(src).count() == 0 and src.exceptAll(got).count() == 0
+
+
+def test_ingest_and_key_check_without_broadcast(spark, tables):
+    """With broadcasts disabled the hot organizations take the salted path."""
+    from carbontally.operators import decode as D
+    from carbontally.plans import topic as topic_jobs
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        got = {r.request_id: (r.status, r.organization_id, r.value)
+               for r in ingest_jobs.submission_ingest(spark, tables).collect()}
+        flagged = topic_jobs.foreign_key_check(spark, tables).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == {k: v[:3] for k, v in _expected_requests(spark, tables).items()}
+    orgs = {r.id for r in read_table(spark, tables, "organization").select("id").collect()}
+    want = {(r.topic_partition, r.msg_offset): r.organization_id in orgs
+            for r in D.decode_messages(read_table(spark, tables, "topic_messages")).filter("accepted").collect()}
+    assert {(r.topic_partition, r.msg_offset): r.known for r in flagged} == want

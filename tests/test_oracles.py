@@ -74,13 +74,31 @@ def test_hot_keys_join_equals_plain_join(spark):
     fact = spark.createDataFrame([(i, 1 if i % 5 < 3 else (None if i % 50 == 3 else i % 11)) for i in range(2000)],
                                  "id bigint, k bigint")
     dim = spark.createDataFrame([(k, f"name {k}") for k in range(9)], "k bigint, name string")
-    assert hot_keys(fact, "k", 0.05)[0] == 1
-    for how in ("inner", "left", "left_anti", "left_semi"):
-        got = sorted(map(tuple, join_dimension(fact, dim, "k", how, 0.05).collect()), key=repr)
+    hot = hot_keys(fact, "k", 0.05)
+    assert hot[0] == 1
+    for how in ("inner", "left"):
+        got = sorted(map(tuple, join_dimension(fact, dim, "k", how, hot=hot).collect()), key=repr)
         want = sorted(map(tuple, fact.join(dim, "k", how).collect()), key=repr)
         assert got == want, how
 
 
+def test_split_engages_only_for_large_dimensions(spark, tables):
+    from carbontally.operators.joins import broadcastable
+    from carbontally.sources.tables import read_table
+    assert broadcastable(read_table(spark, tables, "organization"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert not broadcastable(read_table(spark, tables, "organization"))
+        got = [tuple(r) for r in report_jobs.organization_emissions(spark, tables).collect()]
+        plan = report_jobs.organization_emissions(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    _, want = duckdb_rows(tables, organizations.ORGANIZATION_EMISSIONS_SQL)
+    assert compare(got, want) == []
+    assert "element_at" in plan
+
+
 def test_sampled_hot_keys_find_the_big_keys(spark):
     from carbontally.operators.joins import sampled_hot_keys
     # Made-up rows for the test: key 1 holds half of them.
