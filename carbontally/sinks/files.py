@@ -46,14 +46,25 @@ def committed_attempts(spark: SparkSession, base: str) -> dict[int, str]:
         name = st.getPath().getName()
         if not (st.isDirectory() and name.startswith("batch_id=")):
             continue
-        done = sorted(a.getPath().toString() for a in fs.listStatus(st.getPath())
-                      if a.isDirectory() and a.getPath().getName().startswith("attempt=")
-                      and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
+        done = _published(spark, st.getPath())
         if done:
-            out[int(name.split("=", 1)[1])] = done[0]
+            out[int(name.split("=", 1)[1])] = done
     return out
 
 
+def _published(spark: SparkSession, folder) -> str | None:
+    """The first published attempt inside one ``batch_id=N`` folder, if any."""
+    jvm, p, fs = _fs(spark, folder) if isinstance(folder, str) else (spark.sparkContext._jvm, folder, None)
+    if fs is None:
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    done = sorted(a.getPath().toString() for a in fs.listStatus(p)
+                  if a.isDirectory() and a.getPath().getName().startswith("attempt=")
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
+    return done[0] if done else None
+
+
 def write_batch(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet",
                 max_records_per_file: int | None = None) -> str:
     """Write batch ``batch_id`` of ``base`` unless a committed attempt exists.
@@ -61,7 +72,7 @@ def write_batch(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet",
     Returns the path of the batch's committed attempt.
     """
     spark = df.sparkSession
-    done = committed_attempts(spark, base).get(int(batch_id))
+    done = _published(spark, batch_path(base, batch_id))
     if done is not None:
         return done
     attempt = f"attempt={uuid.uuid4().hex[:12]}"

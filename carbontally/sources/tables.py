@@ -26,6 +26,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 SPREAD_MIN_BYTES = 1 << 20
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate for ``df`` (no data is read)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a batch read over the cluster before CPU-heavy per-row work.
 
@@ -38,7 +43,7 @@ def spread(df: DataFrame) -> DataFrame:
     way on every retry without the sort a round-robin split needs for that.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = estimated_bytes(df)
     if size < SPREAD_MIN_BYTES or df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *df.columns)
