@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbontally.llm.components import connected_components
-from carbontally.llm.tables import read, stored
+from carbontally.llm.tables import read, small, stored
 from carbontally.llm.words import LOWER_CODES, NOT_SPACE, deal, gathered, mix, pieces, running, span_hash
 
 SHINGLE = 5
@@ -180,6 +180,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     lists = docs.mapInArrow(index_lists(buckets), "bucket int, list binary, set binary")
     groups = connected_components(lists.groupBy("bucket").applyInArrow(meetings, "a long, b long"))
     members = groups.withColumnRenamed("node", "set_id").join(sets, "set_id").where("first is not null")
+    members = small(stored(members, "members"), 40)
     texts = docs.join(members, docs["doc_id"] == members["first"]).select(
         F.pmod(F.xxhash64("component"), F.lit(buckets)).alias("bucket"), "component", "first", "set_id", "text")
     joined = texts.groupBy("bucket").applyInArrow(join_groups, "set_id long, least long")
@@ -190,13 +191,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` less near duplicates: of each group, the row with the
-    smallest ``doc_id`` stays. Repeats of that row go as well; rows that link
-    with nothing all stay."""
-    found = near_duplicates(docs)
-    repeats = found.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.max("n_shingles").alias("n_shingles"))
-    gone = repeats.where("component_id <> doc_id").select("doc_id")
-    kept = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
-    return kept.dropDuplicates(["doc_id"]) if found.where("doc_id is null").limit(1).count() == 0 else kept
+    smallest ``doc_id`` stays. Of rows equal in id and text one stays. Rows
+    without an id stay, as do texts without words."""
+    found = near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct()
+    gone = small(stored(found, "copies"), 20)
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

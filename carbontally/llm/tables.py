@@ -27,12 +27,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def parts_for(df: DataFrame, rows_each: int) -> int:
-    """Partitions that hold about ``rows_each`` rows of a stored table."""
-    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(least, -(-df.count() // rows_each))
-
-
 def with_columns_from(docs: DataFrame, column: str, compute: Callable[[pa.Array], list[pa.Array]], added: str) -> DataFrame:
     """``docs`` with the columns ``added`` that ``compute`` makes, batch by batch,
     from ``column``. Columns of the same names are replaced."""
@@ -50,3 +44,13 @@ def with_columns_from(docs: DataFrame, column: str, compute: Callable[[pa.Array]
     out = inner.mapInArrow(run, schema)
     return out.select(*(F.col(f"c{i}").alias(x) for i, x in enumerate(names) if x.lower() not in clash),
                       *(F.col(f"n{i}").alias(x) for i, x in enumerate(new.names)))
+
+
+#: A table is broadcast only if its rows take no more than this.
+BROADCAST_BYTES = 32 << 20
+
+
+def small(table: DataFrame, row_bytes: int) -> DataFrame:
+    """``table``, marked for a broadcast join if its counted rows, at
+    ``row_bytes`` each, fit `BROADCAST_BYTES`. A larger table is joined by a shuffle."""
+    return F.broadcast(table) if table.count() * row_bytes <= BROADCAST_BYTES else table
