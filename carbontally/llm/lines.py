@@ -2,8 +2,10 @@
 
 Lines are compared as sets of words by an exact set-similarity join. The words
 of a line are ordered from rare to common. Two lines with a Jaccard similarity
-of 0.9 or more share at least two of the first few words in that order, at
-places and in lines of lengths that still allow the similarity. Only such pairs
+of 0.9 or more differ in at most a ninth of their words, and each of those
+parts at most two pairs of neighbours in that order. So two similar lines share
+a pair of neighbours among the first few, which is rare in other lines. Lines
+that meet in such a pair, at places and in lengths that allow the similarity,
 are compared in full. Everything runs as DataFrame operations.
 """
 
@@ -22,11 +24,18 @@ LEAST_WORDS = 5
 GROUPS = 1 << 16
 #: Different sets with fewer words can't be similar enough.
 LEAST_SIMILAR = 9
-SPACE = r"[\x20\x09-\x0D]+"
 
 
-def word_array(line: Column) -> Column:
-    return F.filter(F.split(line, SPACE), lambda w: w != "")
+def word_array(text: Column) -> Column:
+    """The parts of a text between spaces, tabs and line ends; empty parts included."""
+    for space in ("\t", "\r", "\n"):
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.split(text, " ")
+
+
+def neighbours(size: Column) -> Column:
+    """How many pairs of neighbours a line of so many different words lists."""
+    return F.when(size >= LEAST_SIMILAR, 2 * F.floor(size / TENTHS) + 1).otherwise(0).cast("int")
 
 
 def row_key() -> Column:
@@ -36,7 +45,7 @@ def row_key() -> Column:
 def word_rarity(docs: DataFrame) -> DataFrame:
     """One row with an array over the word groups: how common each is, on a log scale."""
     spark = docs.sparkSession
-    counts = (docs.select(F.explode(F.split("text", SPACE)).alias("word"))
+    counts = (docs.select(F.explode(word_array(F.col("text"))).alias("word"))
               .groupBy(F.pmod(F.xxhash64("word"), F.lit(GROUPS)).alias("id")).count())
     scaled = F.least(F.floor(F.log2(F.coalesce("count", F.lit(1))) * 1000), F.lit(65_535)).cast("long")
     groups = spark.range(GROUPS).join(counts, "id", "left").select(F.struct("id", scaled.alias("r")).alias("g"))
@@ -45,40 +54,39 @@ def word_rarity(docs: DataFrame) -> DataFrame:
 
 def similar_pairs(sets: DataFrame) -> DataFrame:
     """Pairs (``x``, ``y``) of sets that may be similar, by prefix, length and position."""
-    size = F.col("size")
-    listed = sets.select("set_id", size.alias("size"), F.posexplode("words").alias("at", "word"))
-    x = listed.toDF("x", "x_size", "x_at", "word")
-    y = listed.toDF("y", "y_size", "y_at", "word")
+    listed = sets.select("set_id", "size", F.posexplode("pairs").alias("at", "pair"))
+    x = listed.toDF("x", "x_size", "x_at", "pair")
+    y = listed.toDF("y", "y_size", "y_at", "pair")
     needed = (F.col("x_size") + F.col("y_size")) * TENTHS / (10 + TENTHS)
-    left = F.least(F.col("x_size") - F.col("x_at"), F.col("y_size") - F.col("y_at"))
+    most = F.least(F.col("x_size") - F.col("x_at"), F.col("y_size") - F.col("y_at")) + F.least("x_at", "y_at")
     lengths = (F.col("x_size") * 10 >= F.col("y_size") * TENTHS) & (F.col("y_size") * 10 >= F.col("x_size") * TENTHS)
-    return (x.join(y, "word").where((F.col("x") < F.col("y")) & lengths & (left + F.least("x_at", "y_at") >= needed))
-            .groupBy("x", "y").count().where("count >= 2").select("x", "y"))
+    return x.join(y, "pair").where((F.col("x") < F.col("y")) & lengths & (most >= needed)).select("x", "y").distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``row`` (a key of ``doc_id`` and ``text``) and ``gone``, the numbers, from 0,
     of its lines that repeat an earlier one."""
     docs = docs.select("doc_id", "text")
-    split = docs.select("doc_id", row_key().alias("row"), F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    words = F.transform(word_array(F.col("words")), lambda w: F.xxhash64(w))
-    split = split.withColumn("words", words).where(F.size("words") >= LEAST_WORDS).withColumn("words", F.array_distinct("words"))
     rarity = stored(word_rarity(docs), "rarity").scalar()
-    ordered = F.sort_array(F.transform("words", lambda w: F.shiftleft(
+    split = docs.select("doc_id", row_key().alias("row"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    hashes = F.array_remove(F.transform(word_array(F.col("text")), lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
+    rare_first = F.sort_array(F.transform(F.array_distinct("hashes"), lambda w: F.shiftleft(
         F.get(F.col("rarity"), F.pmod(w, F.lit(GROUPS)).cast("int")), 47) + F.shiftrightunsigned(w, 17)))
-    size = F.size("words")
-    reach = F.when(size >= LEAST_SIMILAR, size - F.ceil(size * TENTHS / 10) + 2).otherwise(0).cast("int")
-    lines = stored(split.withColumn("rarity", rarity).select(
-        F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "line").alias("place"),
-        F.xxhash64(F.sort_array("words")).alias("set_id"), size.alias("size"), F.slice(ordered, 1, reach).alias("words")), "lines")
+    listed = neighbours(F.size("words"))
+    lines = stored(split.withColumn("hashes", hashes).withColumn("rarity", rarity).select(
+        "doc_id", "row", "line", F.size("hashes").alias("n"), rare_first.alias("words")).select(
+        F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "line").alias("place"), "n",
+        F.xxhash64("words").alias("set_id"), F.size("words").alias("size"),
+        F.zip_with(F.slice("words", 1, listed), F.slice("words", 2, listed), lambda a, b: F.xxhash64(a, b)).alias("pairs")),
+        "lines").where(F.col("n") >= LEAST_WORDS)
     firsts = lines.groupBy("set_id").agg(F.min("place").alias("first"))
-    heads = lines.join(firsts, "set_id").where("place = first").dropDuplicates(["set_id"])
-    pairs = stored(similar_pairs(heads), "pairs")
+    pairs = stored(similar_pairs(lines.where(F.size("pairs") > 0).groupBy("set_id").agg(
+        F.first("size").alias("size"), F.first("pairs").alias("pairs"))), "pairs")
     # The full word sets of the lines in pairs, read again from their texts.
     wanted = pairs.select(F.explode(F.array("x", "y")).alias("set_id")).distinct()
     places = stored(firsts.join(wanted, "set_id").select("set_id", F.col("first.row").alias("row"), F.col("first.line").alias("line"), "first"), "places")
     texts = docs.withColumn("row", row_key()).join(small(places, 100), "row").select(
-        "set_id", "first", F.array_distinct(word_array(F.get(F.split("text", "\n"), F.col("line")))).alias("words")).dropDuplicates(["set_id"])
+        "set_id", "first", F.array_remove(F.array_distinct(word_array(F.get(F.split("text", "\n"), F.col("line")))), "").alias("words")).dropDuplicates(["set_id"])
     texts = stored(texts, "texts")
     both = (pairs.join(texts.toDF("x", "x_first", "x_words"), "x").join(texts.toDF("y", "y_first", "y_words"), "y"))
     common = F.size(F.array_intersect("x_words", "y_words"))
@@ -95,7 +103,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without lines that repeat an earlier line of any document.
 
-    Lines end at a line feed and are compared as sets of words, with a Jaccard
+    Lines end at a line feed, words at white space. Lines are compared as sets of words, with a Jaccard
     similarity of 0.9 or more. Earlier means a smaller ``doc_id`` (null last),
     then a smaller line number; what counts is the given text, not what is left
     of it. Lines under five words stay. Documents that lose all their lines go;
