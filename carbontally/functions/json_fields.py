@@ -29,26 +29,33 @@ _NUMERIC_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
 def parse_body(body) -> Column:
-    """Strict JSON body as VARIANT; null for anything that is not an object.
+    """Strict JSON body as VARIANT; null for anything that is not one object.
 
-    Valid JSON whose first non-blank character is ``{`` is an object, so the
-    test needs no look at the parsed value, and other bodies are not parsed.
+    The parser ignores text after the first value. The body is therefore parsed
+    as the first item of an array that ends in the body's own checksum: only if
+    the checksum is read back as the second item was the body one whole value.
     """
-    return F.when(F.regexp_like(body, F.lit(r"^[ \t\r\n]*\{")), F.try_parse_json(body))
+    whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), F.md5(body), F.lit('"]')))
+    is_object = F.regexp_like(body, F.lit(r"^[ \t\r\n]*\{")) & (F.try_variant_get(whole, "$[1]", "string") == F.md5(body))
+    return F.when(is_object, F.try_variant_get(whole, "$[0]", "variant"))
 
 
-def int_like_field(variant, name: str) -> Column:
+def int_like_field(variant, name: str, body=None) -> Column:
     """Reduce a field of a parsed body to a 64-bit integer, or null.
 
     Numbers (integer, decimal or double, exponent forms included) truncate
     toward zero; strings give their leading base-10 integer after white
     space. Booleans, objects, arrays, null, absent fields and results beyond
-    64 bits give null.
+    64 bits give null. With ``body``, the digits of exponent forms are read from
+    its text, as the parsed value is a double.
     """
     field = F.try_variant_get(variant, f"$.{name}", "variant")
     kind = F.schema_of_variant(field)
     is_number = kind.isin(*_NUMERIC_VARIANTS) | F.startswith(kind, F.lit("DECIMAL"))
     as_number = F.try_variant_get(field, "$", "bigint")
+    if body is not None:
+        exact = F.from_json(body, f"{name} decimal(38,18)")[name].try_cast("bigint")
+        as_number = F.when(kind.isin("FLOAT", "DOUBLE"), exact).otherwise(as_number)
     text = F.try_variant_get(field, "$", "string")
     digits = F.regexp_extract(text, LEADING_INTEGER, 1)
     as_text = F.when(digits != "", digits.try_cast("bigint"))
@@ -70,11 +77,17 @@ def parse_message(value) -> Column:
     """Relaxed JSON message as a struct of field texts, null if not an object.
 
     Surrounding white space is ignored; anything else around the object
-    (a second value, trailing text, an enclosing array) rejects it.
+    (a second value, trailing text, an enclosing array) rejects it. As the
+    parser ignores what follows the first value, the message is read as the
+    first of two objects in an array; the second holds the message's checksum,
+    which must come back.
     """
     trimmed = F.trim(value, F.lit(" \t\r\n"))
     looks_like_object = F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}"))
-    return F.when(looks_like_object, F.from_json(trimmed, MESSAGE_FIELDS, RELAXED_JSON))
+    both = F.from_json(F.concat(F.lit("["), trimmed, F.lit(',{"checksum":"'), F.md5(trimmed), F.lit('"}]')),
+                       f"array<struct<{MESSAGE_FIELDS}, checksum string>>", RELAXED_JSON)
+    complete = (F.size(both) == 2) & (F.get(both, F.lit(1))["checksum"] == F.md5(trimmed))
+    return F.when(looks_like_object & complete, F.get(both, F.lit(0)))
 
 
 def decimal_text_to_double(text) -> Column:
@@ -92,7 +105,8 @@ def _once(key: str, build):
     a stream decodes every micro-batch with the same expressions.
     """
     from pyspark import SparkContext
-    k = (key, id(SparkContext._active_spark_context))
+    context = SparkContext._active_spark_context
+    k = (key, context.applicationId if context else None)
     if k not in _BUILT:
         _BUILT[k] = build()
     return _BUILT[k]
@@ -149,7 +163,7 @@ def _decoded_fields() -> dict[str, Column]:
     }
 
 
-PAYLOAD_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
+PAYLOAD_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
 
 
 def payload_time(text) -> Column:

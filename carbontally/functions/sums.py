@@ -2,9 +2,9 @@
 
 A plain ``sum(double)`` depends on the order in which partial sums meet, so
 two runs over differently split input can disagree in the last bits. Values
-are accumulated as DECIMAL(38,10) instead; anything too large for that type
-(beyond about 1e27 in magnitude) is summed as a double on the side and added
-at the end, so no accepted value is ever dropped.
+are accumulated as DECIMAL(38,10) instead. What that type can't hold is summed
+as doubles on the side and added at the end: values of 1e17 and more, so that no
+sum overflows, and what a value has beyond ten decimals.
 """
 
 from pyspark.sql import Column
@@ -14,15 +14,18 @@ from carbontally.schemas import SUM_TYPE
 
 DEC = "_sum_dec"
 DBL = "_sum_dbl"
+# Values from here on are summed as doubles: 1e11 smaller ones fit the decimal.
+LARGE = 1e17
 
 
 def sum_parts(value, prefix: str = "") -> list[Column]:
     """Aggregate expressions holding the exact sum of ``value`` in two parts."""
     v = F.col(value) if isinstance(value, str) else value
-    dec = v.try_cast(SUM_TYPE)
+    dec = F.when(F.abs(v) < LARGE, v.try_cast(SUM_TYPE))
+    rest = v - F.coalesce(dec.cast("double"), F.lit(0.0))
     return [
         F.sum(dec).alias(prefix + DEC),
-        F.sum(F.when(dec.isNull() & v.isNotNull(), v)).alias(prefix + DBL),
+        F.sum(F.when(rest != 0, rest)).alias(prefix + DBL),
     ]
 
 
@@ -43,8 +46,3 @@ def parts_to_double(prefix: str = "") -> Column:
         F.coalesce(dec.cast("double"), F.lit(0.0)) + F.coalesce(dbl, F.lit(0.0)),
     )
 
-
-def exact_sum(value) -> Column:
-    """Single-expression exact sum for values known to fit DECIMAL(38,10)."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.sum(v.try_cast(SUM_TYPE)).cast("double")

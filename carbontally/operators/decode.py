@@ -59,7 +59,7 @@ def partition_admission(decoded: DataFrame, allow_list=DEFAULT_ALLOW_LIST) -> Da
     totals partition. The allow-list is a literal set, so this is a narrow
     filter with no join."""
     accepted = decoded.filter(F.col("accepted"))
-    admitted = F.col("organization_id").isin(*allow_list) if allow_list else F.lit(True)
+    admitted = F.lit(True) if allow_list is None else F.col("organization_id").isin(*allow_list)
     return accepted.withColumn("admitted", F.coalesce(admitted, F.lit(False)))
 
 
@@ -120,7 +120,7 @@ def batch_topic_totals(messages: DataFrame, allow_list=None) -> DataFrame:
     month taken from ``published_at``. This is the per-micro-batch delta of
     the running-totals stream."""
     decoded = decode_messages(messages, keep=("published_at",)).filter(F.col("accepted"))
-    if allow_list:
+    if allow_list is not None:
         decoded = decoded.filter(F.col("organization_id").isin(*allow_list))
     return (decoded.select(F.col("organization_id").cast("bigint").alias("organization_id"),
                            month_of(F.col("published_at")).alias("month"), F.col("value").alias("_v"))

@@ -34,10 +34,11 @@ def reduce_fields(submissions: DataFrame, keep_body: bool = False) -> DataFrame:
     """
     v = J.parse_body(F.col("body"))
     cols = ["request_id", "received_at"] + (["body"] if keep_body else [])
-    reduced = submissions.select(*cols, v.alias("_v")).select(
+    body = F.col("_body")
+    reduced = submissions.select(*cols, v.alias("_v"), F.col("body").alias("_body")).select(
         *cols,
-        J.int_like_field(F.col("_v"), "organizationId").alias("organization_id"),
-        J.int_like_field(F.col("_v"), "value").alias("value"))
+        J.int_like_field(F.col("_v"), "organizationId", body).alias("organization_id"),
+        J.int_like_field(F.col("_v"), "value", body).alias("value"))
     valid = F.coalesce((F.col("organization_id") != 0) & (F.col("value") != 0), F.lit(False))
     return reduced.withColumn("valid", valid)
 

@@ -42,7 +42,9 @@ def synthetic_events(load_runs: DataFrame, chunk: int = CHUNK) -> DataFrame:
     starts = runs.select(
         "run_id", "n", "ids",
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1, F.lit(chunk).cast("bigint"))).alias("start"))
-    spread = starts.repartition("run_id", "start")
+    # With a stated count, adaptive execution doesn't merge the few small rows into one task.
+    tasks = int(load_runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = starts.repartition(max(tasks, load_runs.sparkSession.sparkContext.defaultParallelism), "run_id", "start")
     seqs = spread.select(
         "run_id", "ids",
         F.explode(F.sequence(F.col("start"), F.least(F.col("start") + chunk, F.col("n")) - 1)).alias("seq"))
@@ -63,7 +65,7 @@ def load_messages(events: DataFrame, sent_at) -> DataFrame:
     """Events as published load-test lines, stamped with the send time."""
     line = F.to_json(F.struct(F.col("organization_id").alias("organizationId"),
                               F.col("value").alias("value"),
-                              iso_utc_millis(sent_at).alias("timestamp")))
+                              iso_utc_millis(sent_at).alias("timestamp")), {"ignoreNullFields": "false"})
     return events.select("run_id", "seq", "organization_id", "value",
                          line.alias("message"), sent_at.alias("sent_at"))
 

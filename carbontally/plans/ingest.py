@@ -64,16 +64,37 @@ def write_ingest_batch(spark: SparkSession, requests: DataFrame, target: IngestT
     files.write_batch(I.reject_rows(judged), target.rejects, batch_id)
 
 
+def saved_offset(spark: SparkSession, target: IngestTarget, compute) -> int:
+    """The raw-id offset fixed at the target's first run and reused after."""
+    path = f"{target.path}/id_offset"
+    if not files.list_batches(spark, path):
+        files.write_batch(spark.createDataFrame([(int(compute()),)], "id_offset bigint").coalesce(1), path, 0)
+    schema = T.StructType([T.StructField("id_offset", T.LongType())])
+    return int(files.read_batches(spark, path, schema).first()["id_offset"])
+
+
 def run_ingest(spark: SparkSession, tables_dir: str, target: IngestTarget | None = None) -> IngestTarget:
-    """Batch ingest of every submission (as one batch, id 0)."""
+    """Batch ingest of every submission that ``target`` doesn't hold yet.
+
+    The first run writes batch 0, each later one the next batch with the
+    requests that have come since. A run that stopped half way left its batch in
+    some outputs only; the next run completes that batch first.
+    """
     target = target or IngestTarget(run_dir(spark, "submission_ingest"))
     submissions = read_for_parsing(spark, tables_dir, "submissions")
     emission = read_table(spark, tables_dir, "emission")
-    offset = I.id_offset_for(emission, submissions)
+    offset = saved_offset(spark, target, lambda: I.id_offset_for(emission, submissions))
     organization = read_table(spark, tables_dir, "organization")
     hot = I.hot_organizations(read_table(spark, tables_dir, "submissions"), organization)
+    held = files.list_batches(spark, target.requests)
+    if held:
+        before = judged(spark, target)
+        write_ingest_batch(spark, before, target, held[-1], offset)
+        submissions = submissions.join(before.select("request_id").distinct(), "request_id", "left_anti").select(submissions.columns)
+        if not submissions.limit(1).count():
+            return target
     requests = I.ingest_requests(submissions, organization, hot)
-    write_ingest_batch(spark, requests, target, 0, offset)
+    write_ingest_batch(spark, requests, target, held[-1] + 1 if held else 0, offset)
     return target
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carbontally.operators import ingest as I
 from carbontally.plans.ingest import IngestTarget, write_ingest_batch
-from carbontally.sinks import files
 from carbontally.sources.tables import spread
 from carbontally.streaming import runner
 
@@ -23,16 +22,6 @@ from carbontally.streaming import runner
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def saved_offset(spark: SparkSession, target: IngestTarget, compute) -> int:
-    """The raw-id offset fixed at the target's first run and reused after."""
-    from pyspark.sql import types as T
-    path = f"{target.path}/id_offset"
-    if not files.list_batches(spark, path):
-        files.write_batch(spark.createDataFrame([(int(compute()),)], "id_offset bigint").coalesce(1), path, 0)
-    schema = T.StructType([T.StructField("id_offset", T.LongType())])
-    return int(files.read_batches(spark, path, schema).first()["id_offset"])
-
-
 def run_ingest_stream(spark: SparkSession, submissions: DataFrame, organization: DataFrame,
                       target: IngestTarget, checkpoint: str, id_offset: int,
                       processing_time: str | None = None, after_write=None) -> None:

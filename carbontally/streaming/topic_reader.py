@@ -25,7 +25,13 @@ def tap(topic: DataFrame, name: str = "topic_tap") -> DataFrame:
     return topic.observe(name, F.count(F.lit(1)).alias("messages"))
 
 
-def reader_batch_writer(target: str, print_rows: int = 0):
+def print_each(rows) -> None:
+    """Print every message of a task on its own standard output."""
+    for row in rows:
+        print(row.value, flush=True)
+
+
+def reader_batch_writer(target: str, print_lines: bool = False):
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*COLUMNS).persist()
         try:
@@ -39,16 +45,16 @@ def reader_batch_writer(target: str, print_rows: int = 0):
             files.write_batch(rows.sparkSession.createDataFrame([(count,)], "messages bigint"),
                               f"{target}/counts", batch_id)
             log.info("batch %d: %d messages", batch_id, count)
-            if print_rows:
-                rows.show(print_rows, truncate=False)
+            if print_lines:
+                rows.select(line.alias("value")).foreachPartition(print_each)
         finally:
             rows.unpersist()
     return process
 
 
 def run_reader(spark: SparkSession, topic: DataFrame, target: str, checkpoint: str,
-               print_rows: int = 0) -> None:
-    runner.run(tap(topic).writeStream.foreachBatch(reader_batch_writer(target, print_rows)), checkpoint)
+               print_lines: bool = False) -> None:
+    runner.run(tap(topic).writeStream.foreachBatch(reader_batch_writer(target, print_lines)), checkpoint)
 
 
 def read_messages(spark: SparkSession, target: str) -> DataFrame:
