@@ -35,13 +35,14 @@ def word_hashes(piece: Piece):
 @dataclass
 class Queries:
     """Every suffix of the benchmark items, cut to the window: sorted distinct
-    keys, their lengths, and for each key the items that hold it."""
+    keys, their lengths, and for each key its places in the benchmark and the items that hold it."""
 
     vocabulary: np.ndarray
     low: np.ndarray
     high: np.ndarray
     length: np.ndarray
-    place: np.ndarray
+    places: np.ndarray
+    place_bounds: np.ndarray
     bounds: np.ndarray
     items: np.ndarray
 
@@ -69,7 +70,9 @@ def index_items(items: list[tuple[str | None, str | None]]) -> Queries:
     distinct, first, which = np.unique(low, return_index=True, return_inverse=True)
     pairs = np.unique(np.stack((which, item[at])), axis=1)
     names = np.array([name for name, _ in items], object)
-    return Queries(vocabulary, distinct, high[first], length[first], at[first] + item[at[first]],
+    by_key = np.argsort(which, kind="stable")
+    return Queries(vocabulary, distinct, high[first], length[first], (at + item[at])[by_key],
+                   np.searchsorted(which[by_key], np.arange(len(distinct) + 1)),
                    np.searchsorted(pairs[0], np.arange(len(distinct) + 1)), names[pairs[1]])
 
 
@@ -105,26 +108,28 @@ def matches(texts: pa.Array, before: list[dict] | None, queries: Queries) -> lis
         np.add.at(steps, at, 1)
         np.add.at(steps, at + queries.length[query], -1)
         hit = np.cumsum(steps[:-1]) > 0
-        # Matches on one diagonal of text and item are parts of one longer match.
-        order = np.lexsort((at, at - queries.place[query]))
-        at, query = at[order], query[order]
-        diagonal = at - queries.place[query]
-        fresh = np.ones(len(at), bool)
-        fresh[1:] = (np.diff(diagonal) != 0) | (np.diff(at) > 1)
-        head = np.flatnonzero(fresh)
-        tail = np.append(head[1:], len(at)) - 1
-        length = at[tail] + queries.length[query[tail]] - at[head] if len(head) else head
         row = np.searchsorted(words.bounds, at, "right") - 1
         by_row = np.argsort(row, kind="stable")
         cuts = np.searchsorted(row[by_row], np.arange(len(words.bounds)))
+        # Matches on one diagonal of text and benchmark are parts of one longer match.
+        n = np.diff(queries.place_bounds)[query]
+        nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        start, which = np.repeat(at, n), np.repeat(query, n)
+        diagonal = start - queries.places[queries.place_bounds[which] + nth]
+        order = np.lexsort((start, diagonal))
+        start, which, diagonal = start[order], which[order], diagonal[order]
+        head = np.flatnonzero(np.append(True, (np.diff(diagonal) != 0) | (np.diff(start) > 1))) if len(start) else start
+        tail = np.append(head[1:], len(start)) - 1 if len(start) else start
+        length = start[tail] + queries.length[which[tail]] - start[head]
         longest = {}
-        for j in np.lexsort((-at[head], length)).tolist():
-            longest[row[head[j]]] = (int(length[j]), int(at[head[j]]), int(head[j]))
+        for j in np.lexsort((-start[head], length)).tolist():
+            i = int(np.searchsorted(words.bounds, start[head[j]], "right")) - 1
+            longest[i] = (int(length[j]), int(start[head[j]]), int(which[head[j]]))
         for i, (a, b) in enumerate(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist())):
             seen = np.unique(query[by_row[cuts[i]:cuts[i + 1]]])
             items = {x for q in seen.tolist() for x in queries.items[queries.bounds[q]:queries.bounds[q + 1]] if x is not None}
-            size, place, j = longest.get(i, (0, None, None))
-            name = None if j is None else queries.items[queries.bounds[query[j]]]
+            size, place, q = longest.get(i, (0, None, None))
+            name = None if q is None else queries.items[queries.bounds[q]]
             bits = np.packbits(hit[a:b])
             old = before[len(rows)] if before else None
             if old:

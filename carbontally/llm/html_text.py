@@ -49,6 +49,11 @@ LABELLED_PAGES = (
     deck.</p><p>+Then, rain.</p><p>+It fell for two days and two nights, until every rope and every coat was wet.</p>
     <p>+We sang.</p><p>+On the third day a bird sat on the mast, and we knew that there was land ahead.</p>
     <p>-Next</p><p>-Back to top</p>""",
+    """<p>-Print</p><article><h1>+Notes</h1><p>+First.</p><p>+Then two.</p><p>+A line that is a little longer than the
+    others around it.</p><p>+Why?</p><p>+Because.</p><p>+The end.</p></article><p>-Top</p><p>-Next</p>""",
+    """<article><p>+Stop.</p><p>+The bell rang twice, and nobody in the whole street dared to open a door.</p><p>+Go.</p>
+    <p>+Ha!</p><p>+It was the wind.</p></article><div>-Send</div><div>-Older</div>""",
+    """<main><p>+So.</p><p>+Now.</p><p>+Here <a href="/m">map</a></p><p>+Done.</p></main><p>-Menu</p>""",
 )
 
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
