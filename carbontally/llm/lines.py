@@ -11,7 +11,7 @@ are compared in full. Everything runs as DataFrame operations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbontally.llm.tables import read, small, stored
@@ -52,15 +52,38 @@ def word_rarity(docs: DataFrame) -> DataFrame:
     return groups.agg(F.transform(F.array_sort(F.collect_list("g")), lambda g: g["r"]).alias("rarity"))
 
 
-def similar_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs (``x``, ``y``) of sets that may be similar, by prefix, length and position."""
-    listed = sets.select("set_id", "size", F.posexplode("pairs").alias("at", "pair"))
-    x = listed.toDF("x", "x_size", "x_at", "pair")
-    y = listed.toDF("y", "y_size", "y_at", "pair")
-    needed = (F.col("x_size") + F.col("y_size")) * TENTHS / (10 + TENTHS)
-    most = F.least(F.col("x_size") - F.col("x_at"), F.col("y_size") - F.col("y_at")) + F.least("x_at", "y_at")
-    lengths = (F.col("x_size") * 10 >= F.col("y_size") * TENTHS) & (F.col("y_size") * 10 >= F.col("x_size") * TENTHS)
-    return x.join(y, "pair").where((F.col("x") < F.col("y")) & lengths & (most >= needed)).select("x", "y").distinct()
+def meetings(sets: DataFrame) -> DataFrame:
+    """Where sets meet: a row for each set and listed pair that another set lists
+    too, with ``head``, the earliest set of that list."""
+    listed = sets.select(F.posexplode("pairs").alias("at", "pair"), F.struct(
+        F.col("first.last"), F.col("first.doc_id"), F.col("first.line"), "set_id", "size").alias("own"))
+    listed = listed.withColumn("own", F.col("own").withField("at", F.col("at"))).drop("at")
+    same = Window.partitionBy("pair")
+    return (listed.withColumns({"head": F.min("own").over(same), "n": F.count("*").over(same)})
+            .where("n > 1").drop("n"))
+
+
+def may_be_similar(x: Column, y: Column) -> Column:
+    """Whether ``x`` is earlier and the lengths and the places of the shared pair allow the similarity."""
+    needed = (x["size"] + y["size"]) * TENTHS / (10 + TENTHS)
+    most = F.least(x["size"] - x["at"], y["size"] - y["at"]) + F.least(x["at"], y["at"])
+    lengths = (x["size"] * 10 >= y["size"] * TENTHS) & (y["size"] * 10 >= x["size"] * TENTHS)
+    return (x < y) & (x["set_id"] != y["set_id"]) & lengths & (most >= needed)
+
+
+def similar_later(docs: DataFrame, firsts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``set_id`` of each ``y`` that is similar to an ``x`` of ``pairs``, by their full texts."""
+    pairs = stored(pairs.distinct(), "pairs")
+    wanted = pairs.select(F.explode(F.array("x", "y")).alias("set_id")).distinct()
+    places = stored(firsts.join(wanted, "set_id").select(
+        "set_id", F.col("first.row").alias("row"), F.col("first.line").alias("line")), "places")
+    words = F.array_remove(F.array_distinct(word_array(F.get(F.split("text", "\n"), F.col("line")))), "")
+    texts = stored(docs.withColumn("row", row_key()).join(small(places, 40), "row")
+                   .select("set_id", words.alias("words")).dropDuplicates(["set_id"]), "texts")
+    both = pairs.join(texts.toDF("x", "x_words"), "x").join(texts.toDF("y", "y_words"), "y")
+    common = F.size(F.array_intersect("x_words", "y_words"))
+    every = F.size("x_words") + F.size("y_words") - common
+    return both.where(common * 10 >= every * TENTHS).select(F.col("y").alias("set_id")).distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -75,25 +98,24 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     listed = neighbours(F.size("words"))
     lines = stored(split.withColumn("hashes", hashes).withColumn("rarity", rarity).select(
         "doc_id", "row", "line", F.size("hashes").alias("n"), rare_first.alias("words")).select(
-        F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "line").alias("place"), "n",
+        F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line", "row").alias("place"), "n",
         F.xxhash64("words").alias("set_id"), F.size("words").alias("size"),
         F.zip_with(F.slice("words", 1, listed), F.slice("words", 2, listed), lambda a, b: F.xxhash64(a, b)).alias("pairs")),
         "lines").where(F.col("n") >= LEAST_WORDS)
     firsts = lines.groupBy("set_id").agg(F.min("place").alias("first"))
-    pairs = stored(similar_pairs(lines.where(F.size("pairs") > 0).groupBy("set_id").agg(
-        F.first("size").alias("size"), F.first("pairs").alias("pairs"))), "pairs")
-    # The full word sets of the lines in pairs, read again from their texts.
-    wanted = pairs.select(F.explode(F.array("x", "y")).alias("set_id")).distinct()
-    places = stored(firsts.join(wanted, "set_id").select("set_id", F.col("first.row").alias("row"), F.col("first.line").alias("line"), "first"), "places")
-    texts = docs.withColumn("row", row_key()).join(small(places, 100), "row").select(
-        "set_id", "first", F.array_remove(F.array_distinct(word_array(F.get(F.split("text", "\n"), F.col("line")))), "").alias("words")).dropDuplicates(["set_id"])
-    texts = stored(texts, "texts")
-    both = (pairs.join(texts.toDF("x", "x_first", "x_words"), "x").join(texts.toDF("y", "y_first", "y_words"), "y"))
-    common = F.size(F.array_intersect("x_words", "y_words"))
-    every = F.size("x_words") + F.size("y_words") - common
-    later = (both.where(common * 10 >= every * TENTHS)
-             .select(F.when(F.col("x_first") < F.col("y_first"), F.col("y")).otherwise(F.col("x")).alias("set_id")).distinct()
-             .withColumn("later", F.lit(True)))
+    firsts = stored(firsts, "firsts")
+    met = stored(meetings(lines.where(F.size("pairs") > 0).groupBy("set_id").agg(
+        F.min("place").alias("first"), F.first("size").alias("size"), F.first("pairs").alias("pairs"))), "met")
+    # Most repeats are similar to the earliest set they meet. Only those that
+    # aren't are compared with the others, so a group of copies makes few pairs.
+    own, head = F.col("own"), F.col("head")
+    later = stored(similar_later(docs, firsts, met.where(may_be_similar(head, own)).select(
+        head["set_id"].alias("x"), own["set_id"].alias("y"))), "later")
+    open_sets = met.where("own <> head").join(later, own["set_id"] == later["set_id"], "left_anti").select("pair", F.col("own").alias("y"))
+    others = met.where("own <> head").select("pair", F.col("own").alias("x"))
+    rest = open_sets.join(others, "pair").where(may_be_similar(F.col("x"), F.col("y"))).select(
+        F.col("x.set_id").alias("x"), F.col("y.set_id").alias("y"))
+    later = later.unionByName(similar_later(docs, firsts, rest)).withColumn("later", F.lit(True))
     # A first line goes if a similar one is earlier; all others repeat a first line.
     judged = firsts.join(later, "set_id", "left")
     gone = lines.select("set_id", "place").join(judged, "set_id").where("later or place <> first")
