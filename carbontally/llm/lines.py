@@ -2,11 +2,14 @@
 
 Lines are compared as sets of words by an exact set-similarity join. The words
 of a line are ordered from rare to common. Two lines with a Jaccard similarity
-of 0.9 or more differ in at most a ninth of their words, and each of those
-parts at most two pairs of neighbours in that order. So two similar lines share
-a pair of neighbours among the first few, which is rare in other lines. Lines
-that meet in such a pair, at places and in lengths that allow the similarity,
-are compared in full. Everything runs as DataFrame operations.
+of 0.9 or more differ in few words. One that only this line has parts at most
+two pairs of neighbours in its order, one that only the other has at most one.
+So two similar lines share a pair of neighbours among the first few, which is
+rare in other lines. Lines
+that meet in such a pair are candidates if their lengths, the pair's places and
+a bitmap of their words allow the similarity. Each line is compared in full
+with its closest candidate, and with all others only if that one fails.
+Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -34,8 +37,20 @@ def word_array(text: Column) -> Column:
 
 
 def neighbours(size: Column) -> Column:
-    """How many pairs of neighbours a line of so many different words lists."""
-    return F.when(size >= LEAST_SIMILAR, 2 * F.floor(size / TENTHS) + 1).otherwise(0).cast("int")
+    """How many pairs of neighbours a line of so many different words lists.
+
+    With ``a`` words of its own and ``b`` of the other line's, 10a + 9b <= size
+    where the lines are similar, and 2a + b pairs at most are parted.
+    """
+    parted = 2 * F.floor(size / 10) + F.when(size % 10 == 9, 1).otherwise(0)
+    return F.when(size >= LEAST_SIMILAR, parted + 1).otherwise(0).cast("int")
+
+
+def parity_bits(words: Column) -> Column:
+    """64 bits, each the parity of the words that fall on it: the sets of two
+    lines differ in at least as many words as their bitmaps do in bits."""
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
 
 
 def row_key() -> Column:
@@ -43,11 +58,12 @@ def row_key() -> Column:
 
 
 def word_rarity(docs: DataFrame) -> DataFrame:
-    """One row with an array over the word groups: how common each is, on a log scale."""
+    """One row with an array over the word groups: how common each is, on a log scale, in the top bits of a long."""
     spark = docs.sparkSession
     counts = (docs.select(F.explode(word_array(F.col("text"))).alias("word"))
               .groupBy(F.pmod(F.xxhash64("word"), F.lit(GROUPS)).alias("id")).count())
     scaled = F.least(F.floor(F.log2(F.coalesce("count", F.lit(1))) * 1000), F.lit(65_535)).cast("long")
+    scaled = F.shiftleft(scaled, 47)
     groups = spark.range(GROUPS).join(counts, "id", "left").select(F.struct("id", scaled.alias("r")).alias("g"))
     return groups.agg(F.transform(F.array_sort(F.collect_list("g")), lambda g: g["r"]).alias("rarity"))
 
@@ -56,19 +72,31 @@ def meetings(sets: DataFrame) -> DataFrame:
     """Where sets meet: a row for each set and listed pair that another set lists
     too, with ``head``, the earliest set of that list."""
     listed = sets.select(F.posexplode("pairs").alias("at", "pair"), F.struct(
-        F.col("first.last"), F.col("first.doc_id"), F.col("first.line"), "set_id", "size").alias("own"))
+        F.col("first.last"), F.col("first.doc_id"), F.col("first.line"), "set_id", "size", "bits").alias("own"))
     listed = listed.withColumn("own", F.col("own").withField("at", F.col("at"))).drop("at")
     same = Window.partitionBy("pair")
     return (listed.withColumns({"head": F.min("own").over(same), "n": F.count("*").over(same)})
             .where("n > 1").drop("n"))
 
 
+def bits_apart(x: Column, y: Column) -> Column:
+    return F.bit_count(x["bits"].bitwiseXOR(y["bits"]))
+
+
 def may_be_similar(x: Column, y: Column) -> Column:
-    """Whether ``x`` is earlier and the lengths and the places of the shared pair allow the similarity."""
-    needed = (x["size"] + y["size"]) * TENTHS / (10 + TENTHS)
+    """Whether ``x`` is earlier and the lengths, the places of the shared pair and the bitmaps allow the similarity."""
+    both = x["size"] + y["size"]
     most = F.least(x["size"] - x["at"], y["size"] - y["at"]) + F.least(x["at"], y["at"])
     lengths = (x["size"] * 10 >= y["size"] * TENTHS) & (y["size"] * 10 >= x["size"] * TENTHS)
-    return (x < y) & (x["set_id"] != y["set_id"]) & lengths & (most >= needed)
+    return ((x < y) & (x["set_id"] != y["set_id"]) & lengths & (most * (10 + TENTHS) >= both * TENTHS)
+            & (bits_apart(x, y) * (10 + TENTHS) <= both * (10 - TENTHS)))
+
+
+def closest(met: DataFrame) -> DataFrame:
+    """For each ``y`` that may be similar to an ``x`` it meets, the one with the nearest bitmap."""
+    x, y = F.col("x"), F.col("y")
+    return met.where(may_be_similar(x, y)).groupBy(y["set_id"].alias("y")).agg(
+        F.min_by(x["set_id"], bits_apart(x, y)).alias("x"))
 
 
 def similar_later(docs: DataFrame, firsts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -93,29 +121,29 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     rarity = stored(word_rarity(docs), "rarity").scalar()
     split = docs.select("doc_id", row_key().alias("row"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
     hashes = F.array_remove(F.transform(word_array(F.col("text")), lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
-    rare_first = F.sort_array(F.transform(F.array_distinct("hashes"), lambda w: F.shiftleft(
-        F.get(F.col("rarity"), F.pmod(w, F.lit(GROUPS)).cast("int")), 47) + F.shiftrightunsigned(w, 17)))
+    rare_first = F.sort_array(F.transform(F.array_distinct("hashes"), lambda w: F.get(
+        F.col("rarity"), w.bitwiseAND(F.lit(GROUPS - 1)).cast("int")).bitwiseOR(F.shiftrightunsigned(w, 17))))
     listed = neighbours(F.size("words"))
     lines = stored(split.withColumn("hashes", hashes).withColumn("rarity", rarity).select(
         "doc_id", "row", "line", F.size("hashes").alias("n"), rare_first.alias("words")).select(
         F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line", "row").alias("place"), "n",
-        F.xxhash64("words").alias("set_id"), F.size("words").alias("size"),
+        F.xxhash64("words").alias("set_id"), F.size("words").alias("size"), parity_bits(F.col("words")).alias("bits"),
         F.zip_with(F.slice("words", 1, listed), F.slice("words", 2, listed), lambda a, b: F.xxhash64(a, b)).alias("pairs")),
         "lines").where(F.col("n") >= LEAST_WORDS)
     firsts = lines.groupBy("set_id").agg(F.min("place").alias("first"))
     firsts = stored(firsts, "firsts")
     met = stored(meetings(lines.where(F.size("pairs") > 0).groupBy("set_id").agg(
-        F.min("place").alias("first"), F.first("size").alias("size"), F.first("pairs").alias("pairs"))), "met")
-    # Most repeats are similar to the earliest set they meet. Only those that
-    # aren't are compared with the others, so a group of copies makes few pairs.
-    own, head = F.col("own"), F.col("head")
-    later = stored(similar_later(docs, firsts, met.where(may_be_similar(head, own)).select(
-        head["set_id"].alias("x"), own["set_id"].alias("y"))), "later")
-    open_sets = met.where("own <> head").join(later, own["set_id"] == later["set_id"], "left_anti").select("pair", F.col("own").alias("y"))
-    others = met.where("own <> head").select("pair", F.col("own").alias("x"))
-    rest = open_sets.join(others, "pair").where(may_be_similar(F.col("x"), F.col("y"))).select(
-        F.col("x.set_id").alias("x"), F.col("y.set_id").alias("y"))
-    later = later.unionByName(similar_later(docs, firsts, rest)).withColumn("later", F.lit(True))
+        F.min("place").alias("first"), *(F.first(c).alias(c) for c in ("size", "bits", "pairs")))), "met")
+    # Most repeats are close to the earliest line of a list. Only the others meet the whole list.
+    every, rest = met.select("pair", F.col("own").alias("x")), met.where("own <> head").select("pair", F.col("own").alias("y"))
+    near = stored(closest(met.select(F.col("head").alias("x"), F.col("own").alias("y"))), "near")
+    far = closest(rest.join(near.select(F.col("y").alias("set_id")), F.col("y.set_id") == F.col("set_id"), "left_anti").join(every, "pair"))
+    likely = stored(near.unionByName(far), "likely")
+    later = stored(similar_later(docs, firsts, likely), "later")
+    doubtful = likely.join(later, likely["y"] == later["set_id"], "left_anti").select(F.col("y").alias("set_id"))
+    pairs = rest.join(doubtful, F.col("y.set_id") == F.col("set_id"), "left_semi").join(every, "pair").where(
+        may_be_similar(F.col("x"), F.col("y"))).select(F.col("x.set_id").alias("x"), F.col("y.set_id").alias("y"))
+    later = later.unionByName(similar_later(docs, firsts, pairs)).withColumn("later", F.lit(True))
     # A first line goes if a similar one is earlier; all others repeat a first line.
     judged = firsts.join(later, "set_id", "left")
     gone = lines.select("set_id", "place").join(judged, "set_id").where("later or place <> first")
@@ -135,7 +163,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     found = stored(repeated_lines(docs), "repeats").withColumnsRenamed({"row": "row_", "gone": "gone_"})
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone_", i))
-    joined = docs.withColumn("key_", row_key()).join(small(found, 400), F.col("key_") == F.col("row_"), "left")
+    joined = docs.withColumn("key_", row_key()).join(small(found, 100 + 8 * F.size("gone_")), F.col("key_") == F.col("row_"), "left")
     out = joined.withColumn("text", F.when(F.col("gone_").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
     out = out.where("gone_ is null or text <> ''")
     if "n_chars" in docs.columns:

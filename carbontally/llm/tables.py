@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -50,7 +50,8 @@ def with_columns_from(docs: DataFrame, column: str, compute: Callable[[pa.Array]
 BROADCAST_BYTES = 32 << 20
 
 
-def small(table: DataFrame, row_bytes: int) -> DataFrame:
-    """``table``, marked for a broadcast join if its counted rows, at
-    ``row_bytes`` each, fit `BROADCAST_BYTES`. A larger table is joined by a shuffle."""
-    return F.broadcast(table) if table.count() * row_bytes <= BROADCAST_BYTES else table
+def small(table: DataFrame, row_bytes: int | Column) -> DataFrame:
+    """``table``, marked for a broadcast join if its rows, at ``row_bytes`` each,
+    fit `BROADCAST_BYTES` together. A larger table is joined by a shuffle."""
+    size = table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
