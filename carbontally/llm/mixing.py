@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carbontally.llm.tables import read, stored
+from carbontally.llm.tables import read, small, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
@@ -86,26 +86,36 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), limit
 
     A document at a source's cut appears with its text up to the cut and its
     ``n_chars``, where there is such a column, to match. Documents that give
-    no words are left out. ``copy`` numbers a document's copies from 0.
+    no words are left out. ``copy`` numbers a document's copies from 0; it
+    replaces a column of that name.
     """
-    taken = (mix_sources(docs, weights, limit).where("taken > 0")
-             .groupBy("doc_id", "key").agg(F.first("size").alias("mix_size"), F.max("taken").alias("most"),
-                                           F.sum("taken").alias("all"), F.count("*").alias("rows")))
-    # Equal rows have one key: the first of them take what is left over.
-    rows = docs.withColumn("mix_key", F.xxhash64(F.lit(SEED), "doc_id", "text"))
-    joined = rows.join(taken.withColumnsRenamed({"doc_id": "mix_id", "key": "key_"}),
-                       F.col("mix_key").eqNullSafe(F.col("key_")) & F.col("doc_id").eqNullSafe(F.col("mix_id")))
-    each = F.when(F.col("rows") == 1, F.col("all")).otherwise(F.round(F.col("all") / F.col("rows")))
-    copies = F.ceil(each / F.col("mix_size")).cast("int")
-    out = joined.withColumn("words_", each.cast("long")).withColumn(
-        "copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-    left = F.col("words_") - F.col("copy") * F.col("mix_size")
-    text = F.when(left < F.col("mix_size"), F.array_join(
-        F.slice(F.split("text", WORD_END), 1, F.greatest(left, F.lit(1)).cast("int")), "")).otherwise(F.col("text"))
-    out = out.where(left > 0).withColumn("text", text)
+    # A source is cut at one key: documents before it are taken once more than
+    # those after it. So the texts need only each source's cut, and don't travel.
+    passes = F.floor(F.floor("target") / F.greatest("source_size", F.lit(1)))
+    place = F.col("key").bitwiseXOR(F.lit(-1 << 63))  # keys are ordered without a sign
+    taken = mix_sources(docs, weights, limit).where("size > 0").withColumns({"passes": passes, "place": place})
+    short = F.col("taken") < (F.col("passes") + 1) * F.col("size")
+    cuts = stored(taken.groupBy("source").agg(F.first("passes").alias("passes"), F.min(F.when(short, place)).alias("cut")), "cuts")
+    at_cut = taken.join(small(cuts.select(F.col("source").alias("s"), "cut"), 60), F.col("source").eqNullSafe(F.col("s")) & (F.col("place") == F.col("cut")))
+    # Equal rows have one key: at the cut they share what is left.
+    shares = at_cut.groupBy("source").agg(F.round(F.avg("taken")).cast("long").alias("share"))
+    plan = stored(cuts.join(shares.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")), "left").select(
+        F.col("source").alias("source_"), "passes", "cut", "share"), "cut-plan")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"),
+                       F.xxhash64(F.lit(SEED), "doc_id", "text").bitwiseXOR(F.lit(-1 << 63)).alias("place"),
+                       F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")).where("size > 0")
+    words = (F.when(F.col("place") == F.col("cut"), F.col("share"))
+             .when(F.col("cut").isNull() | (F.col("place") < F.col("cut")), (F.col("passes") + 1) * F.col("size"))
+             .otherwise(F.col("passes") * F.col("size")))
+    joined = rows.join(small(plan, 80), F.col("doc.source").eqNullSafe(F.col("source_"))).withColumn("words", words).where("words > 0")
+    out = joined.withColumn("copy", F.explode(F.sequence(F.lit(0), (F.ceil(F.col("words") / F.col("size")) - 1).cast("int"))))
+    left = F.col("words") - F.col("copy") * F.col("size")
+    text = F.when(left < F.col("size"), F.array_join(
+        F.slice(F.split("doc.text", WORD_END), 1, left.cast("int")), "")).otherwise(F.col("doc.text"))
+    columns = {c: F.col("doc")[c] for c in docs.columns if c.lower() != "copy"} | {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns, "copy")
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return out.withColumn("text", text).select(*(c.alias(name) for name, c in columns.items()), "copy")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
