@@ -195,7 +195,11 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     without an id stay, as do texts without words."""
     found = near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct()
     gone = small(stored(found, "copies"), 20)
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    kept = docs.join(gone, "doc_id", "left_anti").select(docs.columns).withColumn("row_", F.xxhash64("doc_id", "text"))
+    # Only rows that are repeated travel to be compared, not all texts.
+    repeated = small(stored(kept.groupBy("row_").count().where("count > 1").select("row_"), "repeated"), 20)
+    once = kept.join(repeated, "row_", "left_anti")
+    return once.unionByName(kept.join(repeated, "row_", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
