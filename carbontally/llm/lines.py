@@ -70,13 +70,16 @@ def word_rarity(docs: DataFrame) -> DataFrame:
 
 def meetings(sets: DataFrame) -> DataFrame:
     """Where sets meet: a row for each set and listed pair that another set lists
-    too, with ``head``, the earliest set of that list."""
+    too, with ``head``, the earliest set of that list, and ``before``, the set's
+    previous pair if that is shared as well."""
     listed = sets.select(F.posexplode("pairs").alias("at", "pair"), F.struct(
         F.col("first.last"), F.col("first.doc_id"), F.col("first.line"), "set_id", "size", "bits").alias("own"))
     listed = listed.withColumn("own", F.col("own").withField("at", F.col("at"))).drop("at")
     same = Window.partitionBy("pair")
-    return (listed.withColumns({"head": F.min("own").over(same), "n": F.count("*").over(same)})
-            .where("n > 1").drop("n"))
+    shared = listed.withColumns({"head": F.min("own").over(same), "n": F.count("*").over(same)}).where("n > 1").drop("n")
+    by_place = Window.partitionBy("own.set_id").orderBy("own.at")
+    follows = F.lag("own.at").over(by_place) + 1 == F.col("own.at")
+    return shared.withColumn("before", F.when(follows, F.lag("pair").over(by_place)))
 
 
 def bits_apart(x: Column, y: Column) -> Column:
@@ -99,6 +102,13 @@ def closest(met: DataFrame) -> DataFrame:
         F.min_by(x["set_id"], bits_apart(x, y)).alias("x"))
 
 
+def meeting_all(some: DataFrame, every: DataFrame) -> DataFrame:
+    """Each ``y`` of ``some`` with each ``x`` that may be similar. Lines that share a
+    run of neighbours meet once, where it starts, not in every pair of it."""
+    starts = F.coalesce(F.col("x_before") != F.col("y_before"), F.lit(True))
+    return some.join(every, "pair").where(starts & may_be_similar(F.col("x"), F.col("y")))
+
+
 def similar_later(docs: DataFrame, firsts: DataFrame, pairs: DataFrame) -> DataFrame:
     """``set_id`` of each ``y`` that is similar to an ``x`` of ``pairs``, by their full texts."""
     pairs = stored(pairs.distinct(), "pairs")
@@ -135,14 +145,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     met = stored(meetings(lines.where(F.size("pairs") > 0).groupBy("set_id").agg(
         F.min("place").alias("first"), *(F.first(c).alias(c) for c in ("size", "bits", "pairs")))), "met")
     # Most repeats are close to the earliest line of a list. Only the others meet the whole list.
-    every, rest = met.select("pair", F.col("own").alias("x")), met.where("own <> head").select("pair", F.col("own").alias("y"))
+    every = met.select("pair", F.col("own").alias("x"), F.col("before").alias("x_before"))
+    rest = met.where("own <> head").select("pair", F.col("own").alias("y"), F.col("before").alias("y_before"))
     near = stored(closest(met.select(F.col("head").alias("x"), F.col("own").alias("y"))), "near")
-    far = closest(rest.join(near.select(F.col("y").alias("set_id")), F.col("y.set_id") == F.col("set_id"), "left_anti").join(every, "pair"))
+    lonely = rest.join(near.select(F.col("y").alias("set_id")), F.col("y.set_id") == F.col("set_id"), "left_anti")
+    far = closest(meeting_all(lonely, every))
     likely = stored(near.unionByName(far), "likely")
     later = stored(similar_later(docs, firsts, likely), "later")
     doubtful = likely.join(later, likely["y"] == later["set_id"], "left_anti").select(F.col("y").alias("set_id"))
-    pairs = rest.join(doubtful, F.col("y.set_id") == F.col("set_id"), "left_semi").join(every, "pair").where(
-        may_be_similar(F.col("x"), F.col("y"))).select(F.col("x.set_id").alias("x"), F.col("y.set_id").alias("y"))
+    pairs = meeting_all(rest.join(doubtful, F.col("y.set_id") == F.col("set_id"), "left_semi"), every).select(
+        F.col("x.set_id").alias("x"), F.col("y.set_id").alias("y"))
     later = later.unionByName(similar_later(docs, firsts, pairs)).withColumn("later", F.lit(True))
     # A first line goes if a similar one is earlier; all others repeat a first line.
     judged = firsts.join(later, "set_id", "left")
