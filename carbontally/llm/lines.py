@@ -57,15 +57,20 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def word_rarity(docs: DataFrame) -> DataFrame:
-    """One row with an array over the word groups: how common each is, on a log scale, in the top bits of a long."""
+def word_rarity(docs: DataFrame) -> Column:
+    """An array over the word groups: how common each is, on a log scale, in the top bits of a long.
+
+    It has ``GROUPS`` numbers at any input size and becomes a constant of the plan.
+    A column or subquery would be copied for every line.
+    """
     spark = docs.sparkSession
     counts = (docs.select(F.explode(word_array(F.col("text"))).alias("word"))
               .groupBy(F.pmod(F.xxhash64("word"), F.lit(GROUPS)).alias("id")).count())
     scaled = F.least(F.floor(F.log2(F.coalesce("count", F.lit(1))) * 1000), F.lit(65_535)).cast("long")
     scaled = F.shiftleft(scaled, 47)
     groups = spark.range(GROUPS).join(counts, "id", "left").select(F.struct("id", scaled.alias("r")).alias("g"))
-    return groups.agg(F.transform(F.array_sort(F.collect_list("g")), lambda g: g["r"]).alias("rarity"))
+    levels = groups.agg(F.transform(F.array_sort(F.collect_list("g")), lambda g: g["r"])).first()[0]
+    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
 
 
 def meetings(sets: DataFrame) -> DataFrame:
@@ -128,13 +133,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """``row`` (a key of ``doc_id`` and ``text``) and ``gone``, the numbers, from 0,
     of its lines that repeat an earlier one."""
     docs = docs.select("doc_id", "text")
-    rarity = stored(word_rarity(docs), "rarity").scalar()
+    rarity = word_rarity(docs)
     split = docs.select("doc_id", row_key().alias("row"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
     hashes = F.array_remove(F.transform(word_array(F.col("text")), lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
     rare_first = F.sort_array(F.transform(F.array_distinct("hashes"), lambda w: F.get(
-        F.col("rarity"), w.bitwiseAND(F.lit(GROUPS - 1)).cast("int")).bitwiseOR(F.shiftrightunsigned(w, 17))))
+        rarity, w.bitwiseAND(F.lit(GROUPS - 1)).cast("int")).bitwiseOR(F.shiftrightunsigned(w, 17))))
     listed = neighbours(F.size("words"))
-    lines = stored(split.withColumn("hashes", hashes).withColumn("rarity", rarity).select(
+    lines = stored(split.withColumn("hashes", hashes).select(
         "doc_id", "row", "line", F.size("hashes").alias("n"), rare_first.alias("words")).select(
         F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line", "row").alias("place"), "n",
         F.xxhash64("words").alias("set_id"), F.size("words").alias("size"), parity_bits(F.col("words")).alias("bits"),
