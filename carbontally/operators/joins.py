@@ -9,6 +9,7 @@ most that many) are collected and turned into literal lookup maps; in the
 shuffle join the hot rows carry a null key and a random salt, so they are
 spread over all partitions and match nothing, while every other row joins
 as usual. The fact side is read once, and no partition holds a hot key.
+Null keys, which match nothing, are spread in the same way.
 """
 
 from __future__ import annotations
@@ -67,27 +68,30 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner"
                    fraction: float = HOT_FRACTION, hot: list | None = None) -> DataFrame:
     """``fact.join(dim, key, how)`` (``how`` inner or left) for a dimension
     unique on ``key``, with hot keys (found here, or given as ``hot``)
-    answered from literal lookups instead of the shuffle. A dimension that
-    Spark broadcasts anyway gets the plain join."""
+    answered from literal lookups instead of the shuffle. Without hot keys, a
+    dimension that Spark broadcasts anyway gets the plain join."""
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
     if hot is None:
         hot = [] if broadcastable(dim) else hot_keys(fact, key, fraction)
-    if not hot:
+    if not hot and broadcastable(dim):
         return fact.join(dim, key, how)
     attrs = [c for c in dim.columns if c != key]
-    hot_rows = {r[key]: r for r in dim.filter(F.col(key).isin(hot)).collect()}
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    hot_rows = {r[key]: r for r in dim.filter(F.col(key).isin(hot)).collect()} if hot else {}
+    is_hot = F.col(key).isNull() | F.col(key).isin(hot) if hot else F.col(key).isNull()
     salted = (fact.withColumn("_hot", is_hot)
               .withColumn("_jk", F.when(F.col("_hot"), F.lit(None)).otherwise(F.col(key)))
               .withColumn("_js", F.when(F.col("_hot"), F.pmod(F.xxhash64(*fact.columns), F.lit(SALTS)))
                           .otherwise(F.lit(0)).cast("bigint")))
-    right = dim.select(F.col(key).alias("_jk"), F.lit(0).cast("bigint").alias("_js"),
+    # Always 0, but not a constant: the optimizer would drop a constant from the join keys.
+    no_salt = F.pmod(F.xxhash64(key), F.lit(1))
+    right = dim.select(F.col(key).alias("_jk"), no_salt.cast("bigint").alias("_js"),
                        F.lit(True).alias("_hit"), *[F.col(c).alias(f"_d_{c}") for c in attrs])
     joined = salted.join(right, ["_jk", "_js"], "left")
     filled = [F.when(F.col("_hot"), _lookup({k: r[c] for k, r in hot_rows.items()}, F.col(key)))
               .otherwise(F.col(f"_d_{c}")).alias(c) for c in attrs]
-    present = F.when(F.col("_hot"), F.col(key).isin(list(hot_rows)) if hot_rows else F.lit(False)) \
+    found = F.coalesce(F.col(key).isin(list(hot_rows)), F.lit(False)) if hot_rows else F.lit(False)
+    present = F.when(F.col("_hot"), found) \
         .otherwise(F.coalesce(F.col("_hit"), F.lit(False)))
     # Same column order as ``fact.join(dim, key)``: key, fact columns, dimension columns.
     out = joined.select(F.col(key), *[F.col(c) for c in fact.columns if c != key], *filled,

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbontally.operators.joins import join_dimension
+from carbontally.operators.joins import broadcastable, hot_keys, join_dimension
 
 
 def action_is(action: str) -> Column:
@@ -89,12 +89,12 @@ def rekey_decisions(organization: DataFrame, requests: DataFrame) -> DataFrame:
 def rekey(df: DataFrame, decisions: DataFrame, column: str) -> DataFrame:
     """Replace ``column`` by the new id wherever an applied request names it.
 
-    Applied requests name disjoint ids, so each old id maps to one new id.
+    Applied requests name disjoint ids, so each old id maps to one new id. An
+    organization with a large share of the rows stays out of the shuffle.
     """
-    mapping = (decisions.filter("applied")
-               .select(F.col("org_id").alias("_old"), F.col("new_id").alias("_new")))
-    joined = df.join(mapping, df[column] == mapping["_old"], "left")
-    return joined.withColumn(column, F.coalesce(F.col("_new"), F.col(column))).drop("_old", "_new")
+    mapping = decisions.filter("applied").select(F.col("org_id").alias(column), F.col("new_id").alias("_new"))
+    joined = join_dimension(df, mapping, column, "left")
+    return joined.withColumn(column, F.coalesce(F.col("_new"), F.col(column))).select(df.columns)
 
 
 def organization_emissions(emission: DataFrame, organization: DataFrame) -> DataFrame:
@@ -226,12 +226,16 @@ def organization_emission_chunks(organization: DataFrame, emission: DataFrame,
     Events are grouped by (organization, id range of ``ids_per_chunk``): ids
     are unique, so no chunk holds more than that many events, however many
     an organization has, and a hot organization is spread over many groups
-    and tasks. Chunks list events in id order; an organization without
-    events gets one row with chunk null and an empty list.
+    and tasks. The names join the chunks, not the other way round, so that the
+    chunks of a hot organization stay apart. Chunks list events in id order; an
+    organization without events gets one row with chunk null and an empty list.
     """
     chunks = (emission.groupBy(F.col("organization_id").alias("id"),
                                F.floor(F.col("id") / ids_per_chunk).cast("bigint").alias("chunk"))
               .agg(F.array_sort(F.collect_list(F.struct("id", "timestamp", "value"))).alias("emissions")))
     empty = F.array().cast("array<struct<id:bigint,timestamp:timestamp_ntz,value:double>>")
-    return (organization.select("id", "name").join(chunks, "id", "left")
-            .select("id", "name", "chunk", F.coalesce(F.col("emissions"), empty).alias("emissions")))
+    names = organization.select("id", "name")
+    hot = [] if broadcastable(names) else hot_keys(emission, "organization_id")
+    named = join_dimension(chunks, names, "id", "inner", hot=hot).select("id", "name", "chunk", "emissions")
+    return named.unionByName(organizations_without_events(organization, emission).select(
+        "id", "name", F.lit(None).cast("bigint").alias("chunk"), empty.alias("emissions")))

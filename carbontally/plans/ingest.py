@@ -125,8 +125,9 @@ def raw_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def judged_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.ingest_requests(read_for_parsing(spark, tables_dir, "submissions"),
-                             read_table(spark, tables_dir, "organization"))
+    organization = read_table(spark, tables_dir, "organization")
+    hot = I.hot_organizations(read_table(spark, tables_dir, "submissions"), organization)
+    return I.ingest_requests(read_for_parsing(spark, tables_dir, "submissions"), organization, hot)
 
 
 def ingest_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

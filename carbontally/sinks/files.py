@@ -35,9 +35,9 @@ def batch_path(base: str, batch_id: int) -> str:
     return f"{base}/batch_id={int(batch_id)}"
 
 
-def committed_attempts(spark: SparkSession, base: str) -> dict[int, str]:
+def committed_attempts(spark: SparkSession, base: str, since: int | None = None) -> dict[int, str]:
     """Batch id -> the path of its chosen committed attempt (a metadata
-    listing on the driver; no data is read)."""
+    listing on the driver; no data is read). Batches before ``since`` are not looked into."""
     jvm, p, fs = _fs(spark, base)
     if not fs.exists(p):
         return {}
@@ -46,9 +46,10 @@ def committed_attempts(spark: SparkSession, base: str) -> dict[int, str]:
         name = st.getPath().getName()
         if not (st.isDirectory() and name.startswith("batch_id=")):
             continue
-        done = _published(spark, st.getPath())
+        batch_id = int(name.split("=", 1)[1])
+        done = _published(spark, st.getPath()) if since is None or batch_id >= since else None
         if done:
-            out[int(name.split("=", 1)[1])] = done
+            out[batch_id] = done
     return out
 
 
@@ -95,8 +96,7 @@ def read_batches(spark: SparkSession, base: str, schema, fmt: str = "parquet",
     """One committed attempt per batch of ``base`` (from batch ``since`` on),
     with a ``batch_id`` column; None when there is none."""
     from pyspark.sql import types as T
-    chosen = committed_attempts(spark, base)
-    paths = [path for b, path in sorted(chosen.items()) if since is None or b >= since]
+    paths = [path for _, path in sorted(committed_attempts(spark, base, since).items())]
     if not paths:
         return None
     fields = [f for f in schema.fields if f.name not in ("batch_id", "attempt")]
@@ -151,9 +151,9 @@ def write_clustered_totals(df: DataFrame, path: str) -> None:
      .write.mode("errorifexists").parquet(path))
 
 
-def list_batches(spark: SparkSession, base: str) -> list[int]:
-    """Batch ids of ``base`` with a committed attempt."""
-    return sorted(committed_attempts(spark, base))
+def list_batches(spark: SparkSession, base: str, since: int | None = None) -> list[int]:
+    """Batch ids of ``base`` (from ``since`` on) with a committed attempt."""
+    return sorted(committed_attempts(spark, base, since))
 
 
 def exists(spark: SparkSession, path: str) -> bool:

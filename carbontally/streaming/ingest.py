@@ -33,7 +33,7 @@ def run_ingest_stream(spark: SparkSession, submissions: DataFrame, organization:
     fresh = submissions.dropDuplicates(["request_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        requests = I.ingest_requests(spread(batch), organization)
+        requests = I.ingest_requests(spread(batch), organization, I.hot_organizations(batch, organization))
         write_ingest_batch(batch.sparkSession, requests, target, batch_id, id_offset)
         if after_write:
             after_write(batch_id)
