@@ -21,8 +21,6 @@ from carbontally.llm.tables import read, small, stored
 
 #: Similar lines: 10 * common words >= TENTHS * all words.
 TENTHS = 9
-#: Shorter lines, in words, repeat by chance and stay.
-LEAST_WORDS = 5
 #: Words are counted in so many groups, by hash: enough to tell rare from common.
 GROUPS = 1 << 16
 #: Different sets with fewer words can't be similar enough.
@@ -140,11 +138,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         rarity, w.bitwiseAND(F.lit(GROUPS - 1)).cast("int")).bitwiseOR(F.shiftrightunsigned(w, 17))))
     listed = neighbours(F.size("words"))
     lines = stored(split.withColumn("hashes", hashes).select(
-        "doc_id", "row", "line", F.size("hashes").alias("n"), rare_first.alias("words")).select(
-        F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line", "row").alias("place"), "n",
+        "doc_id", "row", "line", rare_first.alias("words")).select(
+        F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line", "row").alias("place"),
         F.xxhash64("words").alias("set_id"), F.size("words").alias("size"), parity_bits(F.col("words")).alias("bits"),
         F.zip_with(F.slice("words", 1, listed), F.slice("words", 2, listed), lambda a, b: F.xxhash64(a, b)).alias("pairs")),
-        "lines").where(F.col("n") >= LEAST_WORDS)
+        "lines").where("size > 0")
     firsts = lines.groupBy("set_id").agg(F.min("place").alias("first"))
     firsts = stored(firsts, "firsts")
     met = stored(meetings(lines.where(F.size("pairs") > 0).groupBy("set_id").agg(
@@ -173,7 +171,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     Lines end at a line feed, words at white space. Lines are compared as sets of words, with a Jaccard
     similarity of 0.9 or more. Earlier means a smaller ``doc_id`` (null last),
     then a smaller line number; what counts is the given text, not what is left
-    of it. Lines under five words stay. Documents that lose all their lines go;
+    of it. Lines without a word stay. Documents that lose all their lines go;
     null texts and texts that lose nothing stay as they are. Rows equal in id
     and text are one document and fare alike. ``n_chars``, where there is such a
     column, follows the new text.

@@ -96,7 +96,7 @@ def test_near_duplicates(rows, docs):
 
 def test_lines(spark, rows, docs):
     listed = sorted({(order(i), n, hash(t), frozenset(w)) for i, t, *_ in rows for n, line in enumerate((t or "").split("\n"))
-                     if len(w := re.findall(r"[^ \t\r]+", line)) >= 5})
+                     if (w := re.findall(r"[^ \t\r]+", line))})
     gone = defaultdict(set)
     for k, (i, n, t, w) in enumerate(listed):
         if any(10 * len(w & v) >= 9 * len(w | v) for *_, v in listed[:k]):
@@ -109,6 +109,11 @@ def test_lines(spark, rows, docs):
     same(lines.remove_repeated_lines(docs).select("doc_id", "text"), want)
 
 
+def test_short_lines(spark):
+    docs = spark.createDataFrame([(1, "Read more\n\nOne"), (2, "Two\n\nRead more"), (3, "Read more"), (4, "Read")], "doc_id long, text string")
+    same(lines.remove_repeated_lines(docs), [(1, "Read more\n\nOne"), (2, "Two\n"), (4, "Read")])
+
+
 def test_benchmark(spark, rows, docs):
     items = [(1, rows[5][1][:200]), (2, "x"), (3, None), (4, ""), (2, "x"), (5, prose(12)), (None, rows[7][1])]
     word, windows = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), defaultdict(set)
