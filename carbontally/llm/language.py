@@ -61,8 +61,9 @@ def suffix_automaton(symbols: list[int]) -> np.ndarray:
 
 
 def labelled_sample(labelled: DataFrame) -> dict[str, str]:
-    """Text of each language, from documents picked by a hash of their text."""
-    languages = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
+    """Text of each language, from documents picked by a hash of their text. Copies
+    are picked together and count once, in the rate as in the sample."""
+    languages = {r[0]: r[1] for r in labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect()}
     if not languages:
         return {}
     chars = min(LANGUAGE_CHARS, MODEL_CHARS // len(languages))

@@ -198,6 +198,13 @@ def test_language(spark):
     same(language.identify(odd, known.limit(0)).select("lang_pred"), [("und",)] * 3)
 
 
+def test_language_with_many_copies(spark):
+    """All different texts of a language are in its sample, however often one is repeated."""
+    known = spark.range(60_000).selectExpr("if(id < 20, concat('text ', id), 'copy') as text", "'aa' as lang")
+    sample = language.labelled_sample(known)["aa"].split(" ")
+    assert Counter(sample) == Counter(["copy"] + ["text"] * 20 + [str(i) for i in range(20)])
+
+
 def test_page_text(spark):
     html = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><nav><a href="/">Home</a></nav>
         <div class="ad">Buy this today and save a lot of money.</div><article><h1>Caf&eacute; &amp; more</h1><p>One  two<br>three
