@@ -4,13 +4,13 @@ For each language a suffix automaton holds every substring of a sample of
 labelled text. A document is cut greedily into the longest phrases that the
 sample contains: text in the sample's language needs few, long phrases. The
 language that needs the fewest, normalised by what its sample's size lets one
-expect, wins.
+expect, wins. Texts are parsed as UTF-8 bytes, which keeps every letter of every
+script apart with few symbols.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+import unicodedata
 
 import numpy as np
 import pandas as pd
@@ -20,20 +20,20 @@ from pyspark.sql import functions as F
 from carbontally.llm.tables import read
 
 #: Characters of labelled text that the model is fitted on: for each language,
-#: and for all together when there are many. Its tables take about 400 bytes each.
+#: and for all together when there are many. Its tables take about 400 bytes for each
+#: byte of the sample.
 LANGUAGE_CHARS, MODEL_CHARS = 40_000, 800_000
 #: Characters taken from one labelled document.
 SAMPLE_CHARS = 400
-#: Distinct characters told apart; all others, digits and punctuation count as a space.
-ALPHABET = 48
-#: Texts are parsed in stretches of so many characters, side by side.
+#: Texts are parsed in stretches of so many bytes, side by side.
 STRETCH = 512
 PIECE_CHARS = 1 << 20
 UNKNOWN = "und"
 
 
-def suffix_automaton(symbols: list[int]) -> np.ndarray:
-    """Transitions (state, symbol) -> state, 0 for none, of the automaton of all substrings."""
+def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
+    """Transitions (state, symbol) -> state, 0 for none, of the automaton of all
+    substrings; symbols are below ``width``."""
     after, link, longest, last = [{}], [-1], [0], 0
     for c in symbols:
         new = len(after)
@@ -54,7 +54,7 @@ def suffix_automaton(symbols: list[int]) -> np.ndarray:
                     p = link[p]
                 link[q] = link[new] = twin
         last = new
-    table = np.zeros((len(after), ALPHABET), np.int32)
+    table = np.zeros((len(after), width), np.int32)
     for state, steps in enumerate(after):
         table[state, list(steps)] = list(steps.values())
     return table
@@ -77,26 +77,34 @@ def labelled_sample(labelled: DataFrame) -> dict[str, str]:
 
 
 class Model:
-    """The automata of all languages in one table, and the characters they know."""
+    """The automata of all languages in one flat table. A state is the place of its
+    row, as wide as its language has different bytes and one for all others."""
 
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
-        letters = Counter(c for text in samples.values() for c in text if c.isalpha())
-        self.codes = np.zeros(0x110000, np.uint8)
-        for code, (c, _) in enumerate(sorted(letters.most_common(ALPHABET - 1)), 1):
-            self.codes[ord(c)] = code
-        tables = [suffix_automaton(self.symbols(samples[x]).tolist()) for x in self.languages]
-        self.roots = np.cumsum([0, *map(len, tables)])[:-1].astype(np.int64)
-        self.steps = np.concatenate([np.where(t > 0, t + r, -1) for t, r in zip(tables, self.roots)] or [np.zeros((0, ALPHABET))]).astype(np.int32)
+        self.letters = np.array([unicodedata.category(chr(i))[0] in "LM" for i in range(0x110000)])
+        self.codes = np.zeros((len(samples), 256), np.uint8)
+        roots, steps = [], [np.zeros(0, np.int32)]
+        for codes, language in zip(self.codes, self.languages):
+            data = self.data(samples[language])
+            known = np.unique(data)
+            codes[known] = np.arange(1, len(known) + 1)
+            table = suffix_automaton(codes[data].tolist(), len(known) + 1)
+            roots.append(sum(map(len, steps)))
+            steps.append(np.where(table > 0, table * table.shape[1] + roots[-1], -1).astype(np.int32).ravel())
+        self.roots, self.steps = np.array(roots, np.int64), np.concatenate(steps)
         self.scale = np.array([np.log2(len(samples[x]) + 2) for x in self.languages])
 
-    def symbols(self, text: str) -> np.ndarray:
-        return self.codes[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
+    def data(self, text: str) -> np.ndarray:
+        """The bytes of a text, with a space for each character that is no letter or mark."""
+        points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+        points = np.where(self.letters[points], points, np.uint32(32))
+        return np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
 
     def phrases(self, texts: list[str]) -> np.ndarray:
-        """Normalised phrases per character, by text and language."""
-        lengths = np.array([len(t) for t in texts])
-        symbols = self.symbols("".join(texts)).astype(np.int64)
+        """Normalised phrases per byte, by text and language."""
+        parts = [self.data(t) for t in texts]
+        lengths, data = np.array([len(x) for x in parts]), np.concatenate(parts)
         n = -(-lengths // STRETCH)
         row = np.repeat(np.arange(len(texts)), n)
         at = (np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)) * STRETCH
@@ -104,16 +112,16 @@ class Model:
         start = at + (np.cumsum(lengths) - lengths)[row]
         order = np.argsort(-size, kind="stable")
         row, size, start = row[order], size[order], start[order]
-        roots, steps = self.roots[:, None], self.steps.ravel()
+        roots, steps = self.roots[:, None], self.steps
         state = np.repeat(roots, len(row), 1)
         count = np.zeros(state.shape)
         for step in range(int(size.max(initial=0))):
             m = np.searchsorted(-size, -step)
-            c = symbols[start[:m] + step]
-            to = steps[state[:, :m] * ALPHABET + c]
+            c = self.codes[:, data[start[:m] + step]]
+            to = steps[state[:, :m] + c]
             ended = to < 0
             count[:, :m] += ended
-            again = steps[roots * ALPHABET + c]
+            again = steps[roots + c]
             state[:, :m] = np.where(ended, np.where(again < 0, roots, again), to)
         total = np.stack([np.bincount(row, x, len(texts)) for x in count], 1) + 1
         return total * self.scale / np.maximum(lengths, 1)[:, None]

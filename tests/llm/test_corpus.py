@@ -205,6 +205,14 @@ def test_language_with_many_copies(spark):
     assert Counter(sample) == Counter(["copy"] + ["text"] * 20 + [str(i) for i in range(20)])
 
 
+def test_language_with_many_letters(spark):
+    """Made-up languages of 300 letters each, beside one whose 60 letters are more common."""
+    letters = {"aa": range(0x4E00, 0x4F2C), "bb": range(0x6000, 0x612C), "cc": range(0x430, 0x46C)}
+    make = lambda x: " ".join("".join(map(chr, RANDOM.choices(letters[x], k=4))) for _ in range(40))
+    known, new = (spark.createDataFrame([(make(x), x) for x in letters for _ in range(50)], "text string, lang string") for _ in range(2))
+    assert language.identify(new, known).where("lang <> lang_pred").count() == 0
+
+
 def test_page_text(spark):
     html = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><nav><a href="/">Home</a></nav>
         <div class="ad">Buy this today and save a lot of money.</div><article><h1>Caf&eacute; &amp; more</h1><p>One  two<br>three
