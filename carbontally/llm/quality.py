@@ -2,8 +2,8 @@
 
 A text that compresses far better than prose repeats itself; one that hardly
 compresses is noise or encoded data. How far prose compresses depends on its
-length, so each length has its own band. Fixed chunks are judged as well,
-which finds a repetitive or noisy half in a text that passes as a whole.
+length, so each length has its own band. Chunks that cover the text are judged as
+well, which finds a repetitive or noisy half in a text that passes as a whole.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from carbontally.llm.words import BYTE_CODES, NOT_SPACE, Piece, covered, pieces,
 #: accepted. Short texts can't show much repetition and carry the frame's bytes.
 BANDS = ((0, 0.0, 99.0), (100, 0.3, 1.05), (300, 0.2, 0.85), (1_000, 0.15, 0.75), (3_000, 0.12, 0.7), (10_000, 0.1, 0.65))
 CHUNK = 4096
-#: Rejected if more than this share of the whole chunks is outside their band.
+#: Rejected if more than this share of the chunks is outside their band.
 BAD_CHUNKS = 0.3
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -71,6 +71,12 @@ def compressed(text: memoryview, packer: zstandard.ZstdCompressor) -> tuple[floa
     return ratio, low <= ratio <= high
 
 
+def chunk_starts(size: int) -> list[int]:
+    """Where the chunks of a text of ``size`` bytes start. The last one ends with the
+    text and may overlap the one before. Texts under one chunk have none."""
+    return [*range(0, size - CHUNK, CHUNK), size - CHUNK] if size >= CHUNK else []
+
+
 def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     packer = zstandard.ZstdCompressor(level=3)
     for batch in batches:
@@ -82,7 +88,7 @@ def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for a, b in zip(piece.offsets[:-1].tolist(), piece.offsets[1:].tolist()):
                 text = memoryview(data)[a:b]
                 ratio, fit = compressed(text, packer)
-                chunks = [compressed(text[i:i + CHUNK], packer)[1] for i in range(0, len(text) - CHUNK + 1, CHUNK)]
+                chunks = [compressed(text[i:i + CHUNK], packer)[1] for i in chunk_starts(len(text))]
                 ratios.append(ratio)
                 bad.append(1 - sum(chunks) / len(chunks) if chunks else 0.0)
                 fits.append(fit and bad[-1] <= BAD_CHUNKS)

@@ -185,6 +185,14 @@ def test_quality_bands_reject_noise_and_repetition():
     assert quality.compressed(memoryview(prose(900).encode()), packer)[1]
 
 
+def test_quality_judges_the_end(spark):
+    """Made-up prose with noise at its end or start is rejected, prose alone is kept."""
+    text, noise = prose(2000).encode()[:4096].decode(errors="ignore"), "".join(map(chr, np.random.default_rng(1).integers(48, 123, 4000)))
+    docs = spark.createDataFrame([(1, f"{text} {noise}"), (2, f"{noise} {text}"), (3, f"{text} {prose(700)}")], "doc_id long, text string")
+    same(quality.quality_rules(docs).select("doc_id", "base_failed", "kept"), [(1, False, False), (2, False, False), (3, False, True)])
+    assert [quality.chunk_starts(n) for n in (4095, 4096, 4097, 8192)] == [[], [0], [0, 1], [0, 4096]]
+
+
 def test_language(spark):
     """Held-out accuracy on two made-up languages."""
     speak = {"aa": ["ka", "lo", "mi", "ta"], "bb": ["sch", "ung", "er", "lo"]}
