@@ -11,7 +11,10 @@ place, in any document, goes. The steps:
    in order by linear grouping. Equal windows share several whole blocks, so
    runs without such a neighbour in the order are out. The windows of
    the remaining runs are compared byte by byte offset.
-4. Documents drop what the settled and the compared runs found.
+4. Anchors with very many different runs, such as those at the edges of a common
+   passage, take another way: only hashes of their windows travel, dealt out by
+   hash, and each shard of documents sends a hash once.
+5. Documents drop what the settled and the compared runs found.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ from carbontally.llm.words import BYTE_CODES, Piece, deal, gathered, mix, pieces
 
 WINDOW, ANCHOR = 400, 32
 BUCKET_BYTES = 6 << 20
+#: An anchor with more different runs is crowded: their bytes don't meet in one task.
+CROWD = 4096
 
 #: Columns of runs and their types; ``offset`` is the anchor's place in the run.
 RUN = {"anchor": np.uint64, "doc": np.int64, "tag": np.uint16, "place": np.int64, "size": np.uint16, "offset": np.uint16}
@@ -82,23 +87,24 @@ def file_runs(window: int, buckets: int):
     return run, columns("bucket", kinds)
 
 
-def settle(shards: int):
+def settle(shards: int, crowd: int):
     """Of one bucket's runs: those that occur as a whole elsewhere (``settled``),
-    and one of each content where an anchor has several."""
+    and one of each content where an anchor has several (``crowded`` if over ``crowd``)."""
     def run(table: pa.Table) -> pa.Table:
         runs = {k: gathered(table[k], kind) for k, kind in (RUN | {"whole": np.uint64}).items()}
         _, first, which, copies = np.unique(runs["whole"], return_index=True, return_inverse=True, return_counts=True)
         anchor = np.unique(runs["anchor"], return_inverse=True)[1]
-        mixed = first[np.bincount(anchor[first])[anchor[first]] > 1]
+        contents = np.bincount(anchor[first])[anchor[first]]
+        mixed, crowded = first[(contents > 1) & (contents <= crowd)], first[contents > max(crowd, 1)]
         whole = np.flatnonzero(copies[which] > 1)
         shard = shard_of(runs["doc"], shards)
         parts = []
-        for rows, settled in ((whole, True), (mixed, False)):
+        for rows, settled, many in ((whole, True, False), (mixed, False, False), (crowded, False, True)):
             kept = {k: runs[k][rows] for k in (FOUND if settled else RUN)}
             dealt = deal(shard[rows], kept)
-            parts.append(table_of("shard", RUN, [dealt], settled=settled))
+            parts.append(table_of("shard", RUN, [dealt], settled=settled, crowded=many))
         return pa.concat_tables(parts)
-    return run, columns("shard", RUN) + ", settled boolean"
+    return run, columns("shard", RUN) + ", settled boolean, crowded boolean"
 
 
 def fetch(window: int, buckets: int):
@@ -145,6 +151,21 @@ def related(sums: np.ndarray, begin: np.ndarray, length: np.ndarray, offset: np.
     return out
 
 
+def windows_found(runs: dict[str, np.ndarray], run_of: np.ndarray, k: np.ndarray, shards: int) -> pa.Table:
+    """Windows ``k`` of the runs ``run_of``, neighbours together, dealt out by document."""
+    head = np.flatnonzero(np.append(True, (np.diff(run_of) != 0) | (np.diff(k) != 1))) if len(k) else k
+    which = run_of[head]
+    return table_of("shard", FOUND, [deal(shard_of(runs["doc"][which], shards), {
+        "doc": runs["doc"][which], "tag": runs["tag"][which], "place": runs["place"][which] + k[head],
+        "size": np.diff(np.append(head, len(k))).astype(np.uint16)})])
+
+
+def numbered(size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of runs of these sizes, its run and its number in it."""
+    run_of = np.repeat(np.arange(len(size)), size)
+    return run_of, np.arange(len(run_of)) - np.repeat(np.cumsum(size) - size, size)
+
+
 def compare(window: int, shards: int):
     """Finds the windows that recur among one bucket's runs."""
     def run(table: pa.Table) -> pa.Table:
@@ -161,12 +182,68 @@ def compare(window: int, shards: int):
         same = np.diff(hashes[order]) == 0
         again = np.zeros(len(at), bool)
         again[order[1:][same]] = again[order[:-1][same]] = True
-        run_of, k = run_of[again], k[again]
-        head = np.flatnonzero(np.append(True, (np.diff(run_of) != 0) | (np.diff(k) != 1))) if len(k) else k
-        which = run_of[head]
-        return table_of("shard", FOUND, [deal(shard_of(runs["doc"][which], shards), {
-            "doc": runs["doc"][which], "tag": runs["tag"][which], "place": runs["place"][which] + k[head],
-            "size": np.diff(np.append(head, len(k))).astype(np.uint16)})])
+        return windows_found(runs, run_of[again], k[again], shards)
+    return run, columns("shard", FOUND)
+
+
+def hash_windows(window: int):
+    """The hashes of all windows of a shard's crowded runs."""
+    kinds = FOUND | {"hash": np.uint64}
+
+    def run(docs: pa.Table, runs: pa.Table) -> pa.Table:
+        if not len(runs):
+            return table_of("shard", kinds, [])
+        found, ids = {k: gathered(runs[k], kind) for k, kind in FOUND.items()}, ids_of(docs["doc_id"].combine_chunks())
+        wanted: dict[tuple[int, int], list[int]] = {}
+        for i, key in enumerate(zip(found["doc"].tolist(), found["tag"].tolist())):
+            wanted.setdefault(key, []).append(i)
+        order, hashes = [], []
+        for piece in pieces(docs["text"].combine_chunks()):
+            sums, tags = tagged(piece)
+            rows = [(i, a) for n, a in enumerate(piece.offsets[:-1].tolist())
+                    for i in wanted.pop((int(ids[piece.first + n]), int(tags[n])), ())]
+            if rows:
+                which, start = np.array(rows).T
+                run_of, k = numbered(found["size"][which].astype(np.int64))
+                at = (start + found["place"][which])[run_of] + k
+                order.append(which)
+                hashes.append(span_hash(sums, at, at + window))
+        order = np.concatenate(order)
+        row = {k: found[k][order].tobytes() for k in FOUND} | {"hash": np.concatenate(hashes).tobytes()}
+        return table_of("shard", kinds, [{runs["shard"][0].as_py(): row}])
+    return run, columns("shard", kinds)
+
+
+def ask(buckets: int):
+    """Deals out a shard's different hashes, with how often it has each: once or more."""
+    kinds = {"hash": np.uint64, "more": np.bool_}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, data in zip(batch.column("shard").to_pylist(), batch.column("hash")):
+                hashes, n = np.unique(np.frombuffer(data.as_py(), np.uint64), return_counts=True)
+                dealt = deal((hashes % np.uint64(buckets)).astype(np.int64), {"hash": hashes, "more": n > 1})
+                schema = pa.schema([("bucket", pa.int32()), ("hash", pa.binary()), ("more", pa.binary()), ("shard", pa.int32())])
+                yield from pa.Table.from_pylist([{"bucket": b, "shard": shard} | x for b, x in dealt.items()], schema).to_batches()
+    return run, columns("bucket", kinds) + ", shard int"
+
+
+def answer(table: pa.Table) -> pa.Table:
+    """Tells each shard which of its hashes occur twice or more, anywhere."""
+    hashes, more = gathered(table["hash"], np.uint64), gathered(table["more"], np.bool_)
+    shard = np.repeat(table["shard"].to_numpy(), [len(x.as_py()) for x in table["more"]])
+    _, which, n = np.unique(hashes, return_inverse=True, return_counts=True)
+    again = (n + np.bincount(which, more, len(n)) > 1)[which]
+    return table_of("shard", {"hash": np.uint64}, [deal(shard[again], {"hash": hashes[again]})])
+
+
+def pick(shards: int):
+    """The windows of a shard's crowded runs whose hashes recur."""
+    def run(table: pa.Table, recurring: pa.Table) -> pa.Table:
+        runs = {k: gathered(table[k], kind) for k, kind in FOUND.items()}
+        run_of, k = numbered(runs["size"].astype(np.int64))
+        again = np.isin(gathered(table["hash"], np.uint64), gathered(recurring["hash"], np.uint64))
+        return windows_found(runs, run_of[again], k[again], shards)
     return run, columns("shard", FOUND)
 
 
@@ -215,10 +292,15 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     dealt = docs.withColumn("shard", F.arrow_udf(shard, "int")("doc_id")).groupBy("shard")
     filed = docs.mapInArrow(*file_runs(window, parts)).groupBy("bucket")
-    settled = stored(filed.applyInArrow(*settle(parts)), "runs")
-    texts = dealt.cogroup(settled.where("not settled").groupBy("shard")).applyInArrow(*fetch(window, parts))
+    settled = stored(filed.applyInArrow(*settle(parts, CROWD)), "runs")
+    texts = dealt.cogroup(settled.where("not settled and not crowded").groupBy("shard")).applyInArrow(*fetch(window, parts))
     compared = texts.groupBy("bucket").applyInArrow(*compare(window, parts))
     found = settled.where("settled").select(compared.columns).unionByName(compared)
+    crowded = settled.where("crowded")
+    if not crowded.isEmpty():
+        hashed = stored(dealt.cogroup(crowded.groupBy("shard")).applyInArrow(*hash_windows(window)), "windows")
+        recurring = hashed.mapInArrow(*ask(parts)).groupBy("bucket").applyInArrow(answer, columns("shard", {"hash": np.uint64}))
+        found = found.unionByName(hashed.groupBy("shard").cogroup(recurring.groupBy("shard")).applyInArrow(*pick(parts)))
     return dealt.cogroup(found.groupBy("shard")).applyInArrow(*cut(window))
 
 

@@ -59,7 +59,11 @@ def test_passages(rows, docs):
     same(substrings.remove_repeated_passages(docs), want)
 
 
-def test_bytes(rows, docs):
+@pytest.mark.parametrize("crowd", [repeated_bytes.CROWD, 1])
+def test_bytes(rows, docs, monkeypatch, crowd):
+    """Also with all runs of shared anchors compared by hashes, as those of very common passages are."""
+    monkeypatch.setattr(repeated_bytes, "CROWD", crowd)
+    monkeypatch.setattr(repeated_bytes, "BUCKET_BYTES", 50_000)
     texts = [(i, (t or "").encode()) for i, t, *_ in rows]
     count = Counter(t[s:s + 400] for _, t in texts for s in range(len(t) - 399))
     want = []
