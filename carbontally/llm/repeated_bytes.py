@@ -298,7 +298,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     found = settled.where("settled").select(compared.columns).unionByName(compared)
     crowded = settled.where("crowded")
     if not crowded.isEmpty():
-        hashed = stored(dealt.cogroup(crowded.groupBy("shard")).applyInArrow(*hash_windows(window)), "windows")
+        # Hashed twice rather than stored: both uses then share the shuffle of the documents with the steps around them.
+        hashed = dealt.cogroup(crowded.groupBy("shard")).applyInArrow(*hash_windows(window))
         recurring = hashed.mapInArrow(*ask(parts)).groupBy("bucket").applyInArrow(answer, columns("shard", {"hash": np.uint64}))
         found = found.unionByName(hashed.groupBy("shard").cogroup(recurring.groupBy("shard")).applyInArrow(*pick(parts)))
     return dealt.cogroup(found.groupBy("shard")).applyInArrow(*cut(window))
