@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbontally.llm.components import connected_components
@@ -74,8 +74,8 @@ def list_keys(shingles: np.ndarray) -> np.ndarray:
 def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [(set_id(s), len(s)) for s in shingle_sets(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([s for s, _ in sets], pa.int64()),
-                                          pa.array([n for _, n in sets], pa.int64())], ["doc_id", "set_id", "n_shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), pa.array([s for s, _ in sets], pa.int64()),
+                                          pa.array([n for _, n in sets], pa.int64())], ["row", "doc_id", "set_id", "n_shingles"])
 
 
 def index_lists(buckets: int):
@@ -163,6 +163,10 @@ def join_groups(table: pa.Table) -> pa.Table:
     return pa.table({"set_id": pa.array([i for i, _ in found], pa.int64()), "least": pa.array([x for _, x in found], pa.int64())})
 
 
+def row_key() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
 
@@ -172,10 +176,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``doc_id`` that links reach. Null texts and texts without words link with
     nothing. A null ``doc_id`` takes part but names no component, unless alone.
     """
+    return grouped_rows(docs).drop("row")
+
+
+def grouped_rows(docs: DataFrame) -> DataFrame:
+    """The result of `near_duplicates` with ``row``, each row's `row_key`."""
     docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text")
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = -(-size // BUCKET_BYTES) or 1
-    rows = stored(docs.mapInArrow(describe, "doc_id long, set_id long, n_shingles long"), "sets")
+    rows = stored(docs.withColumn("row", row_key()).mapInArrow(describe, "row long, doc_id long, set_id long, n_shingles long"), "sets")
     sets = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     lists = docs.mapInArrow(index_lists(buckets), "bucket int, list binary, set binary")
     groups = connected_components(lists.groupBy("bucket").applyInArrow(meetings, "a long, b long"))
@@ -186,16 +195,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     joined = texts.groupBy("bucket").applyInArrow(join_groups, "set_id long, least long")
     named = sets.join(joined, "set_id", "left").select("set_id", F.coalesce("least", "first").alias("least"))
     return rows.join(named, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+        "row", "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` less near duplicates: of each group, the row with the
     smallest ``doc_id`` stays. Of rows equal in id and text one stays. Rows
     without an id stay, as do texts without words."""
-    found = near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct()
+    found = grouped_rows(docs).where("component_id <> doc_id").select(F.col("row").alias("row_")).distinct()
     gone = small(stored(found, "copies"), 20)
-    kept = docs.join(gone, "doc_id", "left_anti").select(docs.columns).withColumn("row_", F.xxhash64("doc_id", "text"))
+    kept = docs.withColumn("row_", row_key()).join(gone, "row_", "left_anti")
     # Only rows that are repeated travel to be compared, not all texts.
     repeated = small(stored(kept.groupBy("row_").count().where("count > 1").select("row_"), "repeated"), 20)
     once = kept.join(repeated, "row_", "left_anti")

@@ -98,6 +98,13 @@ def test_near_duplicates(rows, docs):
     assert kept.columns == docs.columns and kept.where("doc_id = 20").count() == 0 and kept.where("doc_id = 0").count() == 1
 
 
+def test_near_duplicates_with_one_id(spark):
+    """A text stays when another one with its id is a near duplicate."""
+    text, other = prose(60), prose(60)
+    docs = spark.createDataFrame([(1, text), (2, f"{text} end"), (2, other)], "doc_id int, text string")
+    same(near_duplicates.one_of_each(docs), [(1, text), (2, other)])
+
+
 def test_lines(spark, rows, docs):
     listed = sorted({(order(i), n, hash(t), frozenset(w)) for i, t, *_ in rows for n, line in enumerate((t or "").split("\n"))
                      if (w := re.findall(r"[^ \t\r]+", line))})
