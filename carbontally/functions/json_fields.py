@@ -28,6 +28,15 @@ DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _NUMERIC_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
+def whole_number(text, name: str, scale: int, options: dict | None = None) -> Column:
+    """The integer part of a JSON object's number, as a bigint.
+
+    Read as a decimal of 38 digits, ``scale`` of them after the point, as a
+    double would round ``1.99999999999999999`` up. Null for larger numbers.
+    """
+    return F.from_json(text, f"{name} decimal(38,{scale})", options or {})[name].try_cast("bigint")
+
+
 def parse_body(body) -> Column:
     """Strict JSON body as VARIANT; null for anything that is not one object.
 
@@ -54,7 +63,7 @@ def int_like_field(variant, name: str, body=None) -> Column:
     is_number = kind.isin(*_NUMERIC_VARIANTS) | F.startswith(kind, F.lit("DECIMAL"))
     as_number = F.try_variant_get(field, "$", "bigint")
     if body is not None:
-        exact = F.from_json(body, f"{name} decimal(38,18)")[name].try_cast("bigint")
+        exact = F.coalesce(whole_number(body, name, 28), whole_number(body, name, 18))
         as_number = F.when(kind.isin("FLOAT", "DOUBLE"), exact).otherwise(as_number)
     text = F.try_variant_get(field, "$", "string")
     digits = F.regexp_extract(text, LEADING_INTEGER, 1)
@@ -90,6 +99,12 @@ def parse_message(value) -> Column:
     return F.when(looks_like_object & complete, F.get(both, F.lit(0)))
 
 
+def has_field(value, name: str) -> Column:
+    """Whether a message that `parse_message` accepts has a field of this name, null or not."""
+    fields = F.from_json(F.trim(value, F.lit(" \t\r\n")), "map<string,string>", RELAXED_JSON)
+    return F.coalesce(F.map_contains_key(fields, name), F.lit(False))
+
+
 def decimal_text_to_double(text) -> Column:
     """A field text that spells a decimal number, as a double; else null."""
     return F.when(F.regexp_like(text, F.lit(DECIMAL_TEXT)), text.try_cast("double"))
@@ -135,7 +150,11 @@ def _decode_stages(value: str) -> list[dict[str, Column]]:
         {"_org_text": c("_m.organizationId"), "_val_text": c("_m.value"),
          "payload_timestamp": c("_m.timestamp"), "_is_object": c("_m").isNotNull()},
         {"_org_num": decimal_text_to_double(c("_org_text")), "_val_num": decimal_text_to_double(c("_val_text"))},
-        {"_org_long": c("_org_num").try_cast("bigint"),
+        # Only a fraction that the double lost can have moved the id to the next integer.
+        {"_org_long": F.when(c("_org_num").isNotNull(), F.coalesce(
+            c("_org_text").try_cast("bigint"),
+            F.when(c("_org_num") == F.floor(c("_org_num")), whole_number(c(value), "organizationId", 28, RELAXED_JSON)),
+            c("_org_num").try_cast("bigint"))),
          "_val_finite": c("_val_num").isNotNull() & ~F.isnan(c("_val_num"))
          & (F.abs(c("_val_num")) != float("inf"))},
         {"reason": F.when(c(value).isNull(), F.lit("null message"))

@@ -58,4 +58,10 @@ JOBS = {
     "stream_events_per_minute": streams.stream_events_per_minute,
     "stream_submission_ingest": streams.stream_submission_ingest,
     "ingest_to_totals": streams.ingest_to_totals,
+    "stream_raw_and_totals": streams.stream_raw_and_totals,
+    "organization_requests_in_order": organizations.organization_requests_in_order,
+    "monthly_trend_report": reports.monthly_trend_report,
+    "totals_without_load_tests": load.totals_without_load_tests,
+    "dual_write_audit": reports.dual_write_audit,
+    "organization_month_gaps": reports.organization_month_gaps,
 }

@@ -7,6 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carbontally.functions.json_fields import has_field
+from carbontally.operators.decode import decode_messages
+
 # The declared constraints: not-null columns, primary keys and the one
 # foreign key (raw events -> organizations). Totals have no foreign key.
 NOT_NULL = {
@@ -96,3 +99,19 @@ ORPHAN_TOTALS_SQL = """
 SELECT t.organization_id, t.month, t.total_emissions FROM emission_totals t
 WHERE NOT EXISTS (SELECT 1 FROM organization o WHERE o.id = t.organization_id)
 """
+
+
+def dual_write_audit(messages: DataFrame, emission: DataFrame) -> DataFrame:
+    """(organization, value) pairs that the topic and the raw table hold unequally often.
+
+    Ingest writes each event to both without a common id or clock, so events
+    are compared as multisets. Messages with a ``timestamp`` field, even a null
+    one, come from load tests, which skip the raw table. Both sides are counted in one aggregate, which
+    combines in each task first; grouping treats -0 as 0 and NaN as equal to itself.
+    """
+    decoded = decode_messages(messages.withColumn("message", F.col("value")), keep=("message",))
+    published = decoded.where(F.col("accepted") & F.col("payload_timestamp").isNull() & ~has_field("message", "timestamp"))
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    both = published.select(F.col("organization_id").cast("bigint").alias("organization_id"), "value", one.alias("p"), none.alias("s")).unionByName(
+        emission.select("organization_id", "value", none.alias("p"), one.alias("s")))
+    return both.groupBy("organization_id", "value").agg(F.sum("p").alias("published"), F.sum("s").alias("stored")).where("published <> stored")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbontally.functions.timefmt import floor_rate, iso_utc_millis
@@ -30,6 +30,13 @@ def _hash(run_id, kind: str, seq):
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
 
 
+def event_fields(run_id, ids, seq) -> list[Column]:
+    """Organization and value of a run's event ``seq``; they depend on nothing else."""
+    at = F.pmod(_hash(run_id, "org", seq), F.size(ids)) + 1
+    return [F.element_at(ids, at.cast("int")).cast("bigint").alias("organization_id"),
+            F.pmod(_hash(run_id, "val", seq), F.lit(1000)).cast("bigint").alias("value")]
+
+
 def synthetic_events(load_runs: DataFrame, chunk: int = CHUNK) -> DataFrame:
     """Every run's events: ``seq`` 0..N-1 with a seeded organization and value.
 
@@ -48,11 +55,7 @@ def synthetic_events(load_runs: DataFrame, chunk: int = CHUNK) -> DataFrame:
     seqs = spread.select(
         "run_id", "ids",
         F.explode(F.sequence(F.col("start"), F.least(F.col("start") + chunk, F.col("n")) - 1)).alias("seq"))
-    org_pos = F.pmod(_hash(F.col("run_id"), "org", F.col("seq")), F.size("ids"))
-    return seqs.select(
-        "run_id", "seq",
-        F.element_at(F.col("ids"), (org_pos + 1).cast("int")).cast("bigint").alias("organization_id"),
-        F.pmod(_hash(F.col("run_id"), "val", F.col("seq")), F.lit(1000)).cast("bigint").alias("value"))
+    return seqs.select("run_id", "seq", *event_fields(F.col("run_id"), F.col("ids"), F.col("seq")))
 
 
 def synthetic_org_summary(events: DataFrame) -> DataFrame:
@@ -106,6 +109,20 @@ def delivery_errors(delivery_log: DataFrame) -> DataFrame:
     return failed.groupBy("run_id", "error").agg(F.count(F.lit(1)).alias("count"))
 
 
+def delivered_load(load_runs: DataFrame, delivery_log: DataFrame) -> DataFrame:
+    """``organization_id``, ``value`` and ``sent_at`` of the load-test events that reached the topic.
+
+    An event follows from its run and number, so the log's rows are enough to
+    tell what was sent; no run is generated again. Log rows beyond a run's events
+    name none. Events that no consumer accepts, without an organization or with one beyond 32 bits, are left out.
+    """
+    sent = distinct_sends(delivery_log).where("ok = 1")
+    runs = run_parameters(load_runs).where(F.size("ids") > 0).select("run_id", "n", "ids")
+    events = sent.join(runs, "run_id").where("seq >= 0 and seq < n").select(
+        "sent_at", *event_fields(F.col("run_id"), F.col("ids"), F.col("seq")))
+    return events.where(F.col("organization_id").between(-2**31, 2**31 - 1))
+
+
 # Waves per block of the two-level running sums in delivery_progress.
 WAVES_PER_BLOCK = 4096
 
@@ -155,6 +172,20 @@ def delivery_progress(load_runs: DataFrame, delivery_log: DataFrame,
         floor_rate(F.col("successful"), F.col("requested_at"), F.col("last_sent")).alias("throughput"))
 
 
+TOTALS_WITHOUT_LOAD_TESTS_SQL = """
+WITH runs AS (
+  SELECT run_id, coalesce(number_of_messages, 100000) AS n, coalesce(organization_ids, [1, 2, 3]) AS ids FROM load_runs),
+sent AS (SELECT DISTINCT run_id, seq, sent_at FROM delivery_log WHERE error IS NULL),
+ev AS (
+  SELECT strftime(sent_at, '%Y-%m') AS month,
+    ids[(('0x' || substr(md5(run_id::VARCHAR || ':org:' || seq::VARCHAR), 1, 8))::UBIGINT % len(ids))::BIGINT + 1] AS org,
+    (('0x' || substr(md5(run_id::VARCHAR || ':val:' || seq::VARCHAR), 1, 8))::UBIGINT % 1000)::BIGINT AS value
+  FROM sent JOIN runs USING (run_id) WHERE seq >= 0 AND seq < n AND len(ids) > 0),
+l AS (SELECT org AS organization_id, month, sum(value)::DOUBLE AS s FROM ev WHERE org BETWEEN -2147483648 AND 2147483647 GROUP BY 1, 2)
+SELECT organization_id, month, coalesce(s, 0) AS load_test_total, coalesce(total_emissions, 0) - coalesce(s, 0) AS total_emissions
+FROM emission_totals FULL JOIN l USING (organization_id, month)
+"""
+
 SYNTHETIC_ORG_SUMMARY_SQL = """
 WITH runs AS (
   SELECT run_id, coalesce(number_of_messages, 100000) AS n,

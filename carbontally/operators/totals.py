@@ -132,6 +132,13 @@ def totals_difference(stored: DataFrame, emission: DataFrame) -> DataFrame:
         (F.coalesce(F.col("stored_total"), F.lit(0.0)) - F.coalesce(raw_total, F.lit(0.0))).alias("difference"))
 
 
+def without_values(stored: DataFrame, values: DataFrame, clock: str) -> DataFrame:
+    """Stored totals less the monthly sums of ``values``, which are shown as ``load_test_total``."""
+    merged = merge_parts(stored_as_parts(stored), delta_as_parts(monthly_sums(values, clock=clock)))
+    taken = F.coalesce(sums.parts_to_double(), F.lit(0.0))
+    return merged.select(*KEY, taken.alias("load_test_total"), (F.coalesce("base_total", F.lit(0.0)) - taken).alias("total_emissions"))
+
+
 MONTHLY_TOTALS_SQL = """
 SELECT organization_id,
        strftime("timestamp", '%Y-%m') AS month,

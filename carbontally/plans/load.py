@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carbontally.config import run_dir
 from carbontally.functions.timefmt import utc_now
 from carbontally.operators import load as L
+from carbontally.operators.totals import without_values
 from carbontally.sources import topic as topic_io
 from carbontally.sources.tables import read_table
 
@@ -53,3 +54,12 @@ def load_test_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     (published.select("run_id", "seq", "sent_at", F.lit(None).cast("string").alias("error"))
      .write.parquet(f"{out}/delivery_log"))
     return published.select("run_id", "seq", "organization_id", "value", "message")
+
+
+def totals_without_load_tests(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The stored totals without what load tests added to them, written as a new table."""
+    sent = L.delivered_load(read_table(spark, tables_dir, "load_runs"), read_table(spark, tables_dir, "delivery_log"))
+    cleaned = without_values(read_table(spark, tables_dir, "emission_totals"), sent, "sent_at")
+    target = target or f"{run_dir(spark, 'totals_without_load_tests')}/totals"
+    cleaned.write.parquet(target)
+    return spark.read.schema(cleaned.schema).parquet(target)

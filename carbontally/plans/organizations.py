@@ -7,9 +7,11 @@ never over its inputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carbontally.config import run_dir
 from carbontally.operators import organizations as O
+from carbontally.operators.request_replay import OUTCOME, events_after, organizations_after, replay_requests
 from carbontally.schemas import EMISSION, ORGANIZATION
 from carbontally.sources.tables import read_table
 
@@ -43,3 +45,18 @@ def organization_rekey(spark: SparkSession, tables_dir: str) -> DataFrame:
     O.rekey(organization, judged, "id").write.parquet(f"{out}/organization")
     O.rekey(read_table(spark, tables_dir, "emission"), judged, "organization_id").write.parquet(f"{out}/emission")
     return spark.read.schema(EMISSION).parquet(f"{out}/emission").select("id", "organization_id")
+
+
+def organization_requests_in_order(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all admin requests one after another; returns which ones applied.
+
+    Writes ``organization`` and ``emission`` as they stand afterwards under
+    ``target``. Stored totals keep their ids, as they refer to no organization.
+    """
+    requests, organization, emission = (read_table(spark, tables_dir, t) for t in ("org_requests", "organization", "emission"))
+    out = target or run_dir(spark, "organization_requests")
+    replay_requests(requests, organization, emission).write.parquet(f"{out}/outcome")
+    outcome = spark.read.schema(OUTCOME).parquet(f"{out}/outcome")
+    organizations_after(organization, requests, outcome).write.parquet(f"{out}/organization")
+    events_after(emission, outcome).write.parquet(f"{out}/emission")
+    return outcome.where("kind = 'request'").select(F.col("key").alias("request_id"), "applied")

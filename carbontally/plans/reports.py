@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carbontally.config import run_dir
-from carbontally.operators import integrity, organizations, reports, totals
+from carbontally.operators import integrity, organizations, reports, totals, trends
 from carbontally.sinks import files
-from carbontally.sources.tables import read_table
+from carbontally.sources.tables import read_for_parsing, read_table
 
 
 def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,3 +132,21 @@ def duplicate_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def organization_emission_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return organizations.organization_emission_chunks(read_table(spark, tables_dir, "organization"),
                                                       read_table(spark, tables_dir, "emission"))
+
+
+def monthly_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each organization's monthly total, change from the month before, year to date, and rank in the month."""
+    parts = totals.monthly_sums(read_table(spark, tables_dir, "emission"))
+    path = run_dir(spark, "monthly_trend_report")
+    trends.dealt_by_rank(trends.with_history(parts)).write.parquet(path)
+    return trends.trend_columns(trends.ranked(spark.read.parquet(path)))
+
+
+def organization_month_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which an organization's raw events break off, to spot ingest outages."""
+    return trends.month_gaps(read_table(spark, tables_dir, "emission"))
+
+
+def dual_write_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events that are more often in the topic than in the raw table, or the other way round."""
+    return integrity.dual_write_audit(read_for_parsing(spark, tables_dir, "topic_messages"), read_table(spark, tables_dir, "emission"))

@@ -72,18 +72,30 @@ def write_batch(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet",
 
     Returns the path of the batch's committed attempt.
     """
-    spark = df.sparkSession
+    def save(folder: str) -> None:
+        w = df.write.mode("errorifexists").format(fmt)
+        if max_records_per_file:
+            w = w.option("maxRecordsPerFile", str(max_records_per_file))
+        w.save(folder)
+
+    return publish_batch(df.sparkSession, base, batch_id, save)
+
+
+def publish_batch(spark: SparkSession, base: str, batch_id: int, save: Callable[[str], None]) -> str:
+    """Publish what ``save`` writes to the folder it is given, once for each batch.
+
+    ``save`` may write several tables there: one rename makes all of them
+    visible, so readers find either the whole batch or nothing of it.
+    """
     done = _published(spark, batch_path(base, batch_id))
     if done is not None:
         return done
     attempt = f"attempt={uuid.uuid4().hex[:12]}"
     staging = f"{base}/_attempts/batch_id={int(batch_id)}/{attempt}"
-    w = df.write.mode("errorifexists").format(fmt)
-    if max_records_per_file:
-        w = w.option("maxRecordsPerFile", str(max_records_per_file))
-    w.save(staging)
+    save(staging)
     final = f"{batch_path(base, batch_id)}/{attempt}"
     jvm, src, fs = _fs(spark, staging)
+    fs.create(jvm.org.apache.hadoop.fs.Path(src, "_SUCCESS"), True).close()
     dst = jvm.org.apache.hadoop.fs.Path(final)
     fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
@@ -92,16 +104,18 @@ def write_batch(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet",
 
 
 def read_batches(spark: SparkSession, base: str, schema, fmt: str = "parquet",
-                 since: int | None = None) -> DataFrame | None:
+                 since: int | None = None, table: str | None = None) -> DataFrame | None:
     """One committed attempt per batch of ``base`` (from batch ``since`` on),
-    with a ``batch_id`` column; None when there is none."""
+    with a ``batch_id`` column; None when there is none. ``table`` names one of
+    several tables that the batches hold, in folders ``table=<name>``."""
     from pyspark.sql import types as T
-    paths = [path for _, path in sorted(committed_attempts(spark, base, since).items())]
+    paths = [f"{path}/table={table}" if table else path for _, path in sorted(committed_attempts(spark, base, since).items())]
     if not paths:
         return None
     fields = [f for f in schema.fields if f.name not in ("batch_id", "attempt")]
-    full = T.StructType(fields + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
-    return (spark.read.schema(full).format(fmt).option("basePath", base).load(paths).drop("attempt"))
+    full = T.StructType(fields + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
+                        + [T.StructField("table", T.StringType())] * bool(table))
+    return (spark.read.schema(full).format(fmt).option("basePath", base).load(paths).drop("attempt", "table"))
 
 
 def with_retries(action: Callable[[int], None], retries: int = MAX_RETRIES, pause_s: float = 0.2) -> None:
