@@ -26,7 +26,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbontally.llm.substrings import ids_of
 from carbontally.llm.suffix_order import suffix_order
 from carbontally.llm.tables import read, stored
 from carbontally.llm.words import BYTE_CODES, Piece, deal, gathered, mix, pieces, running, span_hash, windows_minimum
@@ -37,8 +36,8 @@ BUCKET_BYTES = 6 << 20
 CROWD = 4096
 
 #: Columns of runs and their types; ``offset`` is the anchor's place in the run.
-RUN = {"anchor": np.uint64, "doc": np.int64, "tag": np.uint16, "place": np.int64, "size": np.uint16, "offset": np.uint16}
-FOUND = {k: RUN[k] for k in ("doc", "tag", "place", "size")}
+RUN = {"anchor": np.uint64, "row": np.int64, "place": np.int64, "size": np.uint16, "offset": np.uint16}
+FOUND = {k: RUN[k] for k in ("row", "place", "size")}
 
 
 def columns(key: str, kinds: dict[str, type]) -> str:
@@ -50,14 +49,9 @@ def table_of(key: str, kinds: dict[str, type], dealt: list[dict[int, dict[str, b
     return pa.Table.from_pylist([{key: k} | row | more for part in dealt for k, row in part.items()], schema)
 
 
-def shard_of(docs: np.ndarray, shards: int) -> np.ndarray:
-    return (mix(docs.astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
-
-
-def tagged(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
-    """Running sums of a piece, and a tag for each text that tells rows of one id apart."""
-    sums = running(BYTE_CODES[piece.data])
-    return sums, span_hash(sums, piece.offsets[:-1], piece.offsets[1:]).astype(np.uint16)
+def rows_of(table: pa.Table) -> np.ndarray:
+    """The documents' keys, hashes of id and text."""
+    return table["row"].combine_chunks().to_numpy()
 
 
 def file_runs(window: int, buckets: int):
@@ -65,13 +59,13 @@ def file_runs(window: int, buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = ids_of(batch.column("doc_id"))
+            rows, parts = batch.column("row").to_numpy(), []
             for piece in pieces(batch.column("text")):
                 n = len(piece.data)
                 starts = np.flatnonzero(np.arange(n) + window <= np.repeat(piece.offsets[1:], np.diff(piece.offsets)))
                 if not len(starts):
                     continue
-                sums, tags = tagged(piece)
+                sums = running(BYTE_CODES[piece.data])
                 short = np.arange(n - ANCHOR + 1)
                 hashes = span_hash(sums, short, short + ANCHOR)
                 at = windows_minimum(hashes, starts, window - ANCHOR + 1)
@@ -79,11 +73,13 @@ def file_runs(window: int, buckets: int):
                 size, begin, anchor = np.diff(np.append(head, len(at))), starts[head], hashes[at[head]]
                 offset = at[head] - begin
                 row = np.searchsorted(piece.offsets, begin, "right") - 1
-                dealt = deal((anchor % np.uint64(buckets)).astype(np.int64), {
-                    "anchor": anchor, "doc": ids[piece.rows][row], "tag": tags[row], "place": begin - piece.offsets[row],
+                parts.append({
+                    "anchor": anchor, "row": rows[piece.rows][row], "place": begin - piece.offsets[row],
                     "size": size.astype(np.uint16), "offset": offset.astype(np.uint16),
                     "whole": mix(span_hash(sums, begin, begin + size - 1 + window) + offset.astype(np.uint64))})
-                yield from table_of("bucket", kinds, [dealt]).to_batches()
+            if parts:
+                runs = {k: np.concatenate([p[k] for p in parts]) for k in kinds}
+                yield from table_of("bucket", kinds, [deal((runs["anchor"] % np.uint64(buckets)).astype(np.int64), runs)]).to_batches()
     return run, columns("bucket", kinds)
 
 
@@ -97,7 +93,7 @@ def settle(shards: int, crowd: int):
         contents = np.bincount(anchor[first])[anchor[first]]
         mixed, crowded = first[(contents > 1) & (contents <= crowd)], first[contents > max(crowd, 1)]
         whole = np.flatnonzero(copies[which] > 1)
-        shard = shard_of(runs["doc"], shards)
+        shard = runs["row"] % shards
         parts = []
         for rows, settled, many in ((whole, True, False), (mixed, False, False), (crowded, False, True)):
             kept = {k: runs[k][rows] for k in (FOUND if settled else RUN)}
@@ -112,17 +108,16 @@ def fetch(window: int, buckets: int):
     kinds = RUN | {"text": np.uint8}
 
     def run(docs: pa.Table, runs: pa.Table) -> pa.Table:
-        rows, ids = {}, ids_of(docs["doc_id"].combine_chunks())
+        texts_at, keys = {}, rows_of(docs)
         for piece in pieces(docs["text"].combine_chunks()):
-            tags, data = tagged(piece)[1], piece.data.tobytes()
-            for i, (a, b) in enumerate(zip(piece.offsets[:-1].tolist(), piece.offsets[1:].tolist())):
-                rows[int(ids[piece.first + i]), int(tags[i])] = (data, a)
+            data = piece.data.tobytes()
+            texts_at.update((row, (data, start)) for row, start in zip(keys[piece.rows].tolist(), piece.offsets.tolist()))
         found = {k: gathered(runs[k], kind) for k, kind in RUN.items()}
         bucket = (found["anchor"] % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         texts: dict[int, list[bytes]] = {}
-        for b, doc, tag, place, size in zip(bucket[order].tolist(), *(found[k][order].tolist() for k in ("doc", "tag", "place", "size"))):
-            data, start = rows[doc, tag]
+        for b, row, place, size in zip(bucket[order].tolist(), *(found[k][order].tolist() for k in FOUND)):
+            data, start = texts_at[row]
             texts.setdefault(b, []).append(data[start + place:start + place + size - 1 + window])
         dealt = deal(bucket, found)
         return table_of("bucket", kinds, [{b: x | {"text": b"".join(texts[b])} for b, x in dealt.items()}])
@@ -155,8 +150,8 @@ def windows_found(runs: dict[str, np.ndarray], run_of: np.ndarray, k: np.ndarray
     """Windows ``k`` of the runs ``run_of``, neighbours together, dealt out by document."""
     head = np.flatnonzero(np.append(True, (np.diff(run_of) != 0) | (np.diff(k) != 1))) if len(k) else k
     which = run_of[head]
-    return table_of("shard", FOUND, [deal(shard_of(runs["doc"][which], shards), {
-        "doc": runs["doc"][which], "tag": runs["tag"][which], "place": runs["place"][which] + k[head],
+    return table_of("shard", FOUND, [deal(runs["row"][which] % shards, {
+        "row": runs["row"][which], "place": runs["place"][which] + k[head],
         "size": np.diff(np.append(head, len(k))).astype(np.uint16)})])
 
 
@@ -193,15 +188,14 @@ def hash_windows(window: int):
     def run(docs: pa.Table, runs: pa.Table) -> pa.Table:
         if not len(runs):
             return table_of("shard", kinds, [])
-        found, ids = {k: gathered(runs[k], kind) for k, kind in FOUND.items()}, ids_of(docs["doc_id"].combine_chunks())
-        wanted: dict[tuple[int, int], list[int]] = {}
-        for i, key in enumerate(zip(found["doc"].tolist(), found["tag"].tolist())):
+        found, keys = {k: gathered(runs[k], kind) for k, kind in FOUND.items()}, rows_of(docs)
+        wanted: dict[int, list[int]] = {}
+        for i, key in enumerate(found["row"].tolist()):
             wanted.setdefault(key, []).append(i)
         order, hashes = [], []
         for piece in pieces(docs["text"].combine_chunks()):
-            sums, tags = tagged(piece)
-            rows = [(i, a) for n, a in enumerate(piece.offsets[:-1].tolist())
-                    for i in wanted.pop((int(ids[piece.first + n]), int(tags[n])), ())]
+            sums = running(BYTE_CODES[piece.data])
+            rows = [(i, a) for key, a in zip(keys[piece.rows].tolist(), piece.offsets.tolist()) for i in wanted.pop(key, ())]
             if rows:
                 which, start = np.array(rows).T
                 run_of, k = numbered(found["size"][which].astype(np.int64))
@@ -251,16 +245,15 @@ def cut(window: int):
     """Removes the windows found from a shard's documents."""
     def run(docs: pa.Table, found: pa.Table) -> pa.Table:
         runs = {k: gathered(found[k], kind) for k, kind in FOUND.items()}
-        order = np.lexsort((runs["tag"], runs["doc"]))
-        doc, tag, place, size = (runs[k][order].astype(np.int64) for k in FOUND)
-        cuts = np.append(np.flatnonzero(np.append(True, (np.diff(doc) != 0) | (np.diff(tag) != 0))), len(doc)) if len(doc) else []
-        spans = {(int(doc[a]), int(tag[a])): (place[a:b], size[a:b]) for a, b in zip(cuts[:-1], cuts[1:])}
-        ids, out = ids_of(docs["doc_id"].combine_chunks()), []
+        order = np.argsort(runs["row"])
+        row, place, size = (runs[k][order].astype(np.int64) for k in FOUND)
+        cuts = np.append(np.flatnonzero(np.append(True, row[1:] != row[:-1])), len(row)) if len(row) else []
+        spans = {int(row[a]): (place[a:b], size[a:b]) for a, b in zip(cuts[:-1], cuts[1:])}
+        keys, out = rows_of(docs), []
         for piece in pieces(docs["text"].combine_chunks()):
-            tags = tagged(piece)[1]
             for i, (a, b) in enumerate(zip(piece.offsets[:-1].tolist(), piece.offsets[1:].tolist())):
                 text = piece.data[a:b]
-                place, size = spans.get((int(ids[piece.first + i]), int(tags[i])), (None, None))
+                place, size = spans.get(int(keys[piece.first + i]), (None, None))
                 if place is None:
                     out.append((b - a, 0, 0, text.tobytes()))
                     continue
@@ -284,13 +277,10 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     their texts, and equal rows count as repeats. ``window`` is at least 128.
     """
     docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text")
+    docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = -(-size // BUCKET_BYTES) or 1
-
-    def shard(ids: pa.Array) -> pa.Array:
-        return pa.array(shard_of(ids_of(ids), parts).astype(np.int32))
-
-    dealt = docs.withColumn("shard", F.arrow_udf(shard, "int")("doc_id")).groupBy("shard")
+    dealt = docs.withColumn("shard", F.pmod("row", F.lit(parts)).cast("int")).groupBy("shard")
     filed = docs.mapInArrow(*file_runs(window, parts)).groupBy("bucket")
     settled = stored(filed.applyInArrow(*settle(parts, CROWD)), "runs")
     texts = dealt.cogroup(settled.where("not settled and not crowded").groupBy("shard")).applyInArrow(*fetch(window, parts))

@@ -33,11 +33,11 @@ from tokenizers import Tokenizer
 
 from carbontally.config import run_dir
 from carbontally.llm.tables import read, small
-from carbontally.llm.words import BYTE_CODES, NOT_SPACE, PIECE_BYTES, Piece, pieces, running, span_hash
+from carbontally.llm.words import BYTE_CODES, NOT_SPACE, Piece, pieces, running, span_hash
 
 TOKENIZER, END_ID = "word_bpe_49k.json", 1
-#: Text for one task, in bytes.
-PART_BYTES = 16 << 20
+#: Text for one task and for one block, in bytes.
+PART_BYTES, BLOCK_BYTES = 16 << 20, 1 << 20
 #: Ids compressed by one grammar at most.
 SEGMENT_IDS = 1 << 19
 #: Pairs that occur less often are not replaced.
@@ -119,13 +119,13 @@ def encoder(tokenizer: str) -> WordEncoder:
 
 
 def parts_of(piece: Piece) -> Iterator[Piece]:
-    """A text longer than a piece in parts that end at white space; other pieces as they are."""
-    if len(piece.data) <= PIECE_BYTES or len(piece.offsets) > 2:
+    """A text longer than a block in parts that end at white space; other pieces as they are."""
+    if len(piece.data) <= BLOCK_BYTES or len(piece.offsets) > 2:
         yield piece
         return
     spaces, start = np.flatnonzero(~NOT_SPACE[piece.data]), 0
     while start < len(piece.data):
-        k = np.searchsorted(spaces, start + PIECE_BYTES)
+        k = np.searchsorted(spaces, start + BLOCK_BYTES)
         end = int(spaces[k]) + 1 if k < len(spaces) else len(piece.data)
         yield Piece(piece.data[start:end], np.array([0, end - start]), piece.first)
         start = end
@@ -224,7 +224,7 @@ def write_blocks(tokenizer, end_id: int):
         part, block, words = TaskContext.get().partitionId(), 0, encoder(tokenizer.value)
         for batch in batches:
             doc_ids = batch.column("doc_id").to_pylist()
-            for piece in pieces(batch.column("text")):
+            for piece in pieces(batch.column("text"), BLOCK_BYTES):
                 found = [words.encode(p) for p in parts_of(piece)]
                 ids = np.concatenate([i for i, _ in found])
                 sizes = sum(n for _, n in found) if len(found) > 1 else found[0][1]

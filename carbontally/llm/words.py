@@ -1,6 +1,6 @@
 """Words and hashes of whole Arrow text columns, computed with numpy.
 
-Texts are handled as UTF-8 bytes in pieces of about a megabyte (a longer text
+Texts are handled as UTF-8 bytes in pieces of a quarter megabyte (a longer text
 is a piece of its own), so memory does not depend on the batch size.
 Substring hashes are polynomials modulo 2**64 over random byte codes, read in
 constant time from running sums.
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -107,15 +107,15 @@ class Words:
         return i[i + k <= np.repeat(self.bounds[1:], np.diff(self.bounds))]
 
 
-def pieces(texts: pa.Array) -> Iterator[Piece]:
-    """The texts of a column (null counts as empty) in pieces, in order."""
+def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[Piece]:
+    """The texts of a column (null counts as empty) in pieces of ``size`` bytes, in order."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     i = 0
     while i < len(texts):
-        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + PIECE_BYTES, "right")) - 1)
+        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + size, "right")) - 1)
         yield Piece(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], i)
         i = j
 
