@@ -10,8 +10,9 @@ subtrees, and each phrase's count is the total of the leaves below it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ INSIDE_PERCENT = 80
 SCALE = 2_000_000
 #: Suffixes for one group of subtrees, and hash slots by which prefixes are weighed.
 GROUP_SUFFIXES, SLOTS = 1 << 20, 1 << 14
+#: Pieces of text whose counts a task adds up before it sends them.
+PORTION = 32
 #: Bits of the largest table of frequent words or pairs that tasks get: 32 MiB.
 MOST_BITS = 28
 
@@ -80,18 +83,17 @@ def summed(keys: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, n
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(text: Text):
+        ids, at, n = summed(text.ids)
+        return ids, n, text.spelled(at), text.row[at]
+
     for batch in batches:
-        found = []
-        for text in texts_of(batch):
-            ids, at, n = summed(text.ids)
-            found.append((ids, n, text.spelled(at), text.row[at]))
-        if not found:
-            continue
-        ids, at, n = summed(np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found]))
-        words = pa.chunked_array([f[2] for f in found]).combine_chunks().take(pa.array(at))
-        rows = np.concatenate([f[3] for f in found])[at]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids.view(np.int64)), batch.column("lang").take(pa.array(rows)), words, pa.array(n)], ["id", "lang", "word", "n"])
+        for found in batched(map(counted, texts_of(batch)), PORTION):
+            ids, at, n = summed(np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found]))
+            words = pa.chunked_array([f[2] for f in found]).combine_chunks().take(pa.array(at))
+            rows = np.concatenate([f[3] for f in found])[at]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids.view(np.int64)), batch.column("lang").take(pa.array(rows)), words, pa.array(n)], ["id", "lang", "word", "n"])
 
 
 def slot(ids: np.ndarray, bits: int) -> np.ndarray:
@@ -130,8 +132,7 @@ def count_pairs(words, buckets: int):
     """Pairs of frequent words in each batch, dealt out to be added up."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [summed(pair_ids(text, words.value)[1]) for text in texts_of(batch)]
-            if found:
+            for found in batched((summed(pair_ids(text, words.value)[1]) for text in texts_of(batch)), PORTION):
                 ids, _, n = summed(np.concatenate([f[0] for f in found]), np.concatenate([f[2] for f in found]))
                 yield packed_rows("bucket", {"id": 0, "n": 0}, deal((ids % np.uint64(buckets)).astype(np.int64), {"id": ids, "n": n.astype(np.uint32)}))
     return run
@@ -164,28 +165,27 @@ def group_prefixes(pairs: DataFrame, budget: int) -> tuple[np.ndarray, np.ndarra
 
 def file_suffixes(words, pairs, groups):
     """Suffixes that start with frequent pairs, as far as their pairs are frequent, by group."""
+    def suffixes(text: Text):
+        at, ids = pair_ids(text, words.value)
+        often = known(pairs.value, ids)
+        at, ids = at[often], ids[often]
+        goes_on = np.zeros(len(text.ids) + DEPTH, bool)
+        goes_on[at] = True
+        padded = np.append(text.ids, np.zeros(DEPTH, np.uint64))
+        columns, reaches, rest = [padded[at], padded[at + 1]], np.ones(len(at), bool), np.zeros(len(at), np.uint64)
+        for k in range(2, DEPTH):
+            reaches = reaches & goes_on[at + k - 1]
+            columns.append(np.where(reaches, padded[at + k], np.uint64(0)))
+            rest = mix(rest + columns[-1])
+        keys, which, n = summed(mix(ids + rest))
+        return *(c[which] for c in columns), ids[which], rest[which], keys, n
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, spread = groups.value
         for batch in batches:
-            parts = []
-            for text in texts_of(batch):
-                at, ids = pair_ids(text, words.value)
-                often = known(pairs.value, ids)
-                at, ids = at[often], ids[often]
-                goes_on = np.zeros(len(text.ids) + DEPTH, bool)
-                goes_on[at] = True
-                padded = np.append(text.ids, np.zeros(DEPTH, np.uint64))
-                columns, reaches = [padded[at], padded[at + 1]], np.ones(len(at), bool)
-                for k in range(2, DEPTH):
-                    reaches = reaches & goes_on[at + k - 1]
-                    columns.append(np.where(reaches, padded[at + k], np.uint64(0)))
-                rest = mix(columns[2] + mix(sum(columns[3:], np.zeros(len(at), np.uint64))))
-                _, which, n = summed(mix(ids + rest))
-                parts.append(([c[which] for c in columns], ids[which], rest[which], n))
-            if parts:
-                columns = [np.concatenate([p[0][k] for p in parts]) for k in range(DEPTH)]
-                ids, rest, n = (np.concatenate([p[k] for p in parts]) for k in (1, 2, 3))
-                _, which, n = summed(mix(ids + rest), n)
+            for found in batched(map(suffixes, texts_of(batch)), PORTION):
+                *columns, ids, rest, keys, n = map(np.concatenate, zip(*found))
+                _, which, n = summed(keys, n)
                 place = slot(ids[which], SLOTS.bit_length() - 1)
                 group = first[place] + (rest[which] % spread[place].astype(np.uint64)).astype(np.int64)
                 yield packed_rows("group", SUFFIX, deal(group, {f"w{k + 1}": c[which] for k, c in enumerate(columns)} | {"n": n}))
