@@ -33,8 +33,8 @@ WINDOW, PHRASE = 13, 5
 SHARD_BYTES = 6 << 20
 LAST = np.iinfo(np.int64).max
 
-FILED = "bucket int, phrase binary, doc binary, tag binary, place binary, size binary, codes binary"
-PASSAGES = "shard int, doc binary, tag binary, place binary, size binary, first binary"
+FILED = "bucket int, phrase binary, doc binary, row binary, place binary, size binary, codes binary"
+PASSAGES = "shard int, row binary, place binary, size binary, first binary"
 
 
 def ids_of(column: pa.Array) -> np.ndarray:
@@ -43,19 +43,18 @@ def ids_of(column: pa.Array) -> np.ndarray:
 
 
 def word_codes(piece: Piece):
-    """The piece's words, their hashes, and a tag for each text that tells rows of one id apart."""
-    words, sums = piece.words(NOT_SPACE), running(BYTE_CODES[piece.data])
-    tags = span_hash(sums, piece.offsets[:-1], piece.offsets[1:]).astype(np.uint16)
-    return words, span_hash(sums, words.starts, words.ends), tags
+    """The piece's words and their hashes."""
+    words = piece.words(NOT_SPACE)
+    return words, span_hash(running(BYTE_CODES[piece.data]), words.starts, words.ends)
 
 
 def file_windows(window: int, buckets: int):
     """Files the windows of documents by bucket; runs of windows with one phrase travel together."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = ids_of(batch.column("doc_id"))
+            ids, rows = ids_of(batch.column("doc_id")), batch.column("row").to_numpy()
             for piece in pieces(batch.column("text")):
-                words, hashes, tags = word_codes(piece)
+                words, hashes = word_codes(piece)
                 starts = words.windows(window)
                 if not len(starts):
                     continue
@@ -68,11 +67,11 @@ def file_windows(window: int, buckets: int):
                 phrase = phrases[at[head]]
                 bucket = (phrase % np.uint64(buckets)).astype(np.int64)
                 runs = deal(bucket, {
-                    "phrase": phrase, "doc": ids[piece.rows][row], "tag": tags[row],
+                    "phrase": phrase, "doc": ids[piece.rows][row], "row": rows[piece.rows][row],
                     "place": (starts[head] - words.bounds[row]).astype(np.int32), "size": size.astype(np.uint8)})
                 codes = deal(np.repeat(bucket, size), {"codes": span_hash(sums, starts, starts + window).astype(np.uint32)})
                 yield pa.RecordBatch.from_pylist([{"bucket": b} | runs[b] | codes[b] for b in runs], pa.schema(
-                    [("bucket", pa.int32()), *((k, pa.binary()) for k in ("phrase", "doc", "tag", "place", "size", "codes"))]))
+                    [("bucket", pa.int32()), *((k, pa.binary()) for k in ("phrase", "doc", "row", "place", "size", "codes"))]))
     return run
 
 
@@ -80,7 +79,7 @@ def confirm(shards: int):
     """Of one bucket's windows, those that a smaller id has too, by shard of documents."""
     def run(table: pa.Table) -> pa.Table:
         phrase, doc = gathered(table["phrase"], np.uint64), gathered(table["doc"], np.int64)
-        tag, place = gathered(table["tag"], np.uint16), gathered(table["place"], np.int32)
+        row, place = gathered(table["row"], np.int64), gathered(table["place"], np.int32)
         size, codes = gathered(table["size"], np.uint8).astype(np.int64), gathered(table["codes"], np.uint32)
         # Only phrases that stand in several documents.
         order = np.argsort(phrase)
@@ -89,7 +88,7 @@ def confirm(shards: int):
         keep = np.zeros(len(phrase), bool)
         keep[order] = np.repeat(shared, np.diff(np.append(cuts, len(order))))
         codes = codes[np.repeat(keep, size)]
-        phrase, doc, tag, place, size = (x[keep] for x in (phrase, doc, tag, place, size))
+        phrase, doc, row, place, size = (x[keep] for x in (phrase, doc, row, place, size))
         run_of = np.repeat(np.arange(len(size)), size)
         at = place[run_of] + np.arange(len(run_of)) - np.repeat(np.cumsum(size) - size, size)
         key = mix(phrase[run_of] + codes.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
@@ -102,28 +101,27 @@ def confirm(shards: int):
         run_of, at, first = run_of[later], at[later], first[later]
         # Neighbouring windows with one first document are one passage.
         head = np.flatnonzero(np.append(True, (np.diff(run_of) != 0) | (np.diff(at) != 1) | (np.diff(first) != 0))) if len(at) else at
-        found = deal((mix(doc[run_of[head]].astype(np.uint64)) % np.uint64(shards)).astype(np.int64), {
-            "doc": doc[run_of[head]], "tag": tag[run_of[head]], "place": at[head].astype(np.int32),
+        found = deal(row[run_of[head]] % shards, {
+            "row": row[run_of[head]], "place": at[head].astype(np.int32),
             "size": np.diff(np.append(head, len(at))).astype(np.uint8), "first": first[head]})
         return pa.Table.from_pylist([{"shard": k} | v for k, v in found.items()], pa.schema(
-            [("shard", pa.int32()), *((k, pa.binary()) for k in ("doc", "tag", "place", "size", "first"))]))
+            [("shard", pa.int32()), *((k, pa.binary()) for k in ("row", "place", "size", "first"))]))
     return run
 
 
-def passage_automaton(codes: dict[tuple[int, int], list[int]], table: pa.Table, window: int):
+def passage_automaton(codes: dict[int, list[int]], table: pa.Table, window: int):
     """An automaton over word codes of all passages of a shard; each knows its
     length and the first document that has it."""
-    doc, tag = gathered(table["doc"], np.int64), gathered(table["tag"], np.uint16)
-    place, size = gathered(table["place"], np.int32), gathered(table["size"], np.uint8)
-    first = gathered(table["first"], np.int64)
+    row, place = gathered(table["row"], np.int64), gathered(table["place"], np.int32)
+    size, first = gathered(table["size"], np.uint8), gathered(table["first"], np.int64)
     automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    order = np.lexsort((place, first, tag, doc))
-    doc, tag, place, size, first = (x[order] for x in (doc, tag, place, size, first))
-    joined = (np.diff(doc) == 0) & (np.diff(tag) == 0) & (np.diff(first) == 0) & (place[:-1] + size[:-1] == place[1:])
-    head = np.flatnonzero(np.append(True, ~joined)) if len(doc) else np.zeros(0, int)
-    end = (place + size)[np.append(head[1:], len(doc)) - 1] if len(doc) else place
-    for d, t, a, b, f in zip(doc[head].tolist(), tag[head].tolist(), place[head].tolist(), end.tolist(), first[head].tolist()):
-        words = tuple(codes[d, t][a:b + window - 1])
+    order = np.lexsort((place, first, row))
+    row, place, size, first = (x[order] for x in (row, place, size, first))
+    joined = (row[1:] == row[:-1]) & (np.diff(first) == 0) & (place[:-1] + size[:-1] == place[1:])
+    head = np.flatnonzero(np.append(True, ~joined)) if len(row) else np.zeros(0, int)
+    end = (place + size)[np.append(head[1:], len(row)) - 1] if len(row) else place
+    for r, a, b, f in zip(row[head].tolist(), place[head].tolist(), end.tolist(), first[head].tolist()):
+        words = tuple(codes[r][a:b + window - 1])
         automaton.add_word(words, (len(words), f))
     if len(automaton):
         automaton.make_automaton()
@@ -134,20 +132,20 @@ def locate(window: int):
     """Streams a shard's documents through the automaton of its passages."""
     def run(docs: pa.Table, passages: pa.Table) -> pa.Table:
         texts, ids = docs["text"].combine_chunks(), ids_of(docs["doc_id"].combine_chunks())
-        rows, codes = [], {}
+        keys, rows, codes = docs["row"].to_pylist(), [], {}
         for piece in pieces(texts):
-            words, hashes, tags = word_codes(piece)
+            words, hashes = word_codes(piece)
             data, hashes = piece.data.tobytes(), hashes.astype(np.uint32)
             for i, (a, b) in enumerate(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist())):
-                key = (int(ids[piece.first + i]), int(tags[i]))
-                rows.append((key, data, words.starts[a:b], words.ends[a:b]))
+                key = keys[piece.first + i]
+                rows.append((key, int(ids[piece.first + i]), data, words.starts[a:b], words.ends[a:b]))
                 codes[key] = hashes[a:b].tolist()
         automaton = passage_automaton(codes, passages, window)
         n_words, n_removed, kept = [], [], []
-        for (doc, tag), data, starts, ends in rows:
+        for key, doc, data, starts, ends in rows:
             steps = np.zeros(len(starts) + 1, int)
             if len(automaton) and len(starts) >= window:
-                for last, (length, first) in automaton.iter(tuple(codes[doc, tag])):
+                for last, (length, first) in automaton.iter(tuple(codes[key])):
                     if first < doc:
                         steps[last + 1 - length] += 1
                         steps[last + 1] -= 1
@@ -171,15 +169,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     as larger than all others. One row for each row of ``docs``.
     """
     docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text")
+    docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     shards = -(-size // SHARD_BYTES) or 1
     filed = docs.mapInArrow(file_windows(window, shards), FILED)
     passages = filed.groupBy("bucket").applyInArrow(confirm(shards), PASSAGES)
-
-    def shard(ids: pa.Array) -> pa.Array:
-        return pa.array((mix(ids_of(ids).astype(np.uint64)) % np.uint64(shards)).astype(np.int32))
-
-    dealt = docs.withColumn("shard", F.arrow_udf(shard, "int")("doc_id"))
+    dealt = docs.withColumn("shard", F.pmod("row", F.lit(shards)).cast("int"))
     return dealt.groupBy("shard").cogroup(passages.groupBy("shard")).applyInArrow(
         locate(window), "doc_id long, n_words long, n_removed long, kept_text string")
 
