@@ -75,14 +75,15 @@ def meetings(sets: DataFrame) -> DataFrame:
     """Where sets meet: a row for each set and listed pair that another set lists
     too, with ``head``, the earliest set of that list, and ``before``, the set's
     previous pair if that is shared as well."""
-    listed = sets.select(F.posexplode("pairs").alias("at", "pair"), F.struct(
-        F.col("first.last"), F.col("first.doc_id"), F.col("first.line"), "set_id", "size", "bits").alias("own"))
-    listed = listed.withColumn("own", F.col("own").withField("at", F.col("at"))).drop("at")
+    listed = sets.select("set_id", F.posexplode("pairs").alias("at", "pair"))
     same = Window.partitionBy("pair")
-    shared = listed.withColumns({"head": F.min("own").over(same), "n": F.count("*").over(same)}).where("n > 1").drop("n")
+    # Most pairs stand in one line only. They travel with its id alone; the others then get the line's description.
+    shared = listed.withColumn("n", F.count("*").over(same)).where("n > 1").drop("n")
+    own = F.struct("last", "doc_id", "line", "set_id", "size", "bits", "at").alias("own")
+    shared = shared.join(sets.select("set_id", "first.last", "first.doc_id", "first.line", "size", "bits"), "set_id").select("pair", own)
     by_place = Window.partitionBy("own.set_id").orderBy("own.at")
     follows = F.lag("own.at").over(by_place) + 1 == F.col("own.at")
-    return shared.withColumn("before", F.when(follows, F.lag("pair").over(by_place)))
+    return shared.withColumn("before", F.when(follows, F.lag("pair").over(by_place))).withColumn("head", F.min("own").over(same))
 
 
 def bits_apart(x: Column, y: Column) -> Column:
