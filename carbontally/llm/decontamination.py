@@ -8,10 +8,12 @@ the longest such match. Documents are not shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,6 +146,17 @@ def matches(texts: pa.Array, before: list[dict] | None, queries: Queries) -> lis
     return [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)]
 
 
+def indexed_blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The benchmark's suffixes in blocks of bounded size, one after the other."""
+    spark = benchmark.sparkSession
+    total = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    blocks = -(-total // BLOCK_BYTES) or 1
+    block = F.pmod(F.xxhash64("text"), F.lit(blocks))
+    for k in range(blocks):
+        rows = benchmark.where(block == k).select(F.col("item_id").cast("string"), "text").distinct().collect()
+        yield spark.sparkContext.broadcast(index_items([tuple(r) for r in rows]))
+
+
 def find_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with what of ``benchmark`` (``item_id``, ``text``) each text holds.
 
@@ -155,14 +168,8 @@ def find_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     words; items without words match nothing; matches with an item whose id is
     null count as hits without an id. Columns of these names are replaced.
     """
-    spark = docs.sparkSession
-    total = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    blocks = -(-total // BLOCK_BYTES) or 1
-    block = F.pmod(F.xxhash64("text"), F.lit(blocks))
     out = docs
-    for k in range(blocks):
-        rows = benchmark.where(block == k).select(F.col("item_id").cast("string"), "text").distinct().collect()
-        queries = spark.sparkContext.broadcast(index_items([tuple(r) for r in rows]))
+    for k, queries in enumerate(indexed_blocks(benchmark)):
         if not k:
             out = with_columns_from(out, "text", lambda texts, q=queries: matches(texts, None, q.value), ADDED)
         else:
@@ -175,8 +182,10 @@ def find_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` without a match in ``benchmark``; see `find_matches`."""
-    found = find_matches(docs.withColumn("row_", F.struct(*docs.columns)).select("text", "row_"), benchmark)
-    return found.where("n_hit = 0").select("row_.*")
+    for queries in indexed_blocks(benchmark):
+        hits = F.arrow_udf(lambda texts, q=queries: matches(texts, None, q.value)[2], "long")
+        docs = docs.where(hits("text") == 0)
+    return docs
 
 
 def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,9 +27,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbontally.llm.components import connected_components
 from carbontally.llm.tables import read, small, stored
 from carbontally.llm.words import LOWER_CODES, NOT_SPACE, deal, gathered, mix, pieces, running, span_hash
+from carbontally.operators.graph import connected_components
 
 SHINGLE = 5
 #: Similar sets: 100 * common >= PERCENT * all.
@@ -158,7 +158,7 @@ def join_groups(table: pa.Table) -> pa.Table:
         number = components_of([shingles[i] for i, _ in members]) if members else []
         least = {}
         for k, (_, doc) in zip(number, members):
-            least[k] = min(least.get(k, doc), doc)
+            least[k] = min((x for x in (least.get(k), doc) if x is not None), default=None)
         found += [(i, least[k]) for k, (i, _) in zip(number, members)]
     return pa.table({"set_id": pa.array([i for i, _ in found], pa.int64()), "least": pa.array([x for _, x in found], pa.int64())})
 
@@ -185,12 +185,12 @@ def grouped_rows(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = -(-size // BUCKET_BYTES) or 1
     rows = stored(docs.withColumn("row", row_key()).mapInArrow(describe, "row long, doc_id long, set_id long, n_shingles long"), "sets")
-    sets = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
+    sets = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.min("row").alias("row"))
     lists = docs.mapInArrow(index_lists(buckets), "bucket int, list binary, set binary")
     groups = connected_components(lists.groupBy("bucket").applyInArrow(meetings, "a long, b long"))
-    members = groups.withColumnRenamed("node", "set_id").join(sets, "set_id").where("first is not null")
-    members = small(stored(members, "members"), 40)
-    texts = docs.join(members, docs["doc_id"] == members["first"]).select(
+    members = groups.withColumnRenamed("node", "set_id").join(sets, "set_id")
+    members = small(stored(members, "members"), 48)
+    texts = docs.withColumn("row", row_key()).join(members, "row").select(
         F.pmod(F.xxhash64("component"), F.lit(buckets)).alias("bucket"), "component", "first", "set_id", "text")
     joined = texts.groupBy("bucket").applyInArrow(join_groups, "set_id long, least long")
     named = sets.join(joined, "set_id", "left").select("set_id", F.coalesce("least", "first").alias("least"))

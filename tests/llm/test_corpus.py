@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carbontally.llm import (
-    components, decontamination, html_text, language, lines, mixing, near_duplicates, quality, repeated_bytes,
+    decontamination, html_text, language, lines, mixing, near_duplicates, quality, repeated_bytes,
     substrings, suffix_order, url_filter)
 
 KIND = "doc_id long, text string, lang string, source string, key string"
@@ -260,12 +260,6 @@ def test_suffix_order():
         assert suffix_order.suffix_order(np.array(text, int)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_components(spark):
-    edges = [(i, i + 1) for i in range(1, 40)] + [(50, 60), (70, 60), (5, 5)]
-    want = [(i, 1) for i in range(1, 41)] + [(50, 50), (60, 50), (70, 50)]
-    same(components.connected_components(spark.createDataFrame(edges, "a long, b long")), want)
-
-
 def test_empty_tables(spark, docs):
     none = spark.createDataFrame([], KIND)
     for made in (substrings.remove_repeated_passages(none), repeated_bytes.remove_repeated_bytes(none), near_duplicates.near_duplicates(none),
@@ -273,3 +267,20 @@ def test_empty_tables(spark, docs):
                  mixing.mix_sources(none), mixing.mixed_documents(none), quality.quality_rules(none)):
         assert made.count() == 0
     assert decontamination.decontaminate(docs, none.withColumn("item_id", F.lit(1))).count() == docs.count()
+
+
+def test_many_rows_without_id(spark):
+    """Thousands of null ids are as many documents; each text of its own stays whole."""
+    passage = " ".join(f"w{i}" for i in range(100))
+    rows = [(None, f"own {i} text {i * 7}") for i in range(6000)] + [(1, passage), (None, f"a {passage}"), (None, f"b {passage}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert substrings.remove_repeated_passages(docs).groupBy("n_removed").count().orderBy("n_removed").collect() == [(0, 6001), (100, 2)]
+    repeated = repeated_bytes.remove_repeated_bytes(spark.createDataFrame([(i, t * (40 if len(t) < 99 else 9)) for i, t in rows], docs.schema))
+    assert repeated.count() == len(rows) and repeated.where("n_removed > 0").count() == len(rows)
+
+
+def test_near_duplicates_through_rows_without_id(spark):
+    """A text without an id ties together two others that are less alike."""
+    words = prose(60).split()
+    docs = spark.createDataFrame([(i, " ".join(words[:60 - cut])) for i, cut in ((1, 0), (None, 10), (2, 20))], "doc_id long, text string")
+    same(near_duplicates.near_duplicates(docs).select("doc_id", "component_id"), [(1, 1), (None, 1), (2, 1)])
