@@ -18,15 +18,17 @@ DBL = "_sum_dbl"
 LARGE = 1e17
 
 
-def sum_parts(value, prefix: str = "") -> list[Column]:
-    """Aggregate expressions holding the exact sum of ``value`` in two parts."""
-    v = F.col(value) if isinstance(value, str) else value
+def value_parts(v: Column) -> tuple[Column, Column]:
+    """What of ``v`` is summed as a decimal, and what as a double."""
     dec = F.when(F.abs(v) < LARGE, v.try_cast(SUM_TYPE))
     rest = v - F.coalesce(dec.cast("double"), F.lit(0.0))
-    return [
-        F.sum(dec).alias(prefix + DEC),
-        F.sum(F.when(rest != 0, rest)).alias(prefix + DBL),
-    ]
+    return dec, F.when(rest != 0, rest)
+
+
+def sum_parts(value, prefix: str = "") -> list[Column]:
+    """Aggregate expressions holding the exact sum of ``value`` in two parts."""
+    dec, rest = value_parts(F.col(value) if isinstance(value, str) else value)
+    return [F.sum(dec).alias(prefix + DEC), F.sum(rest).alias(prefix + DBL)]
 
 
 def add_parts(prefix: str = "") -> list[Column]:
@@ -46,3 +48,11 @@ def parts_to_double(prefix: str = "") -> Column:
         F.coalesce(dec.cast("double"), F.lit(0.0)) + F.coalesce(dbl, F.lit(0.0)),
     )
 
+
+def exact_sum(a: Column, b: Column) -> Column:
+    """The sum of two decimal parts, null as 0, with all ten decimals.
+
+    A plain ``+`` of two such columns would give up the last decimal for a wider range.
+    """
+    narrow = lambda part: F.coalesce(part, F.lit(0)).cast("decimal(37,10)")
+    return narrow(a) + narrow(b)

@@ -64,4 +64,8 @@ JOBS = {
     "totals_without_load_tests": load.totals_without_load_tests,
     "dual_write_audit": reports.dual_write_audit,
     "organization_month_gaps": reports.organization_month_gaps,
+    "late_message_report": topic.late_message_report,
+    "limit_crossings": reports.limit_crossings,
+    "suspicious_values": reports.suspicious_values,
+    "organization_merge": organizations.organization_merge,
 }

@@ -115,6 +115,24 @@ def backfill_monthly_totals(messages: DataFrame) -> DataFrame:
     return per.select("organization_id", "month", sums.parts_to_double().alias("total_emissions"))
 
 
+def late_messages(messages: DataFrame, hours: int = 24) -> DataFrame:
+    """Accepted messages published more than ``hours`` after their payload time.
+
+    Per month of publication and organization: how many, the sum of their values, and
+    ``moved_value``, the part of it that belongs to another month by payload time.
+    """
+    decoded = decode_messages(messages, keep=("published_at",)).filter(F.col("accepted"))
+    timed = decoded.select("published_at", F.col("organization_id").cast("bigint").alias("organization_id"), "value",
+                           J.payload_time(F.col("payload_timestamp")).alias("event_time"))
+    late = timed.where(F.col("published_at") > F.timestamp_add("HOUR", F.lit(hours), F.col("event_time")))
+    month = month_of(F.col("published_at"))
+    moved = F.when(month != month_of(F.col("event_time")), F.col("value"))
+    per = late.groupBy(month.alias("month"), "organization_id").agg(
+        F.count("*").alias("late_messages"), *sums.sum_parts("value"), *sums.sum_parts(moved, "moved"))
+    return per.select("month", "organization_id", "late_messages", sums.parts_to_double().alias("late_value"),
+                      F.coalesce(sums.parts_to_double("moved"), F.lit(0.0)).alias("moved_value"))
+
+
 def batch_topic_totals(messages: DataFrame, allow_list=None) -> DataFrame:
     """Monthly sum parts of the accepted (and admitted) messages of a batch,
     month taken from ``published_at``. This is the per-micro-batch delta of

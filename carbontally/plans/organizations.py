@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from carbontally.config import run_dir
 from carbontally.operators import organizations as O
+from carbontally.operators.organization_merge import added_totals, merged_organizations, merges
 from carbontally.operators.request_replay import OUTCOME, events_after, organizations_after, replay_requests
-from carbontally.schemas import EMISSION, ORGANIZATION
+from carbontally.schemas import EMISSION, EMISSION_TOTALS, ORGANIZATION
 from carbontally.sources.tables import read_table
 
 
@@ -60,3 +61,22 @@ def organization_requests_in_order(spark: SparkSession, tables_dir: str, target:
     organizations_after(organization, requests, outcome).write.parquet(f"{out}/organization")
     events_after(emission, outcome).write.parquet(f"{out}/emission")
     return outcome.where("kind = 'request'").select(F.col("key").alias("request_id"), "applied")
+
+
+def organization_merge(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge organizations of one name into the oldest id, with their raw events and totals.
+
+    Writes ``merged`` (which id went into which), ``organization``, ``emission`` and
+    ``emission_totals`` under ``target`` and reports from them.
+    """
+    organization, emission, totals = (read_table(spark, tables_dir, t) for t in ("organization", "emission", "emission_totals"))
+    out = target or run_dir(spark, "organization_merge")
+    merges(organization).write.parquet(f"{out}/merged")
+    merged = spark.read.schema("org_id long, new_id long").parquet(f"{out}/merged")
+    moves = merged.withColumn("applied", F.lit(True))
+    organization.join(merged, F.col("id") == F.col("org_id"), "left_anti").write.parquet(f"{out}/organization")
+    O.rekey(emission, moves, "organization_id").write.parquet(f"{out}/emission")
+    added_totals(O.rekey(totals, moves, "organization_id")).write.parquet(f"{out}/emission_totals")
+    return merged_organizations(spark.read.schema(ORGANIZATION).parquet(f"{out}/organization"), merged,
+                                spark.read.schema(EMISSION).parquet(f"{out}/emission"),
+                                spark.read.schema(EMISSION_TOTALS).parquet(f"{out}/emission_totals"))

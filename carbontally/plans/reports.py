@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carbontally.config import run_dir
-from carbontally.operators import integrity, organizations, reports, totals, trends
+from carbontally.operators import integrity, organizations, outliers, reports, totals, trends
 from carbontally.sinks import files
 from carbontally.sources.tables import read_for_parsing, read_table
 
@@ -150,3 +150,16 @@ def organization_month_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dual_write_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events that are more often in the topic than in the raw table, or the other way round."""
     return integrity.dual_write_audit(read_for_parsing(spark, tables_dir, "topic_messages"), read_table(spark, tables_dir, "emission"))
+
+
+def limit_crossings(spark: SparkSession, tables_dir: str, limit: float = outliers.MONTHLY_LIMIT) -> DataFrame:
+    """When, and by which event, an organization's emissions of a month first exceeded a limit."""
+    return outliers.limit_crossings(read_table(spark, tables_dir, "emission"), limit)
+
+
+def suspicious_values(spark: SparkSession, tables_dir: str, factor: float = outliers.SPREADS) -> DataFrame:
+    """Events far from what their organization usually reports, as typing and unit errors are."""
+    emission = read_table(spark, tables_dir, "emission")
+    path = run_dir(spark, "usual_values")
+    outliers.usual_values(emission).write.parquet(path)
+    return outliers.suspicious_values(emission, spark.read.parquet(path), factor)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from carbontally.operators import decode, integrity, load, organizations, reports, totals, trends
+from carbontally.operators import decode, integrity, load, organizations, outliers, reports, totals, trends
 from carbontally.plans import load as load_jobs
 from carbontally.plans import organizations as org_jobs
 from carbontally.plans import reports as report_jobs
@@ -41,6 +41,8 @@ CASES = [
     (load_jobs.totals_without_load_tests, load.TOTALS_WITHOUT_LOAD_TESTS_SQL),
     (report_jobs.monthly_trend_report, trends.MONTHLY_TREND_REPORT_SQL),
     (report_jobs.organization_month_gaps, trends.ORGANIZATION_MONTH_GAPS_SQL),
+    (report_jobs.limit_crossings, outliers.LIMIT_CROSSINGS_SQL),
+    (report_jobs.suspicious_values, outliers.SUSPICIOUS_VALUES_SQL),
 ]
 
 
