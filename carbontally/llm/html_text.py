@@ -9,7 +9,9 @@ blocks of a few small pages below.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -54,6 +56,27 @@ LABELLED_PAGES = (
     """<article><p>+Stop.</p><p>+The bell rang twice, and nobody in the whole street dared to open a door.</p><p>+Go.</p>
     <p>+Ha!</p><p>+It was the wind.</p></article><div>-Send</div><div>-Older</div>""",
     """<main><p>+So.</p><p>+Now.</p><p>+Here <a href="/m">map</a></p><p>+Done.</p></main><p>-Menu</p>""",
+    """<div><a href="/1">-Storm warning for the whole coast until the end of the week, say the harbour masters of three towns</a></div>
+    <div><a href="/2">-Why the old mill will open its doors to visitors again in spring, after twenty years of repairs</a></div>
+    <div><a href="/3">-Readers tell us about the best bread that they have ever eaten, and where to find it today</a></div>
+    <div>+The first snow of the year fell on the pass last night, and the road to the north was shut for six hours.</div>
+    <div>+Two buses had to wait at the inn, where the cook made soup for <a href="/p">all of the passengers</a> until the plough came.</div>
+    <div><a href="/4">-More snow is on its way from the west, and this time it may stay for longer than a single night</a></div>
+    <div><a href="/5">-Ten things to keep in your car when you drive over the mountains in the coldest months of winter</a></div>""",
+    """<main><h1>+A new clock</h1><p>+The tower has a new clock, which was built by the pupils of the town's own school.</p><p>+It runs.</p>
+    <ul><li><a href="/1">-The last bell founder of the valley looks back on forty years of work at the furnace</a></li>
+    <li><a href="/2">-School wins a prize</a></li><li><a href="/3">-Who was the builder of the tower, and why did he leave before it was done?</a></li>
+    <li><a href="/4">-Five short walks</a></li></ul></main>""",
+    """<article><h1>+Salt</h1><p>+Salt was once worth more than silver in the hills, and whole towns lived from it.</p>
+    <p><a href="/m">+See the map</a></p><p>+The mines closed long ago.</p><div><a href="/1">-Silver</a></div><div><a href="/2">-Copper in the hills</a></div>
+    <div><a href="/3">-The men who carried the salt over the pass, in their own words</a></div></article>""",
+    """<article><h1>+Wool</h1><p>+The price of wool rose again this month, for the third time since the summer.</p>
+    <p><a href="/r">+Read the whole report of the guild on wool, its makers and its buyers</a></p><p>+Weavers are worried.</p></article>""",
+    """<p>+The ferry is back in service after a month in the dock, with a new engine and a fresh coat of paint.</p>
+    <p>+It leaves every hour from the old pier, and the last one of the day waits for the train.</p>""",
+    """<main><p>+Plant the beans in a row, one hand apart.</p><p><a href="/b">+A longer list of beans that grow well in cold and wet soil</a></p>
+    <p>+Water them in the evening, and never at noon.</p><p>+Wait.</p></main>""",
+    """<article><p>+The choir sings on Sunday.</p><p>+Come early.</p></article>""",
 )
 
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
@@ -62,37 +85,63 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 HIDDEN = frozenset("""button canvas datalist head iframe math noembed noframes noscript object script select style svg
     template textarea title""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-ASIDES = frozenset("aside dialog footer form header menu nav search".split())
+ASIDES = frozenset("aside dialog footer header menu nav search".split())
 #: Parts of class, id and role that name what isn't main text.
 ASIDE_NAME = re.compile(r"""(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|
     copyright|disqus|footer|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|overlay|pager|
     pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|side-bar|signup|social|sponsor\w*|subscribe|
     toolbar|widget)(?![a-z])""", re.X | re.I)
+#: Names of what holds the main text together with something else, such as has-sidebar and content-sidebar-wrap.
+AROUND_BOTH = re.compile(r"(^|-)(has|no|with|without)-|^(content|main|page|site)-.*-(container|inner|layout|wrap|wrapper)$", re.I)
 #: Parts of class, id, role and itemprop that name main text.
 MAIN_NAME = re.compile(r"(?<![a-z])(articlebody|(article|post|entry|story|main|page)?[-_]?(content|body|text)|post|entry|story|main)(?![a-z])", re.I)
 #: A new one of these ends an open one of the same group.
 CLOSES = {"p": BLOCKS, "li": {"li"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "dt": {"dt", "dd"},
-          "dd": {"dt", "dd"}, "option": {"option"}, "head": {"body"}}
+          "dd": {"dt", "dd"}, "option": {"option"}, "head": BLOCKS}
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "beside", "main")
 BLOCK_TYPE = "array<struct<text string, features array<double>>>"
 
 
+def names_aside(names: str) -> bool:
+    return any(ASIDE_NAME.search(name) and not AROUND_BOTH.search(name) for name in names.replace("_", "-").split())
+
+
+class Element(NamedTuple):
+    """An open element and what it inherits: whether it is hidden, beside the main text,
+    inside it or in a link, and the number of its form."""
+    name: str = ""
+    hidden: bool = False
+    beside: bool = False
+    main: bool = False
+    link: bool = False
+    form: int = 0
+
+
+class Block(NamedTuple):
+    text: str
+    words: int
+    links: float
+    beside: bool
+    main: bool
+    form: int
+
+
 class Flattener(HTMLParser):
     """Collects the flat text blocks of a page."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, float, bool, bool]] = []
+        self.blocks: list[Block] = []
         self.text: list[str] = []
         self.linked: list[str] = []
-        # Open elements: name, hidden, beside the main text, inside it, a link.
-        self.open: list[tuple[str, bool, bool, bool, bool]] = [("", False, False, False, False)]
+        self.open = [Element()]
+        self.forms = 0
 
     def end_block(self) -> None:
         if words := "".join(self.text).split():
-            _, _, beside, main, _ = self.open[-1]
-            self.blocks.append((" ".join(words), min(1.0, len("".join(self.linked).split()) / len(words)), beside, main))
+            at, linked = self.open[-1], len("".join(self.linked).split())
+            self.blocks.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), at.beside, at.main, at.form))
         self.text, self.linked = [], []
 
     def handle_starttag(self, tag, attrs):
@@ -100,17 +149,20 @@ class Flattener(HTMLParser):
             self.end_block()
         elif tag == "br":
             self.handle_data("\n")
-        while tag in CLOSES.get(self.open[-1][0], ()):
+        while tag in CLOSES.get(self.open[-1].name, ()):
             self.open.pop()
         if tag in VOID:
             return
-        _, hidden, beside, main, link = self.open[-1]
+        around = self.open[-1]
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop"))
         shut = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
         top = tag in ("html", "body", "main", "article")
-        beside = beside or tag in ASIDES or bool(named and not top and ASIDE_NAME.search(named.replace("_", "-")))
-        main = main or tag in ("article", "main") or bool(named and tag != "body" and MAIN_NAME.search(named))
-        self.open.append((tag, hidden or shut or tag in HIDDEN, beside, main, link or tag == "a"))
+        self.forms += tag == "form"
+        self.open.append(Element(
+            tag, around.hidden or shut or tag in HIDDEN,
+            tag != "main" and (around.beside or tag in ASIDES or not top and names_aside(named)),
+            around.main or tag in ("article", "main") or bool(named and tag != "body" and MAIN_NAME.search(named)),
+            around.link or tag == "a", self.forms if tag == "form" else around.form))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -119,27 +171,32 @@ class Flattener(HTMLParser):
         if tag in BLOCKS:
             self.end_block()
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].name == tag:
                 del self.open[i:]
                 break
 
     def handle_data(self, data):
-        _, hidden, _, _, link = self.open[-1]
-        if not hidden:
+        if not self.open[-1].hidden:
             self.text.append(data)
-            if link:
+            if self.open[-1].link:
                 self.linked.append(data + " ")
 
 
 def flat_blocks(html: str | None) -> list[tuple[str, list[float]]]:
-    """The text blocks of a page in order, with their ``FEATURES``."""
+    """The text blocks of a page in order, with their ``FEATURES``.
+
+    A form is beside the main text, unless it holds most of the page's words: some sites put the whole page into one.
+    """
     parser = Flattener()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    sizes = [(0.0, 0.0), *((float(text.count(" ") + 1), links) for text, links, _, _ in parser.blocks), (0.0, 0.0)]
-    return [(text, [*sizes[i], *sizes[i - 1], *sizes[i + 1], float(beside), float(main)])
-            for i, (text, _, beside, main) in enumerate(parser.blocks, 1)]
+    blocks, in_form = parser.blocks, Counter()
+    for b in blocks:
+        in_form[b.form] += b.words
+    sizes = [(0.0, 0.0), *((float(b.words), b.links) for b in blocks), (0.0, 0.0)]
+    beside = lambda b: b.beside or b.form > 0 and 2 * in_form[b.form] <= in_form.total()
+    return [(b.text, [*sizes[i], *sizes[i - 1], *sizes[i + 1], float(beside(b)), float(b.main)]) for i, b in enumerate(blocks, 1)]
 
 
 def train_tree(spark: SparkSession, pages: tuple[str, ...] = LABELLED_PAGES):

@@ -2,10 +2,10 @@
 
 The share of bad pages of a host is estimated from labelled pages. Hosts with
 few labels lean on their registered domain, domains on their public suffix and
-suffixes on all pages: at each level the estimates of the level above are the
-mean of a beta prior, whose strength follows from how much groups of that
-level really differ. A page is blocked when even the lower bound of its host's
-share is too high. Rules for hosts and paths come first.
+suffixes on all pages: at each level the other groups beside one give the mean of
+its beta prior. The prior is the weaker the more groups of that level really differ
+and the fewer labels those others have. A page is blocked when even the lower bound
+of its host's share is too high. Rules for hosts and paths come first.
 """
 
 from __future__ import annotations
@@ -47,21 +47,32 @@ def domain_and_suffix(host: Column) -> tuple[Column, Column]:
     return F.when(domain == "", name).otherwise(domain), F.regexp_extract(name, r"\." + suffix, 1)
 
 
-def shrunk(groups: DataFrame, prior: str, level: str) -> DataFrame:
-    """``groups`` (``n``, ``bad`` and the column ``prior``) with the beta posterior's
-    mean and strength, ``{level}_mean`` and ``{level}_n``.
+def with_prior(groups: DataFrame) -> DataFrame:
+    """``groups`` with the ``mean`` and ``strength`` of the beta prior of their share.
 
-    The prior's strength is the moment estimate of how much less the groups'
-    shares spread around their priors than a strength of 0 would let them.
+    A group has its labels ``n``, ``bad`` ones of them, and the same of the group
+    ``above`` it, with that one's own prior. The group's own labels are left out of what is above.
+    How alike groups are is the moment estimate of the correlation inside them,
+    with one made-up observation of 0.5, which counts when there are few labels.
     """
-    p = F.col(prior)
-    seen = groups.where("n > 0").agg(
-        F.sum((F.col("bad") - F.col("n") * p) ** 2 - F.col("n") * p * (1 - p)),
-        F.sum(F.col("n") * (F.col("n") - 1) * p * (1 - p))).first()
-    within = min(max((seen[0] or 0.0) / seen[1], 1e-3), 0.999) if seen[1] else 1e-3
-    strength = F.lit(1 / within - 1)
-    return groups.withColumns({f"{level}_mean": (F.col("bad") + strength * p) / (F.col("n") + strength),
-                               f"{level}_n": F.col("n") + strength})
+    others = F.col("above.n") - F.col("n") + F.col("above.strength")
+    p = (F.col("above.bad") - F.col("bad") + F.col("above.strength") * F.col("above.mean")) / others
+    groups = groups.withColumns({"mean": F.greatest(F.lit(1e-6), F.least(p, F.lit(1 - 1e-6))), "others": others})
+    n, bad, p = F.col("n"), F.col("bad"), F.col("mean")
+    apart, pairs = groups.where("n > 0").agg(F.sum((bad - n * p) ** 2 - n * p * (1 - p)), F.sum(n * (n - 1) * p * (1 - p))).first()
+    within = min(max(((apart or 0.0) + 0.5) / ((pairs or 0.0) + 1), 1e-3), 0.999)
+    # A beta distribution of strength `alike` around a mean that is itself only known with strength `others`.
+    alike = 1 / within - 1
+    return groups.withColumn("strength", F.col("others") * alike / (F.col("others") + alike + 1)).drop("others")
+
+
+def lower_bound(share: Column, strength: Column) -> Column:
+    """The lower end of the Wilson interval of a beta posterior.
+
+    Unlike the mean less some deviations, it stays careful where few labels push the share to an end.
+    """
+    extra = F.lit(DEVIATIONS ** 2) / strength
+    return (share + extra / 2 - F.sqrt(extra * (share * (1 - share) + extra / 4))) / (1 + extra)
 
 
 def host_reputation(pages: DataFrame, labels: DataFrame) -> DataFrame:
@@ -79,13 +90,15 @@ def host_reputation(pages: DataFrame, labels: DataFrame) -> DataFrame:
     domain, suffix = domain_and_suffix(F.col("host"))
     hosts = stored(hosts.withColumns({"domain": domain, "suffix": suffix}), "hosts")
     sums = (F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    level = F.struct("n", "bad", "mean", "strength").alias("above")
     n, bad = hosts.agg(*sums).first()
-    suffixes = shrunk(hosts.groupBy("suffix").agg(*sums).withColumn("all_mean", F.lit(((bad or 0) + 0.5) / ((n or 0) + 1))), "all_mean", "suffix")
-    domains = shrunk(hosts.groupBy("suffix", "domain").agg(*sums).join(suffixes.select("suffix", "suffix_mean"), "suffix"), "suffix_mean", "domain")
-    found = shrunk(hosts.join(domains.select("domain", "suffix", "domain_mean"), ["domain", "suffix"]), "domain_mean", "host")
-    share = F.col("host_mean")
-    bound = share - DEVIATIONS * F.sqrt(share * (1 - share) / (F.col("host_n") + 1))
-    return found.select("host", "n", share.alias("bad_share"), F.greatest(bound, F.lit(0.0)).alias("bad_bound"))
+    top = F.struct(*(F.lit(float(x)).alias(name) for name, x in (("n", n or 0), ("bad", bad or 0), ("mean", 0.5), ("strength", 1))))
+    suffixes = with_prior(hosts.groupBy("suffix").agg(*sums).withColumn("above", top)).select("suffix", level)
+    domains = with_prior(hosts.groupBy("suffix", "domain").agg(*sums).join(suffixes, "suffix")).select("suffix", "domain", level)
+    found = with_prior(hosts.join(domains, ["suffix", "domain"]))
+    known = F.col("n") + F.col("strength")
+    share = (F.col("bad") + F.col("strength") * F.col("mean")) / known
+    return found.select("host", "n", share.alias("bad_share"), lower_bound(share, known).alias("bad_bound"))
 
 
 def longest_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:

@@ -240,6 +240,51 @@ def test_page_text(spark):
     same(html_text.extract_text(pages), [(1, "Café & more One two three No.", 29), (2, "", 0), (3, "", 0), (None, "", 0)])
 
 
+ARTICLE = """<h1>The river</h1><p>The river left its bed twice this spring, and both times the lower fields stood under water for a week.</p>
+    <p>Nobody was hurt.</p><p>The council now wants to build a wall, which would cost more than all of the fields are worth.</p>"""
+ARTICLE_TEXT = " ".join(re.sub("<[^>]*>", " ", ARTICLE).split())
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><body><article>%s</article>", "<html><head><meta charset=utf-8><div><article>%s</article></div>",
+    '<body><div class="content-sidebar-wrap"><main class="content">%s</main><aside class="sidebar"><p>Most read</p></aside></div>',
+    '<body><div class="page has-sidebar"><div class="entry-content">%s</div><div class="sidebar"><p>Most read</p></div></div>',
+    '<body><form action="/"><div class="header"><a href="/">Home</a></div><article>%s</article></form>',
+    '<body><main>%s</main><form><p>Get one letter from us each week.</p></form>',
+    """<main>%s<ul><li><a href="/1">What the last flood did to the old mill and to its owner</a></li><li><a href="/2">Walls of the world</a></li>
+    <li><a href="/3">How the dikes of the north were built by hand in a single winter</a></li></ul></main>"""])
+def test_layouts_of_pages(spark, page):
+    pages = spark.createDataFrame([(page % ARTICLE,)], "html string")
+    assert html_text.extract_text(pages).first().text == ARTICLE_TEXT
+
+
+def test_link_density_decides(spark):
+    """Of two pages that differ in links alone, the linked blocks are menus."""
+    rows = ["The harbour opens at six in the morning and closes when the last boat is back from the sea.",
+            "Boats from other towns pay two coins a night, and they may stay for up to a week."]
+    pages = spark.createDataFrame([("".join(f"<div>{x}</div>" for x in rows),), ("".join(f'<div><a href="/">{x}</a></div>' for x in rows),)], "html string")
+    assert [r.text for r in html_text.extract_text(pages).collect()] == [" ".join(rows), ""]
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
+def test_host_reputation_is_careful(spark):
+    """Half of the made-up domains are mostly bad. Bounds hold for hosts whose true share is known."""
+    pick, pages, truth = random.Random(5), [], {}
+    for d in range(300):
+        for h in range(pick.choice([1, 2, 5])):
+            host = f"h{h}.d{d}.net"
+            truth[host] = pick.betavariate(9, 1) if d % 2 else pick.betavariate(1, 9)
+            pages += [(f"http://{host}/", pick.random() < truth[host]) for _ in range(pick.choice([1, 2, 6, 30]))]
+    pages += [("http://one.lone.net/", True), ("http://two.lone.net/", None), ("http://new.net/", None), ("http://one.new.org/", True)]
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, bad boolean")
+    found = {r.host: r for r in url_filter.host_reputation(rows, rows).collect()}
+    assert all(found[h].bad_bound < url_filter.BAD_SHARE for h in ("one.lone.net", "two.lone.net", "new.net", "one.new.org"))
+    assert sum(found[h].bad_bound <= share for h, share in truth.items()) > 0.93 * len(truth)
+    blocked = [h for h, share in truth.items() if share > 0.8 and found[h].n == 30]
+    assert blocked and all(found[h].bad_bound > url_filter.BAD_SHARE for h in blocked)
+    assert url_filter.filter_urls(rows.limit(0), rows.limit(0)).count() == 0
+
+
 def test_url_filter(spark):
     urls = ["https://A.example.org/es/1", "http://x.example.org/en/12?q", "http://x.org/a", "http://shop.fr.com/fr/", "http://u.com/de/1",
             "http://bad.net/1", "http://good.net/1", None, "no url", "http://new.net"]
