@@ -68,4 +68,5 @@ JOBS = {
     "limit_crossings": reports.limit_crossings,
     "suspicious_values": reports.suspicious_values,
     "organization_merge": organizations.organization_merge,
+    "retry_rejected_submissions": ingest.retry_rejected_submissions,
 }

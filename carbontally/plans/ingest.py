@@ -9,6 +9,7 @@ re-run replaces rather than repeats its output.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from pyspark.sql import types as T
 
 from carbontally.config import run_dir
 from carbontally.operators import ingest as I
-from carbontally.schemas import EMISSION
+from carbontally.plans.organizations import seed_organizations
+from carbontally.schemas import EMISSION, TOPIC_RECORD
 from carbontally.sinks import files
 from carbontally.sources import topic as topic_io
 from carbontally.sources.tables import read_for_parsing, read_table
@@ -43,6 +45,14 @@ class IngestTarget:
     def rejects(self) -> str:
         return f"{self.path}/rejects"
 
+    @property
+    def retries(self) -> str:
+        return f"{self.path}/retries"
+
+    @property
+    def open_rejects(self) -> str:
+        return f"{self.path}/open_rejects"
+
 
 REQUESTS = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -103,8 +113,18 @@ def judged(spark: SparkSession, target: IngestTarget) -> DataFrame:
     return files.read_batches(spark, target.requests, REQUESTS)
 
 
+def without_recovered(spark: SparkSession, target: IngestTarget, rejected: DataFrame) -> DataFrame:
+    """``rejected`` less the requests that a later retry has accepted."""
+    return rejected.join(judged(spark, target).where(F.col("status") == I.OK).select("request_id"), "request_id", "left_anti")
+
+
 def read_requests(spark: SparkSession, target: IngestTarget) -> DataFrame:
-    return judged(spark, target).select(
+    """Each request with its latest status."""
+    requests = judged(spark, target)
+    if files.exists(spark, target.retries):
+        ok = F.col("status") == I.OK
+        requests = requests.where(ok).unionByName(without_recovered(spark, target, requests.where(~ok)))
+    return requests.select(
         "request_id", F.col("status").cast("int").alias("status"), "organization_id", "value")
 
 
@@ -144,3 +164,51 @@ def validate_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def submission_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.submission_scan(read_for_parsing(spark, tables_dir, "submissions"))
+
+
+RETRIED = T.StructType([f for f in REQUESTS.fields if f.name != "body"])
+
+
+def retry_rejected(spark: SparkSession, target: IngestTarget, organization: DataFrame) -> DataFrame:
+    """Ingest again what ``target`` had rejected for an unknown organization.
+
+    Accepted requests are appended to the topic and the raw table as a batch of their
+    own, and what stays rejected is written to ``open_rejects``. A retry that stopped half way
+    is completed by the next one; without new organizations a retry adds no rows.
+    Returns the retried requests with their new status and their own organization and value.
+    """
+    offset = saved_offset(spark, target, lambda: 1)
+    last = files.list_batches(spark, target.requests)[-1]
+    write_ingest_batch(spark, judged(spark, target), target, last, offset)
+    batch = max(last, *files.list_batches(spark, target.retries), 0) + 1
+    schema = T.StructType([f for f in REQUESTS.fields if f.name in ("request_id", "received_at", "body", "status")])
+    rejects = files.read_batches(spark, target.rejects, schema).drop("batch_id")
+    unknown = without_recovered(spark, target, rejects.where(F.col("status") == I.UNKNOWN_ORG)).drop("status")
+    fields = I.reduce_fields(unknown).withColumns({"org_": F.col("organization_id"), "value_": F.col("value")})
+    hot = I.hot_organizations(unknown, organization)
+    again = I.with_status(fields, organization, hot).withColumns({"organization_id": F.col("org_"), "value": F.col("value_")})
+    retried = spark.read.schema(RETRIED).parquet(files.write_batch(again.select(*RETRIED.names), target.retries, batch))
+    recovered = retried.where(F.col("status") == I.OK).withColumn("body", F.lit(None).cast("string"))
+    write_ingest_batch(spark, recovered, target, batch, offset)
+    files.write_batch(without_recovered(spark, target, rejects), target.open_rejects, batch)
+    return retried.select("request_id", "status", "organization_id", "value")
+
+
+def retry_rejected_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest all submissions, seed the requested organizations, then retry what had failed for want of them."""
+    target = run_ingest(spark, tables_dir)
+    return retry_rejected(spark, target, seed_organizations(spark, tables_dir))
+
+
+def output_entries(spark: SparkSession, target: IngestTarget) -> DataFrame:
+    """What an ingest's outputs hold: how often each status, organization and value is in which ``output``."""
+    line = F.from_json("value", "organizationId long, value long")
+    outputs = {
+        "topic": files.read_batches(spark, target.topic, TOPIC_RECORD).select(
+            F.lit(I.OK).alias("status"), line["organizationId"].alias("organization_id"), line["value"].cast("double").alias("value")),
+        "emission": files.read_batches(spark, target.raw, EMISSION).select(F.lit(I.OK).alias("status"), "organization_id", "value"),
+        "rejects": files.read_batches(spark, target.rejects, T.StructType([REQUESTS["status"]])).select(
+            "status", F.lit(None).cast("long").alias("organization_id"), F.lit(None).cast("double").alias("value")),
+    }
+    entries = [rows.select(F.lit(name).alias("output"), "*") for name, rows in outputs.items()]
+    return reduce(DataFrame.unionByName, entries).groupBy("output", "status", "organization_id", "value").agg(F.count("*").alias("entries"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carbontally.operators import ingest as I
 from carbontally.plans.ingest import IngestTarget, write_ingest_batch
+from carbontally.sinks import files
 from carbontally.sources.tables import spread
 from carbontally.streaming import runner
 
@@ -33,6 +34,9 @@ def run_ingest_stream(spark: SparkSession, submissions: DataFrame, organization:
     fresh = submissions.dropDuplicates(["request_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if files.list_batches(batch.sparkSession, target.requests, since=batch_id):
+            # A replayed batch isn't written again, but Spark only saves the de-duplication's state of rows that are read.
+            batch.write.format("noop").mode("overwrite").save()
         requests = I.ingest_requests(spread(batch), organization, I.hot_organizations(batch, organization))
         write_ingest_batch(batch.sparkSession, requests, target, batch_id, id_offset)
         if after_write:

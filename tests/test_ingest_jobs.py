@@ -1,11 +1,15 @@
 """Ingest jobs against plain-Python statements of their results."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 
+from carbontally.config import run_dir
+from carbontally.operators.ingest import ingest_requests
 from carbontally.plans import ingest as ingest_jobs
 from carbontally.plans import streams
+from carbontally.plans.organizations import seed_organizations
+from carbontally.sinks import files
 from carbontally.sources.tables import read_table
 from tests import plain_decoders as ref
 from tests.oracle import compare
@@ -99,3 +103,28 @@ def test_ingest_and_key_check_without_broadcast(spark, tables):
     want = {(r.topic_partition, r.msg_offset): r.organization_id in orgs
             for r in D.decode_messages(read_table(spark, tables, "topic_messages")).filter("accepted").collect()}
     assert {(r.topic_partition, r.msg_offset): r.known for r in flagged} == want
+
+
+def test_retry_after_seeding(spark, data_root):
+    """First ingest, seeding and retry together equal one ingest after the seeding."""
+    tables = f"{data_root}/sf0.001"
+    target = ingest_jobs.run_ingest(spark, tables)
+    first = {r.request_id: r.status for r in ingest_jobs.read_requests(spark, target).collect()}
+    seeded = seed_organizations(spark, tables)
+    known = {r.id for r in seeded.collect()}
+    bodies = {r.request_id: ref.validate(r.body)[:2] for r in read_table(spark, tables, "submissions").collect()}
+    retried = {r.request_id: tuple(r)[1:] for r in ingest_jobs.retry_rejected(spark, target, seeded).collect()}
+    assert retried == {i: (200 if bodies[i][0] in known else 500, *bodies[i]) for i, status in first.items() if status == 500}
+    assert {r[0] for r in retried.values()} == {200, 500}
+    held = Counter(map(tuple, ingest_jobs.output_entries(spark, target).where("output <> 'rejects'").collect()))
+    late = ingest_jobs.IngestTarget(run_dir(spark, "test_late"))
+    requests = ingest_requests(read_table(spark, tables, "submissions"), seeded)
+    ingest_jobs.write_ingest_batch(spark, requests, late, 0, 10**9)
+    assert held == Counter(map(tuple, ingest_jobs.output_entries(spark, late).where("output <> 'rejects'").collect()))
+    latest = {r.request_id: r.status for r in ingest_jobs.read_requests(spark, target).collect()}
+    assert latest == {r.request_id: r.status for r in ingest_jobs.read_requests(spark, late).collect()}
+    left = spark.read.parquet(list(files.committed_attempts(spark, target.open_rejects).values())[-1])
+    assert sorted(r.request_id for r in left.collect()) == sorted(i for i, status in latest.items() if status != 200)
+    again = ingest_jobs.retry_rejected(spark, target, seeded)
+    assert {r.status for r in again.collect()} == {500}
+    assert held == Counter(map(tuple, ingest_jobs.output_entries(spark, target).where("output <> 'rejects'").collect()))
