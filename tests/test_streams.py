@@ -13,7 +13,7 @@ from carbontally.plans import ingest as ingest_jobs
 from carbontally.plans import streams
 from carbontally.sinks.totals_store import TotalsStore
 from carbontally.sources import topic as topic_io
-from carbontally.sources.tables import read_table
+from carbontally.sources.tables import read_table, stream_table
 from carbontally.streaming import totals as stream_totals
 from tests.oracle import compare
 
@@ -52,6 +52,28 @@ def test_running_totals_add_onto_stored(spark, tables):
                    rows(batch_topic_totals(spark, tables))) == []
 
 
+def test_a_backlog_is_read_in_bounded_batches(spark, tmp_path):
+    """However many files wait, a micro-batch takes no more than its bytes."""
+    text = F.concat(F.lit('{"organizationId":7,"value":'), F.col("id") + 1, F.lit("}"))
+    at = F.lit("2024-05-06 07:08:09").cast("timestamp_ntz")
+    (spark.range(6000).repartition(6).select(F.lit(0).alias("topic_partition"), F.col("id").alias("msg_offset"), at.alias("published_at"), text.alias("value"))
+     .write.parquet(f"{tmp_path}/tables/topic_messages.parquet"))
+    largest = max(f.stat().st_size for f in tmp_path.glob("tables/*/*.parquet"))
+    source = stream_table(spark, f"{tmp_path}/tables", "topic_messages", max_bytes_per_trigger=2 * largest)
+    store = stream_totals.run_totals(spark, source, f"{tmp_path}/totals", f"{tmp_path}/ck", compact_every=0)
+    assert store.pending_batches() >= 3
+    assert rows(store.current()) == [(7, "2024-05", 6000 * 6001 / 2)]
+
+
+def test_only_rejects_keep_their_text(spark):
+    """Accepted messages go on without it, so that a cached batch stays small."""
+    found = [(0, 1, '{"organizationId":1,"value":5}'), (0, 2, '{"organizationId":9,"value":5}'), (0, 3, "no JSON")]
+    at = F.lit("2024-05-06 07:08:09").cast("timestamp_ntz")
+    messages = spark.createDataFrame(found, "topic_partition int, msg_offset bigint, value string").withColumn("published_at", at)
+    judged = {(r.organization_id, r.month, r.value, r.msg_offset, r.message) for r in stream_totals.judge(messages, allow_list=(1,)).collect()}
+    assert judged == {(1, "2024-05", 5.0, None, None), (None, None, None, 2, found[1][2]), (None, None, None, 3, "no JSON")}
+
+
 def test_admitted_totals(spark, tables):
     got = rows(streams.admitted_stream_totals(spark, tables))
     assert compare(got, rows(batch_topic_totals(spark, tables, allow_list=(1, 2, 3)))) == []
