@@ -84,6 +84,20 @@ def test_bounded_batches_equal_replay(spark, small):
                    rows(batch_topic_totals(spark, small, stored=False))) == []
 
 
+def test_a_topic_is_shared_out_among_readers(spark, tmp_path):
+    """Each message goes to one reader, in files of bounded size; without offset, too."""
+    messages = spark.range(5000).select(
+        (F.col("id") % 2).cast("int").alias("topic_partition"), F.when(F.col("id") > 9, F.floor(F.col("id") / 2)).alias("msg_offset"),
+        F.lit("2024-05-06 07:08:09").cast("timestamp_ntz").alias("published_at"), F.col("id").cast("string").alias("value"))
+    parts = topic_io.share_out(messages, f"{tmp_path}/topic", 500, readers=4)
+    assert len(parts) == 4
+    found = spark.read.parquet(f"{tmp_path}/topic")
+    assert sorted(int(r.value) for r in found.select("value").collect()) == list(range(5000))
+    per_file = found.groupBy(F.input_file_name()).count()
+    assert per_file.agg(F.max("count")).first()[0] <= 500
+    assert topic_io.share_out(messages.where("false"), f"{tmp_path}/none", 500, readers=4) == []
+
+
 def test_failing_writes_are_retried_once_each(spark, small):
     out = run_dir(spark, "test_retries")
     streams.spool_topic(spark, small, f"{out}/topic", 1000)
