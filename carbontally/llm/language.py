@@ -13,15 +13,14 @@ from __future__ import annotations
 import unicodedata
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbontally.llm.tables import read
 
 #: Characters of labelled text that the model is fitted on: for each language,
-#: and for all together when there are many. Its tables take about 400 bytes for each
-#: byte of the sample.
+#: and for all together when there are many.
 LANGUAGE_CHARS, MODEL_CHARS = 40_000, 800_000
 #: Characters taken from one labelled document.
 SAMPLE_CHARS = 400
@@ -31,9 +30,8 @@ PIECE_CHARS = 1 << 20
 UNKNOWN = "und"
 
 
-def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
-    """Transitions (state, symbol) -> state, 0 for none, of the automaton of all
-    substrings; symbols are below ``width``."""
+def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
+    """The transitions, symbol -> state, from each state of the automaton of all substrings."""
     after, link, longest, last = [{}], [-1], [0], 0
     for c in symbols:
         new = len(after)
@@ -54,10 +52,7 @@ def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
                     p = link[p]
                 link[q] = link[new] = twin
         last = new
-    table = np.zeros((len(after), width), np.int32)
-    for state, steps in enumerate(after):
-        table[state, list(steps)] = list(steps.values())
-    return table
+    return after
 
 
 def labelled_sample(labelled: DataFrame) -> dict[str, str]:
@@ -77,22 +72,38 @@ def labelled_sample(labelled: DataFrame) -> dict[str, str]:
 
 
 class Model:
-    """The automata of all languages in one flat table. A state is the place of its
-    row, as wide as its language has different bytes and one for all others."""
+    """The automata of all languages, their states numbered on.
+
+    Most states go on with one byte only: ``only`` is its code, ``then`` the next
+    state. The others, such as the roots, have 0 there, and ``then`` is the place of their row in
+    ``rows``, as wide as their language has different bytes and one for all
+    others. Each Python worker holds a model, so its size counts.
+    """
 
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
         self.letters = np.array([unicodedata.category(chr(i))[0] in "LM" for i in range(0x110000)])
         self.codes = np.zeros((len(samples), 256), np.uint8)
-        roots, steps = [], [np.zeros(0, np.int32)]
+        roots, only, then, rows = [], [], [], [np.full(1, -1, np.int32)]
+        places = 1
         for codes, language in zip(self.codes, self.languages):
             data = self.data(samples[language])
             known = np.unique(data)
             codes[known] = np.arange(1, len(known) + 1)
-            table = suffix_automaton(codes[data].tolist(), len(known) + 1)
-            roots.append(sum(map(len, steps)))
-            steps.append(np.where(table > 0, table * table.shape[1] + roots[-1], -1).astype(np.int32).ravel())
-        self.roots, self.steps = np.array(roots, np.int64), np.concatenate(steps)
+            root = len(only)
+            roots.append(root)
+            for state, steps in enumerate(suffix_automaton(codes[data].tolist())):
+                if state and len(steps) == 1:
+                    [(code, to)] = steps.items()
+                    only.append(code), then.append(root + to)
+                else:
+                    row = np.full(len(known) + 1, -1, np.int32)
+                    row[list(steps)] = [root + to for to in steps.values()]
+                    only.append(0), then.append(places)
+                    rows.append(row)
+                    places += len(row)
+        self.roots, self.rows = np.array(roots, np.int32), np.concatenate(rows)
+        self.only, self.then = np.array(only, np.uint8), np.array(then, np.int32)
         self.scale = np.array([np.log2(len(samples[x]) + 2) for x in self.languages])
 
     def data(self, text: str) -> np.ndarray:
@@ -101,6 +112,12 @@ class Model:
         points = np.where(self.letters[points], points, np.uint32(32))
         return np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
 
+    def step(self, state: np.ndarray, code: np.ndarray) -> np.ndarray:
+        """The states that ``code`` leads to, -1 for none."""
+        only, then = self.only.take(state), self.then.take(state)
+        many = only == 0
+        return np.where(many, self.rows.take((then + code) * many), np.where(only == code, then, -1))
+
     def phrases(self, texts: list[str]) -> np.ndarray:
         """Normalised phrases per byte, by text and language."""
         parts = [self.data(t) for t in texts]
@@ -112,16 +129,17 @@ class Model:
         start = at + (np.cumsum(lengths) - lengths)[row]
         order = np.argsort(-size, kind="stable")
         row, size, start = row[order], size[order], start[order]
-        roots, steps = self.roots[:, None], self.steps
+        roots = self.roots[:, None]
+        first = self.then[roots]
         state = np.repeat(roots, len(row), 1)
         count = np.zeros(state.shape)
         for step in range(int(size.max(initial=0))):
             m = np.searchsorted(-size, -step)
             c = self.codes[:, data[start[:m] + step]]
-            to = steps[state[:, :m] + c]
+            to = self.step(state[:, :m], c)
             ended = to < 0
             count[:, :m] += ended
-            again = steps[roots + c]
+            again = self.rows.take(first + c)
             state[:, :m] = np.where(ended, np.where(again < 0, roots, again), to)
         total = np.stack([np.bincount(row, x, len(texts)) for x in count], 1) + 1
         return total * self.scale / np.maximum(lengths, 1)[:, None]
@@ -144,23 +162,29 @@ def identify(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     model = spark.sparkContext.broadcast(Model(labelled_sample(labelled.where("lang is not null and text is not null"))))
 
-    def predict(texts: pd.Series) -> pd.DataFrame:
+    def predict(texts: pa.Array) -> pa.Array:
         known = model.value
-        out = pd.DataFrame({"lang_pred": UNKNOWN, "score": np.zeros(len(texts))})
-        rows = [i for i, t in enumerate(texts) if has_letter(t)] if known.languages else []
-        while rows:
-            n = size = 0
-            while n < len(rows) and (not n or size < PIECE_CHARS):
-                size, n = size + len(texts.iat[rows[n]]), n + 1
-            now, rows = rows[:n], rows[n:]
-            cost = known.phrases([texts.iat[i].lower() for i in now])
-            best = cost.argmin(1)
-            low = np.sort(np.concatenate([cost, np.full((n, 1), np.inf)], 1), 1)
-            out.iloc[now, 0] = np.array(known.languages, object)[best]
-            out.iloc[now, 1] = 1 - low[:, 0] / low[:, 1]
-        return out
-
-    judged = F.pandas_udf(predict, "lang_pred string, score double")
+        languages, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+
+        def judge(piece: dict[int, str]) -> None:
+            cost = known.phrases(list(piece.values()))
+            low = np.sort(np.concatenate([cost, np.full((len(piece), 1), np.inf)], 1), 1)
+            languages[list(piece)] = np.array(known.languages, object)[cost.argmin(1)]
+            scores[list(piece)] = 1 - low[:, 0] / low[:, 1]
+
+        piece, size = {}, 0
+        for i, text in enumerate(texts if known.languages else []):
+            text = text.as_py()
+            if has_letter(text):
+                piece[i], size = text.lower(), size + len(text)
+            if size >= PIECE_CHARS:
+                judge(piece)
+                piece, size = {}, 0
+        if piece:
+            judge(piece)
+        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores)], ["lang_pred", "score"])
+
+    judged = F.arrow_udf(predict, "lang_pred string, score double")
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
     return docs.select(*kept, judged("text").alias("judged_")).select(*kept, "judged_.*")
 

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbontally.llm.tables import read, small, stored
+from carbontally.llm.tables import read, small, small_batches, stored
 from carbontally.llm.words import LOWER_CODES, NOT_SPACE, deal, gathered, mix, pieces, running, span_hash
 from carbontally.operators.graph import connected_components
 
@@ -202,8 +202,9 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` less near duplicates: of each group, the row with the
     smallest ``doc_id`` stays. Of rows equal in id and text one stays. Rows
     without an id stay, as do texts without words."""
-    found = grouped_rows(docs).where("component_id <> doc_id").select(F.col("row").alias("row_")).distinct()
-    gone = small(stored(found, "copies"), 20)
+    with small_batches(docs.sparkSession):
+        found = grouped_rows(docs).where("component_id <> doc_id").select(F.col("row").alias("row_")).distinct()
+        gone = small(stored(found, "copies"), 20)
     kept = docs.withColumn("row_", row_key()).join(gone, "row_", "left_anti")
     # Only rows that are repeated travel to be compared, not all texts.
     repeated = small(stored(kept.groupBy("row_").count().where("count > 1").select("row_"), "repeated"), 20)

@@ -5,12 +5,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from carbontally.llm import (
     decontamination, html_text, language, lines, mixing, near_duplicates, quality, repeated_bytes,
-    substrings, suffix_order, url_filter)
+    substrings, suffix_order, tables, url_filter)
 
 KIND = "doc_id long, text string, lang string, source string, key string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -232,6 +233,26 @@ def test_language_with_many_letters(spark):
     assert language.identify(new, known).where("lang <> lang_pred").count() == 0
 
 
+def test_language_model_is_small():
+    """Every Python worker holds the model: it may take 30 bytes for each byte of its sample."""
+    sample = prose(8000)
+    model = language.Model({"aa": sample, "bb": sample[::-1]})
+    held = sum(x.nbytes for x in vars(model).values() if isinstance(x, np.ndarray)) - model.letters.nbytes
+    assert held < 30 * 2 * len(model.data(sample))
+
+
+def test_small_batches(spark):
+    """Long rows reach Python a few at a time, and the session's own bound is back afterwards."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    long_rows = spark.range(0, 40, 1, 1).selectExpr("repeat('x', 1000000) as text")
+    sizes = long_rows.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n long")
+    with tables.small_batches(spark):
+        counts = [r.n for r in sizes.collect()]
+    assert sum(counts) == 40 and max(counts) <= tables.BATCH_BYTES // 1_000_000 + 1
+    assert spark.conf.get(name) == before
+
+
 def test_page_text(spark):
     html = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><nav><a href="/">Home</a></nav>
         <div class="ad">Buy this today and save a lot of money.</div><article><h1>Caf&eacute; &amp; more</h1><p>One  two<br>three
