@@ -29,9 +29,11 @@ LEAST_SIMILAR = 9
 
 def word_array(text: Column) -> Column:
     """The parts of a text between spaces, tabs and line ends; empty parts included."""
+    spaced = text
     for space in ("\t", "\r", "\n"):
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return F.split(text, " ")
+        # Most lines have none, and looking for one takes less time than replacing it.
+        spaced = F.when(F.contains(text, F.lit(space)), F.replace(spaced, F.lit(space), F.lit(" "))).otherwise(spaced)
+    return F.split(spaced, " ")
 
 
 def neighbours(size: Column) -> Column:
@@ -47,8 +49,8 @@ def neighbours(size: Column) -> Column:
 def parity_bits(words: Column) -> Column:
     """64 bits, each the parity of the words that fall on it: the sets of two
     lines differ in at least as many words as their bitmaps do in bits."""
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
+    ones = F.array(*(F.lit(1 << i if i < 63 else -1 << 63).cast("long") for i in range(64)))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(ones[w.bitwiseAND(F.lit(63))]))
 
 
 def row_key() -> Column:
@@ -63,7 +65,7 @@ def word_rarity(docs: DataFrame) -> Column:
     """
     spark = docs.sparkSession
     counts = (docs.select(F.explode(word_array(F.col("text"))).alias("word"))
-              .groupBy(F.pmod(F.xxhash64("word"), F.lit(GROUPS)).alias("id")).count())
+              .groupBy(F.xxhash64("word").bitwiseAND(F.lit(GROUPS - 1)).alias("id")).count())
     scaled = F.least(F.floor(F.log2(F.coalesce("count", F.lit(1))) * 1000), F.lit(65_535)).cast("long")
     scaled = F.shiftleft(scaled, 47)
     groups = spark.range(GROUPS).join(counts, "id", "left").select(F.struct("id", scaled.alias("r")).alias("g"))
@@ -135,8 +137,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     rarity = word_rarity(docs)
     split = docs.select("doc_id", row_key().alias("row"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
     hashes = F.array_remove(F.transform(word_array(F.col("text")), lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
-    rare_first = F.sort_array(F.transform(F.array_distinct("hashes"), lambda w: F.get(
-        rarity, w.bitwiseAND(F.lit(GROUPS - 1)).cast("int")).bitwiseOR(F.shiftrightunsigned(w, 17))))
+    rare_first = F.sort_array(F.transform(F.array_distinct("hashes"), lambda w: rarity[
+        w.bitwiseAND(F.lit(GROUPS - 1))].bitwiseOR(F.shiftrightunsigned(w, 17))))
     listed = neighbours(F.size("words"))
     lines = stored(split.withColumn("hashes", hashes).select(
         "doc_id", "row", "line", rare_first.alias("words")).select(
