@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carbontally.llm.tables import read, small, stored
+from carbontally.llm.tables import read, small, small_batches, stored
 from carbontally.llm.words import LOWER_CODES, Piece, deal, gathered, mix, pieces, running, span_hash
 
 #: Words of the longest phrase, occurrences that a phrase needs, and phrases returned for a language.
@@ -83,17 +83,14 @@ def summed(keys: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, n
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def counted(text: Text):
+    def counted(batch: pa.RecordBatch, text: Text):
         ids, at, n = summed(text.ids)
-        return ids, n, text.spelled(at), text.row[at]
+        return ids, n, batch.column("lang").take(pa.array(text.row[at])), text.spelled(at)
 
-    for batch in batches:
-        for found in batched(map(counted, texts_of(batch)), PORTION):
-            ids, at, n = summed(np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found]))
-            words = pa.chunked_array([f[2] for f in found]).combine_chunks().take(pa.array(at))
-            rows = np.concatenate([f[3] for f in found])[at]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids.view(np.int64)), batch.column("lang").take(pa.array(rows)), words, pa.array(n)], ["id", "lang", "word", "n"])
+    for found in batched((counted(batch, text) for batch in batches for text in texts_of(batch)), PORTION):
+        ids, at, n = summed(np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found]))
+        names, words = (pa.chunked_array([f[k] for f in found]).combine_chunks().take(pa.array(at)) for k in (2, 3))
+        yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), names, words, pa.array(n)], ["id", "lang", "word", "n"])
 
 
 def slot(ids: np.ndarray, bits: int) -> np.ndarray:
@@ -129,12 +126,11 @@ def packed_rows(key: str, kinds: dict[str, type], dealt: dict[int, dict[str, byt
 
 
 def count_pairs(words, buckets: int):
-    """Pairs of frequent words in each batch, dealt out to be added up."""
+    """Pairs of frequent words in each portion, dealt out to be added up."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for found in batched((summed(pair_ids(text, words.value)[1]) for text in texts_of(batch)), PORTION):
-                ids, _, n = summed(np.concatenate([f[0] for f in found]), np.concatenate([f[2] for f in found]))
-                yield packed_rows("bucket", {"id": 0, "n": 0}, deal((ids % np.uint64(buckets)).astype(np.int64), {"id": ids, "n": n.astype(np.uint32)}))
+        for found in batched((summed(pair_ids(text, words.value)[1]) for batch in batches for text in texts_of(batch)), PORTION):
+            ids, _, n = summed(np.concatenate([f[0] for f in found]), np.concatenate([f[2] for f in found]))
+            yield packed_rows("bucket", {"id": 0, "n": 0}, deal((ids % np.uint64(buckets)).astype(np.int64), {"id": ids, "n": n.astype(np.uint32)}))
     return run
 
 
@@ -182,32 +178,41 @@ def file_suffixes(words, pairs, groups):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, spread = groups.value
-        for batch in batches:
-            for found in batched(map(suffixes, texts_of(batch)), PORTION):
-                *columns, ids, rest, keys, n = map(np.concatenate, zip(*found))
-                _, which, n = summed(keys, n)
-                place = slot(ids[which], SLOTS.bit_length() - 1)
-                group = first[place] + (rest[which] % spread[place].astype(np.uint64)).astype(np.int64)
-                yield packed_rows("group", SUFFIX, deal(group, {f"w{k + 1}": c[which] for k, c in enumerate(columns)} | {"n": n}))
+        for found in batched((suffixes(text) for batch in batches for text in texts_of(batch)), PORTION):
+            *columns, ids, rest, keys, n = map(np.concatenate, zip(*found))
+            _, which, n = summed(keys, n)
+            place = slot(ids[which], SLOTS.bit_length() - 1)
+            group = first[place] + (rest[which] % spread[place].astype(np.uint64)).astype(np.int64)
+            yield packed_rows("group", SUFFIX, deal(group, {f"w{k + 1}": c[which] for k, c in enumerate(columns)} | {"n": n}))
     return run
 
 
-def grow_subtrees(table: pa.Table) -> pa.Table:
-    """Sorts a group's suffixes; every change at some depth is a node, and the leaves up to the next one add up to its count."""
-    columns = [gathered(table[k], kind) for k, kind in SUFFIX.items()]
-    order = np.lexsort(columns[-2::-1])
-    *words, n = (c[order] for c in columns)
-    total, phrases, counts = np.append(0, np.cumsum(n)), [], []
-    changed = np.append(True, words[0][1:] != words[0][:-1])[:len(n)]
-    for depth in range(2, DEPTH + 1):
-        changed = changed | np.append(True, words[depth - 1][1:] != words[depth - 1][:-1])[:len(n)]
-        heads = np.flatnonzero(changed)
-        sums = np.diff(np.append(total[heads], total[-1]))
-        real = words[depth - 1][heads] != 0
-        phrases.append(np.stack([w[heads[real]] if k < depth else np.zeros(real.sum(), np.uint64) for k, w in enumerate(words)], 1))
-        counts.append(sums[real])
-    rows = np.concatenate(phrases).view(np.int64)
-    return pa.table({**{f"w{k + 1}": rows[:, k] for k in range(DEPTH)}, "n": np.concatenate(counts)})
+def grow_subtrees(groups, least: int):
+    """Sorts a group's suffixes; every change at some depth is a node, and the leaves up to the next one add up to its count.
+
+    Nodes below ``least`` stay out, as their group has all their leaves. Only
+    shorter phrases of a prefix that is spread over several groups have leaves elsewhere too.
+    """
+    def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        first, spread = groups.value
+        divided = spread[np.searchsorted(first, key[0].as_py(), "right") - 1] > 1
+        columns = [gathered(table[k], kind) for k, kind in SUFFIX.items()]
+        order = np.lexsort(columns[-2::-1])
+        for k, column in enumerate(columns):
+            columns[k] = column[order]
+        *words, n = columns
+        total, phrases, counts = np.append(0, np.cumsum(n)), [], []
+        changed = np.append(True, words[0][1:] != words[0][:-1])[:len(n)]
+        for depth in range(2, DEPTH + 1):
+            changed = changed | np.append(True, words[depth - 1][1:] != words[depth - 1][:-1])[:len(n)]
+            heads = np.flatnonzero(changed)
+            sums = np.diff(np.append(total[heads], total[-1]))
+            kept = (words[depth - 1][heads] != 0) & (sums >= (1 if divided and depth < DEPTH else least))
+            phrases.append(np.stack([w[heads[kept]] if k < depth else np.zeros(kept.sum(), np.uint64) for k, w in enumerate(words)], 1))
+            counts.append(sums[kept])
+        rows = np.concatenate(phrases).view(np.int64)
+        return pa.table({**{f"w{k + 1}": rows[:, k] for k in range(DEPTH)}, "n": np.concatenate(counts)})
+    return run
 
 
 def phrase_counts(docs: DataFrame, pairs: DataFrame, words, least: int) -> DataFrame:
@@ -217,7 +222,7 @@ def phrase_counts(docs: DataFrame, pairs: DataFrame, words, least: int) -> DataF
     groups = spark.sparkContext.broadcast(group_prefixes(pairs, GROUP_SUFFIXES))
     columns = [f"w{k}" for k in range(1, DEPTH + 1)]
     filed = docs.mapInArrow(file_suffixes(words, frequent, groups), ", ".join(["group int", *(f"{k} binary" for k in SUFFIX)]))
-    nodes = filed.groupBy("group").applyInArrow(grow_subtrees, ", ".join(f"{k} long" for k in SUFFIX))
+    nodes = filed.groupBy("group").applyInArrow(grow_subtrees(groups, least), ", ".join(f"{k} long" for k in SUFFIX))
     # Nodes of a prefix that is spread over several groups are added up.
     counted = nodes.groupBy(*columns).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     return counted.select(F.array_remove(F.array(*columns), 0).alias("words"), "n")
@@ -265,14 +270,15 @@ def collocations(docs: DataFrame, least: int = LEAST, most: int = MOST) -> DataF
     spark = docs.sparkSession
     docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    words = stored(docs.mapInArrow(count_words, "id long, lang string, word string, n long").groupBy("id", "lang", "word").agg(
-        F.sum("n").alias("n")), "words")
-    frequent = words.where(F.col("n") >= least)
-    table = spark.sparkContext.broadcast(bit_table(frequent))
-    buckets = -(-size // (8 << 20)) or 1
-    pairs = stored(docs.mapInArrow(count_pairs(table, buckets), "bucket int, id binary, n binary").groupBy("bucket").applyInArrow(
-        add_pairs(least), "id long, n long"), "pairs")
-    phrases = stored(phrase_counts(docs, pairs, table, least), "phrases")
+    with small_batches(spark):
+        words = stored(docs.mapInArrow(count_words, "id long, lang string, word string, n long").groupBy("id", "lang", "word").agg(
+            F.sum("n").alias("n")), "words")
+        frequent = words.where(F.col("n") >= least)
+        table = spark.sparkContext.broadcast(bit_table(frequent))
+        buckets = -(-size // (8 << 20)) or 1
+        pairs = stored(docs.mapInArrow(count_pairs(table, buckets), "bucket int, id binary, n binary").groupBy("bucket").applyInArrow(
+            add_pairs(least), "id long, n long"), "pairs")
+        phrases = stored(phrase_counts(docs, pairs, table, least), "phrases")
     counts = stored(phrases.unionByName(frequent.select(F.array("id").alias("words"), "n")), "counts")
     names = small(frequent.select("id", "lang", "word"), 40 + F.octet_length("word"))
     found = without_parts(scored(phrases, counts), phrases).withColumn("id", F.get("words", F.lit(0))).join(names.drop("word"), "id").drop("id")

@@ -105,6 +105,26 @@ def test_collocations(docs, rows, monkeypatch, size):
     assert Counter(map(tuple, collocations.collocations(docs, most=100).collect())) == Counter(want)
 
 
+def test_rare_phrases_stay_in_their_group(docs, monkeypatch):
+    """Phrases that are too rare are dropped where they are counted, not sent on to be added up."""
+    sent, grow = docs.sparkSession.sparkContext.accumulator(0), collocations.grow_subtrees
+
+    def watched(*args):
+        run = grow(*args)
+
+        def counted(key, table):
+            found = run(key, table)
+            sent.add(found.num_rows)
+            return found
+        return counted
+
+    monkeypatch.setattr(collocations, "grow_subtrees", watched)
+    words = docs.sparkSession.createDataFrame([(" ".join(f"a b {i}{x}" for x in "cdefg") + " a b", "en") for i in range(10)], "text string, lang string")
+    found = collocations.collocations(words).collect()
+    assert [tuple(r) for r in found] == [("en", 1, "a b", 60, 60, 60, 170, 1_000_000)]
+    assert sent.value == 1
+
+
 @pytest.mark.parametrize("size", [filter_audit.RANGE_BYTES, 3000])
 def test_filter_audit(spark, docs, rows, monkeypatch, size):
     monkeypatch.setattr(filter_audit, "RANGE_BYTES", size)
